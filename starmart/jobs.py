@@ -552,3 +552,4 @@ def fact_amount_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
         unrounded,
     )
 
+

@@ -1,0 +1,89 @@
+"""Upserting changed groups into a Parquet result table partitioned by order date.
+
+A streaming aggregation in update mode emits, per micro-batch, the groups whose
+values changed, each with its full current value. Plain Parquet has no row-level
+MERGE, so the upsert works at partition grain: the days a batch touches are read,
+their changed keys replaced, and only those day folders are rewritten with dynamic
+partition overwrite. Because every changed row carries its full value, replaying a
+batch after a failure writes the same partitions again: the upsert is idempotent,
+which together with the query's checkpoint makes the result exactly once.
+
+The touched days are collected to the driver to prune the read to those partitions.
+Their number is bounded by the calendar (at most 366 per year of orders), not by
+the data volume.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+from pyspark.errors import AnalysisException
+
+PARTITION = "order_date"
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The committed rows of a result table (empty before the first write)."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def ensure_table(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Creates an empty result table folder at ``path`` unless one exists."""
+    try:
+        spark.read.schema(schema).parquet(path).limit(0).collect()
+    except AnalysisException:
+        spark.createDataFrame([], schema).write.mode("append").partitionBy(PARTITION).parquet(path)
+
+
+def touched_days(changes: DataFrame) -> list:
+    """The distinct order dates of a batch of changes (bounded by the calendar)."""
+    return [r[0] for r in changes.select(PARTITION).distinct().collect()]
+
+
+def _same_key(left: DataFrame, right: DataFrame, keys: list[str]):
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+
+
+def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, staging: str) -> None:
+    """Rewrites the day partitions present in ``rows`` with exactly ``rows``.
+
+    ``rows`` is first written to ``staging`` (a folder this job owns and overwrites
+    on every batch) so that the rewrite never reads the partitions it replaces.
+    """
+    rows.write.mode("overwrite").parquet(staging)
+    staged = spark.read.schema(rows.schema).parquet(staging)
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PARTITION)
+        .parquet(path)
+    )
+
+
+def upsert(
+    spark: SparkSession,
+    changes: DataFrame,
+    path: str,
+    keys: list[str],
+    schema: StructType,
+    staging: str,
+) -> list:
+    """Replaces or inserts the rows of ``changes`` (unique on ``keys``) in the table
+    at ``path``; keys compare NULL-safely, so a NULL key is a group of its own.
+
+    Returns the touched days, for tables derived from this one.
+    """
+    days = touched_days(changes)
+    if not days:
+        return days
+    existing = read_table(spark, path, schema).where(F.col(PARTITION).isin(days))
+    kept = existing.join(changes, _same_key(existing, changes, keys), "left_anti")
+    merged = kept.unionByName(changes.select(*schema.fieldNames()))
+    replace_partitions(spark, merged.select(*schema.fieldNames()), path, staging)
+    return days
