@@ -140,7 +140,7 @@ class Warehouse:
             order = list(spec.key_order or [c.name for c in spec.loaded])
             if spec.key_order is None and LINE_REF in rows.columns:
                 order.append(LINE_REF)
-            rows = surrogate_key(rows, pk, order, start=start, ordered=False)
+            rows = surrogate_key(rows, pk, order, start=start, ordered=spec.key_order is not None)
             early.append(check_range(rows.select(pk), spec))
         rows = rows.select(*[F.col(c).cast(spec.column(c).dtype) for c in spec.names])
         late = [check_primary_key(rows, spec, stored), check_not_null(rows, spec)]
