@@ -91,7 +91,11 @@ def _trigger(writer, trigger: dict | None):
 
 
 def read_feed(spark: SparkSession, path: str, feed: str, max_files: int | None = None) -> DataFrame:
-    """A stream of the files of ``path`` (a folder, or one file) with the feed's schema."""
+    """A stream of the files dropped into the folder ``path``, read with the feed's schema.
+
+    The folder must exist when the query starts; files whose names begin with ``_``
+    or ``.`` are ignored.
+    """
     reader = spark.readStream.schema(source_schema(feed))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
