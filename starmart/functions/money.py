@@ -29,16 +29,20 @@ def real_to_decimal(c: Column | str) -> Column:
 
     The float is widened to a double (exact) and cast to a decimal through its
     shortest decimal representation; that value is rounded half-even at the decimal
-    place that leaves six significant digits. NULL stays NULL. Magnitudes must be below
-    10, the limit of ``decimal(13,12)``.
+    place that leaves six significant digits. The place follows from the decimal
+    exponent ``floor(log10(|x|))``, found in double arithmetic (exact at powers of
+    ten, and floats never lie close enough to one to be misplaced), so each row makes
+    one decimal rounding instead of a chain of decimal comparisons. NULL stays NULL.
+    Magnitudes must be below 10, the limit of ``decimal(13,12)``.
     """
     c = F.col(c) if isinstance(c, str) else c
-    x = c.cast("double").cast("decimal(38,18)")
-    mag = F.abs(x)
-    expr = F.when(x.isNull(), F.lit(None))
-    for e in _EXPONENTS:
-        # values in [10^e, 10^(e+1)) keep 5 - e decimal places
-        expr = expr.when(mag >= F.lit(Decimal(10) ** e), F.bround(x, 5 - e))
+    d = c.cast("double")
+    x = d.cast("decimal(38,18)")
+    e = F.floor(F.log10(F.abs(d))).cast("int")
+    expr = F.when(d.isNull(), F.lit(None)).when(d == 0, F.lit(0))
+    for k in _EXPONENTS:
+        # values in [10^k, 10^(k+1)) keep 5 - k decimal places
+        expr = expr.when(e == k, F.bround(x, 5 - k))
     return expr.otherwise(F.bround(x, 17)).cast(DISCOUNT_TYPE)
 
 

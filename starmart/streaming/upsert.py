@@ -58,8 +58,10 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, staging:
     """
     rows.write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(rows.schema).parquet(staging)
+    # One writer per day: each rewritten day folder gets one file, not one per task.
     (
-        staged.write.mode("overwrite")
+        staged.repartition(PARTITION)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
         .parquet(path)
