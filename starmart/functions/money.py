@@ -22,28 +22,41 @@ TAX_RATE = Decimal("0.1")
 # Decimal exponents covered by the six-digit rounding; smaller magnitudes round to
 # zero at the twelve places that the discount type keeps.
 _EXPONENTS = range(1, -13, -1)
+# Exponents whose six-digit rounding is done exactly in double arithmetic.
+_FAST_EXPONENTS = (-7, 0)
 
 
 def real_to_decimal(c: Column | str) -> Column:
     """Round a float to six significant digits as an exact ``decimal(13,12)``.
 
-    The float is widened to a double (exact) and cast to a decimal through its
-    shortest decimal representation; that value is rounded half-even at the decimal
-    place that leaves six significant digits. The place follows from the decimal
-    exponent ``floor(log10(|x|))``, found in double arithmetic (exact at powers of
-    ten, and floats never lie close enough to one to be misplaced), so each row makes
-    one decimal rounding instead of a chain of decimal comparisons. NULL stays NULL.
-    Magnitudes must be below 10, the limit of ``decimal(13,12)``.
+    The result is the float's value rounded half-even at the decimal place that
+    leaves six significant digits. The place follows from the decimal exponent
+    ``e = floor(log10(|x|))``, found in double arithmetic (exact at powers of ten, and
+    no float lies close enough to one to be misplaced).
+
+    For ``e >= -7`` the value times ``10^(5-e)`` is computed in double arithmetic,
+    where it is exact (a float's 24-bit mantissa times ``5^(5-e)`` fits the 53 bits of
+    a double), and rounded half-even to an integer, which is then scaled back as a
+    decimal. This keeps the hot path in long arithmetic instead of parsing each value
+    into a big decimal. Smaller magnitudes go through the double's decimal
+    representation instead, and below ``10^-7``, where six digits would need more
+    than the twelve places kept, are rounded once to twelve places. NULL stays NULL. Magnitudes must be below 10, the limit
+    of ``decimal(13,12)``.
     """
     c = F.col(c) if isinstance(c, str) else c
     d = c.cast("double")
-    x = d.cast("decimal(38,18)")
     e = F.floor(F.log10(F.abs(d))).cast("int")
-    expr = F.when(d.isNull(), F.lit(None)).when(d == 0, F.lit(0))
+    expr = F.when(d.isNull(), F.lit(None).cast(DISCOUNT_TYPE)).when(d == 0, F.lit(Decimal(0)).cast(DISCOUNT_TYPE))
     for k in _EXPONENTS:
         # values in [10^k, 10^(k+1)) keep 5 - k decimal places
-        expr = expr.when(e == k, F.bround(x, 5 - k))
-    return expr.otherwise(F.bround(x, 17)).cast(DISCOUNT_TYPE)
+        if _FAST_EXPONENTS[0] <= k <= _FAST_EXPONENTS[1]:
+            digits = F.rint(d * F.lit(10.0 ** (5 - k))).cast("long").cast("decimal(7,0)")
+            value = digits * F.lit(Decimal(10) ** (k - 5))
+        else:
+            # below 10^-7 six digits need more than the twelve places kept: round once
+            value = F.bround(d.cast("decimal(38,18)"), min(5 - k, 12))
+        expr = expr.when(e == k, value.cast(DISCOUNT_TYPE))
+    return expr.otherwise(F.bround(d.cast("decimal(38,18)"), 12).cast(DISCOUNT_TYPE))
 
 
 def net_amount(quantity: Column | str, price: Column | str, discount: Column | str) -> Column:

@@ -92,3 +92,16 @@ def test_keys_continue_after_a_start(spark):
     df = spark.createDataFrame([(i,) for i in range(10)], "v int")
     keys = sorted(r.k for r in surrogate_key(df, "k", ["v"], start=41).collect())
     assert keys == list(range(41, 51))
+
+
+def test_real_to_decimal_matches_exact_rounding_of_random_floats(spark):
+    import random
+    from decimal import ROUND_HALF_EVEN
+
+    rng = random.Random(7)
+    values = sorted({f32(rng.random() * 9.99 * 10 ** rng.randint(-9, 0)) for _ in range(20000)})
+    got = one(spark, money.real_to_decimal("x"), "x float", values)
+    for v, g in zip(values, got):
+        exact = Decimal(v)
+        places = max(exact.adjusted() - 5, -12)
+        assert g == exact.quantize(Decimal(1).scaleb(places), rounding=ROUND_HALF_EVEN), v
