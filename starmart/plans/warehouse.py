@@ -125,25 +125,35 @@ class Warehouse:
         return self.read(LOAD_LOG).where(F.col("table_name") == table)
 
     def prepare(self, raw: DataFrame, spec: specs.TableSpec) -> tuple[DataFrame, DataFrame]:
-        """The rows a load would write and all of its violations, both lazy."""
+        """The rows a load would write and all of its violations, both lazy.
+
+        A table with a serial key is numbered here, before anything narrows the
+        values, and the numbered batch is materialised once: the checks and the
+        final write then read the same stored rows, and the numbering runs once.
+        Keys numbered here are unique by construction (dense from the stored maximum
+        plus one), so only their range is checked; a key supplied by the select is
+        checked for NULLs and repeats against the stored rows.
+        """
         wide = with_wide_generated(raw, spec)
-        if spec.serial:
-            wide = self._materialise(wide, spec.name)
-        early = [check_range(wide, spec), check_length(wide, spec)]
-        rows = conform(wide, spec, cut=True, keep=(LINE_REF,))
         stored = self.read(spec.name) if self.exists(spec.name) else None
         pk = spec.primary_key
-        if spec.serial and pk not in wide.columns:
+        numbered = spec.serial and pk not in wide.columns
+        if numbered:
             start = F.lit(1)
             if stored is not None:
                 start = stored.agg((F.coalesce(F.max(pk), F.lit(0)) + 1).alias("s")).select("s").scalar()
             order = list(spec.key_order or [c.name for c in spec.loaded])
-            if spec.key_order is None and LINE_REF in rows.columns:
+            if spec.key_order is None and LINE_REF in wide.columns:
                 order.append(LINE_REF)
-            rows = surrogate_key(rows, pk, order, start=start, ordered=spec.key_order is not None)
-            early.append(check_range(rows.select(pk), spec))
+            wide = surrogate_key(wide, pk, order, start=start, ordered=spec.key_order is not None)
+        if spec.serial:
+            wide = self._materialise(wide, spec.name)
+        early = [check_range(wide, spec), check_length(wide, spec)]
+        rows = conform(wide, spec, cut=True)
         rows = rows.select(*[F.col(c).cast(spec.column(c).dtype) for c in spec.names])
-        late = [check_primary_key(rows, spec, stored), check_not_null(rows, spec)]
+        late = [check_not_null(rows, spec)]
+        if not numbered:
+            late.append(check_primary_key(rows, spec, stored))
         for fk in spec.foreign_keys:
             if self.exists(fk.parent):
                 late.append(
