@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, one ``<job>.sql`` file per job that SQL can state.
+"""DuckDB SQL stating what a job returns, one ``<job>.sql`` file per job that SQL can state.
 
 Each file is DuckDB SQL over the raw tables registered as views under their own
 names. The tests run it beside the Spark job and compare the two results; the jobs
@@ -11,7 +11,7 @@ from importlib import resources
 
 
 def oracle_queries() -> dict[str, str]:
-    """Job name to its reference SQL, for every ``.sql`` file of this package."""
+    """Job name to its SQL, for every ``.sql`` file of this package."""
     out = {}
     for entry in resources.files(__name__).iterdir():
         if entry.name.endswith(".sql"):

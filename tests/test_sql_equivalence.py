@@ -13,13 +13,13 @@ from starmart.sql import oracle_queries
 
 from .conftest import diff, duck, rows, sql_rows
 
-REFERENCE = oracle_queries()
+STATED = oracle_queries()
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-@pytest.mark.parametrize("name", sorted(REFERENCE))
-def test_job_matches_reference_sql(spark, request, folder, name):
+@pytest.mark.parametrize("name", sorted(STATED))
+def test_job_matches_its_sql(spark, request, folder, name):
     source_dir = request.getfixturevalue(folder)
     got = rows(getattr(jobs, name)(spark, source_dir))
-    want = sql_rows(duck(source_dir), REFERENCE[name])
+    want = sql_rows(duck(source_dir), STATED[name])
     assert got == want, diff(got, want)

@@ -2,7 +2,7 @@
 
 Each refresh processes what has arrived and stops; the next one restarts from the
 checkpoint. The results are checked against a brute-force computation in Python
-over all rows, after the last round and again after a run with nothing new.
+over all rows, after the last delivery and again after a run with nothing new.
 """
 
 from __future__ import annotations
@@ -17,10 +17,10 @@ from starmart.streaming import refresh
 
 from .builders import cents, day, frame, header, line, net
 
-# Made-up orders: round 1 brings lines of orders 1, 2 and 9 but only the header of
-# order 1; order 2's header arrives in round 2, with a late line and a repeated line
+# Made-up orders: the first delivery brings lines of orders 1, 2 and 9 but only the
+# header of order 1; order 2's header arrives in the second, with a late line and a repeated line
 # for order 1; order 9 never gets a header, and order 5 has no date.
-ROUNDS = [
+DELIVERIES = [
     (
         [
             line(1, 10, "12.50", 3, 0.15),
@@ -51,12 +51,12 @@ CUSTOMERS = [{"customer_id": "ABCDE", "company_name": "A"}, {"customer_id": "FGH
 
 
 def all_lines():
-    return [ln for lines, _ in ROUNDS for ln in lines]
+    return [ln for lines, _ in DELIVERIES for ln in lines]
 
 
 def dated():
     """Every line with its header's date and customer, for headers with a date."""
-    heads = {h["order_id"]: h for _, hs in ROUNDS for h in hs if h["order_date"] is not None}
+    heads = {h["order_id"]: h for _, hs in DELIVERIES for h in hs if h["order_date"] is not None}
     return [(ln, heads[ln["order_id"]]) for ln in all_lines() if ln["order_id"] in heads]
 
 
@@ -65,11 +65,11 @@ def _sum(values):
     return sum(vals) if vals else None
 
 
-def run_rounds(spark, tmp_path, run):
+def run_deliveries(spark, tmp_path, run):
     lines_dir, headers_dir = str(tmp_path / "lines"), str(tmp_path / "headers")
     root = f"{shared_dir(spark)}/test-stream-{uuid.uuid4().hex[:8]}"
     out = None
-    for lines, heads in ROUNDS:
+    for lines, heads in DELIVERIES:
         frame(spark, "order_details", lines).coalesce(1).write.mode("append").parquet(lines_dir)
         frame(spark, "order_headers", heads).coalesce(1).write.mode("append").parquet(headers_dir)
         out = run(lines_dir, headers_dir, root)
@@ -78,7 +78,7 @@ def run_rounds(spark, tmp_path, run):
 
 
 def test_snapshot_keeps_every_row_once(spark, tmp_path):
-    got, again = run_rounds(spark, tmp_path, lambda ld, hd, root: refresh.refresh_snapshot(spark, ld, root))
+    got, again = run_deliveries(spark, tmp_path, lambda ld, hd, root: refresh.refresh_snapshot(spark, ld, root))
     want = Counter(tuple(ln.values()) for ln in all_lines())
     assert got == want
     assert again == want
@@ -86,7 +86,7 @@ def test_snapshot_keeps_every_row_once(spark, tmp_path):
 
 def test_daily_product_sales(spark, tmp_path):
     products = frame(spark, "products", PRODUCTS)
-    got, again = run_rounds(
+    got, again = run_deliveries(
         spark, tmp_path, lambda ld, hd, root: refresh.refresh_product_sales(spark, ld, hd, products, root)
     )
     known = {p["product_id"] for p in PRODUCTS}
@@ -103,7 +103,7 @@ def test_daily_product_sales(spark, tmp_path):
 
 def test_daily_customer_sales(spark, tmp_path):
     customers = frame(spark, "customers", CUSTOMERS)
-    got, again = run_rounds(
+    got, again = run_deliveries(
         spark, tmp_path, lambda ld, hd, root: refresh.refresh_customer_sales(spark, ld, hd, customers, root)
     )
     known = {c["customer_id"] for c in CUSTOMERS}
@@ -127,7 +127,7 @@ def test_daily_customer_sales(spark, tmp_path):
 
 def test_daily_supplier_purchases(spark, tmp_path):
     products = frame(spark, "products", PRODUCTS)
-    got, again = run_rounds(
+    got, again = run_deliveries(
         spark, tmp_path, lambda ld, hd, root: refresh.refresh_supplier_purchases(spark, ld, hd, products, root)
     )
     supplier = {p["product_id"]: p["supplier_id"] for p in PRODUCTS}
@@ -152,7 +152,7 @@ def test_sales_fact_stream(spark, tmp_path, name):
         "categories": frame(spark, "categories", [{"category_id": 1, "category_name": "C"}]),
         "suppliers": frame(spark, "suppliers", [{"supplier_id": 100, "company_name": "U"}]),
     }
-    got, again = run_rounds(spark, tmp_path, lambda ld, hd, root: refresh.refresh_fact_sales(spark, ld, hd, dims, root))
+    got, again = run_deliveries(spark, tmp_path, lambda ld, hd, root: refresh.refresh_fact_sales(spark, ld, hd, dims, root))
     prod = {p["product_id"]: p for p in PRODUCTS}
     want = Counter()
     for ln, h in dated():
