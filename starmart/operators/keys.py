@@ -87,3 +87,31 @@ def surrogate_key(
     out = numbered.join(F.broadcast(offsets), _BUCKET, "inner")
     key = (F.col("_offset") + F.col("_rank") - F.lit(1) + first.cast("long")).cast("long")
     return out.withColumn(name, key).drop(_BUCKET, "_offset", "_rank")
+
+
+def positional_key(df: DataFrame, name: str, start=1) -> DataFrame:
+    """Adds ``name``: distinct integers ``start .. start + n - 1`` by stored position.
+
+    For a ``df`` that scans stored files directly (no shuffle in between), each row is
+    numbered by its position within its scan partition, shifted by the row counts of
+    all earlier partitions. That needs one pass to count the rows of each partition
+    (a table of one row per partition, the only thing broadcast) and no shuffle of the
+    rows. Scan partitions are cut from the same files the same way every time, so
+    evaluating the result twice, or retrying a task, gives every row the same key.
+    The assignment follows the stored layout, not the row values.
+    """
+    first = start if isinstance(start, Column) else F.lit(start)
+    pid, pos = "_key_partition", "_key_position"
+    # The partition id sits in the upper bits of the generated id, the row's position
+    # within its partition in the lower 33 bits.
+    located = df.select(
+        "*",
+        F.spark_partition_id().alias(pid),
+        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias(pos),
+    )
+    sizes = located.groupBy(pid).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(pid, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    out = located.join(F.broadcast(offsets), pid, "inner")
+    key = (F.col("_offset") + F.col(pos) + first.cast("long")).cast("long")
+    return out.withColumn(name, key).drop(pid, pos, "_offset")

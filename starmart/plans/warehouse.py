@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from .. import specs
 from ..operators.conform import conform
-from ..operators.keys import surrogate_key
+from ..operators.keys import positional_key, surrogate_key
 from ..operators.quality import (
     LoadRejected,
     blocking,
@@ -128,8 +128,10 @@ class Warehouse:
         """The rows a load would write and all of its violations, both lazy.
 
         A table with a serial key is numbered here, before anything narrows the
-        values, and the numbered batch is materialised once: the checks and the
-        final write then read the same stored rows, and the numbering runs once.
+        values. A declared key order is numbered before the batch is materialised, so
+        the checks and the final write read the same numbered rows; an open key is
+        numbered by position within the materialised batch, which takes no shuffle
+        and gives the same keys each time the batch is read.
         Keys numbered here are unique by construction (dense from the stored maximum
         plus one), so only their range is checked; a key supplied by the select is
         checked for NULLs and repeats against the stored rows.
@@ -142,11 +144,13 @@ class Warehouse:
             start = F.lit(1)
             if stored is not None:
                 start = stored.agg((F.coalesce(F.max(pk), F.lit(0)) + 1).alias("s")).select("s").scalar()
-            order = list(spec.key_order or [c.name for c in spec.loaded])
-            if spec.key_order is None and LINE_REF in wide.columns:
-                order.append(LINE_REF)
-            wide = surrogate_key(wide, pk, order, start=start, ordered=spec.key_order is not None)
-        if spec.serial:
+            if spec.key_order is None:
+                # Open assignment: number the stored batch by position, no shuffle.
+                wide = positional_key(self._materialise(wide, spec.name), pk, start=start)
+            else:
+                wide = surrogate_key(wide, pk, list(spec.key_order), start=start, ordered=True)
+                wide = self._materialise(wide, spec.name)
+        elif spec.serial:
             wide = self._materialise(wide, spec.name)
         early = [check_range(wide, spec), check_length(wide, spec)]
         rows = conform(wide, spec, cut=True)

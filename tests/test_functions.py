@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starmart.functions import dates, money
-from starmart.operators.keys import surrogate_key
+from starmart.operators.keys import positional_key, surrogate_key
 
 from .builders import f32
 
@@ -105,3 +105,14 @@ def test_real_to_decimal_matches_exact_rounding_of_random_floats(spark):
         exact = Decimal(v)
         places = max(exact.adjusted() - 5, -12)
         assert g == exact.quantize(Decimal(1).scaleb(places), rounding=ROUND_HALF_EVEN), v
+
+
+def test_positional_keys_are_dense_and_stable_over_stored_rows(spark, tmp_path):
+    path = str(tmp_path / "stored")
+    spark.createDataFrame([(i % 3, i) for i in range(1000)], "g int, i int").repartition(7).write.parquet(path)
+    stored = spark.read.parquet(path)
+    keyed = positional_key(stored, "k", start=11)
+    first = {r.i: r.k for r in keyed.collect()}
+    second = {r.i: r.k for r in keyed.collect()}
+    assert first == second
+    assert sorted(first.values()) == list(range(11, 1011))
