@@ -46,7 +46,7 @@ def planned_rows(name: str, sources: dict[str, DataFrame], dim_date: DataFrame)
     order = list(spec.key_order or [c.name for c in spec.loaded])
     if spec.key_order is None and LINE_REF in rows.columns:
         order.append(LINE_REF)
-    keyed = surrogate_key(rows, spec.primary_key, order, ordered=False)
+    keyed = surrogate_key(rows, spec.primary_key, order, ordered=spec.key_order is not None)
     return keyed.select(*[F.col(c).cast(spec.column(c).dtype) for c in spec.names])
 
 
