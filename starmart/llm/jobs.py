@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,10 +16,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import byte_pairs, decontamination, language_id, quality_rules, simhash_groups
-from starmart.session import shared_dir
+from starmart.llm import (
+    byte_pairs,
+    decontamination,
+    language_id,
+    license_scan,
+    main_text,
+    quality_rules,
+    sharding,
+    simhash_groups,
+    token_files,
+    url_filter,
+)
+from starmart.session import scratch_path, shared_dir
 
 VOCABULARY = "byte_bpe_50k.json"
+#: Ends each document in token files.
+END_ID = 2
+SHARDS = 40
+
+ALLOWED_URLS = ["org/", "com/fr/"]
+BLOCKED_URLS = ["example.org/es/", "example.org/en/1", "com/de/"]
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -92,3 +110,55 @@ def document_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"),
     )
+
+
+def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licences that each document states, and the licence sentences found in it."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    return license_scan.find_licenses(docs).select("row.doc_id", "licenses", "sentences")
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shard of each document by its id, its place there, and its shard if one were added."""
+    docs = table(spark, source_dir, "documents")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16
+    sharded = docs.select(
+        "doc_id",
+        size.alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        sharding.shard_of(F.col("doc_id"), SHARDS).alias("shard"),
+        sharding.shard_of(F.col("doc_id"), SHARDS + 1).alias("grown_shard"),
+    )
+    slotted = sharding.number_slots(sharded.checkpoint(), ["doc_id", "text_crc32", "size"])
+    return slotted.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def document_token_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the documents' token files, reads them back and describes each document's ids."""
+    path = scratch_path(spark, "token-files")
+    token_files.write(table(spark, source_dir, "documents"), path, vocabulary_path(), END_ID)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blobs = [b.as_buffer() for b in batch.column("ids")]
+            n = pa.array([b.size // 4 for b in blobs], pa.int64())
+            crc = pa.array([zlib.crc32(b) for b in blobs], pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("start"), n, crc], ["doc_id", "start", "n_tokens", "ids_crc32"]
+            )
+
+    return token_files.read(spark, path).mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of each page."""
+    found = main_text.extract(table(spark, source_dir, "pages").select("page_id", "url", "html"))
+    return found.select("row.page_id", "row.url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by the language models."""
+    pages = table(spark, source_dir, "pages").select("page_id", "url")
+    judged = url_filter.judge(pages, ALLOWED_URLS, BLOCKED_URLS)
+    return judged.select("row.page_id", "host", "path", "rule", "verdict", "score")
