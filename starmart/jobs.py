@@ -34,7 +34,7 @@ from .plans.warehouse import rebuild_marts as rebuild
 from .sources.tables import read_source, read_sources
 
 # Relative error asked of the distinct-count sketches (HyperLogLog++).
-SKETCH_RSD = 0.02
+SKETCH_RSD = 0.01
 # Order-date boundary between the two batches of the batch-append job.
 APPEND_SPLIT_DATE = datetime.date(2025, 1, 1)
 
@@ -139,7 +139,7 @@ def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def surrogate_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dense keys 1..n over the order headers in order-id order."""
     h = read_source(spark, source_dir, "order_headers").select("order_id")
-    keyed = number_rows(h, "row_key", ["order_id"], ordered=True)
+    keyed = number_rows(h, "row_key", ["order_id"])
     return keyed.select(F.col("row_key").cast("int"), "order_id")
 
 

@@ -10,25 +10,26 @@ from ..specs import TableSpec
 from .quality import cut_to_length
 
 
-def conform(df: DataFrame, spec: TableSpec, cut: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+def conform(df: DataFrame, spec: TableSpec, cut: bool = False, narrow: bool = True) -> DataFrame:
     """Selects the declared columns in declared order, cast to their declared types.
 
-    Declared columns missing from ``df`` are NULL; other columns of ``df`` are dropped
-    except those named in ``keep``. With ``cut`` a value longer than its declared
-    length whose excess is spaces only is shortened to that length. Run the range
-    check first: the casts narrow integers and round money.
+    Declared columns missing from ``df`` are NULL; other columns of ``df`` are dropped.
+    With ``cut`` a value longer than its declared length whose excess is spaces only is
+    shortened to that length. The casts narrow integers and round money, and fail on values
+    out of range; without ``narrow`` those columns stay as they are, so that checks can
+    report such values instead.
     """
+    wide = set() if narrow else {c.name for c in (*spec.int_columns, *spec.money_columns)}
     cols = []
     for c in spec.columns:
         if c.name in df.columns:
             v = F.col(c.name)
             if cut and c.length is not None:
                 v = cut_to_length(v, c.length)
-            cols.append(v.cast(c.dtype).alias(c.name))
+            cols.append((v if c.name in wide else v.cast(c.dtype)).alias(c.name))
         elif not c.generated and not (spec.serial and c.name == spec.primary_key):
             cols.append(F.lit(None).cast(c.dtype).alias(c.name))
-    extra = [F.col(k) for k in keep if k in df.columns]
-    return df.select(*cols, *extra)
+    return df.select(*cols)
 
 
 class ComputedColumnSupplied(ValueError):

@@ -14,27 +14,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.tables import LINE_REF
-
 LINE_COLUMNS = ("order_id", "product_id", "unit_price", "quantity", "discount")
 HEADER_COLUMNS = ("customer_id", "employee_id", "order_date", "ship_via")
 
 
-def _keep_ref(df: DataFrame) -> list[str]:
-    return [LINE_REF] if LINE_REF in df.columns else []
-
-
-def order_lines(details: DataFrame, headers: DataFrame, keep_ref: bool = False) -> DataFrame:
+def order_lines(details: DataFrame, headers: DataFrame) -> DataFrame:
     """Attaches each line's order header; lines of unknown orders drop.
 
     Output: the five line columns, then customer_id, employee_id, order_date and
-    ship_via from the header (a NULL order date is kept). With ``keep_ref`` the
-    line's ``line_ref`` is carried along as well.
+    ship_via from the header (a NULL order date is kept).
     """
     h = headers.select("order_id", *HEADER_COLUMNS)
-    extra = _keep_ref(details) if keep_ref else []
-    lines = details.select(*LINE_COLUMNS, *extra)
-    return lines.join(h, "order_id", "inner").select(*LINE_COLUMNS, *HEADER_COLUMNS, *extra)
+    lines = details.select(*LINE_COLUMNS)
+    return lines.join(h, "order_id", "inner").select(*LINE_COLUMNS, *HEADER_COLUMNS)
 
 
 def calendar_start(dim_date: DataFrame) -> tuple:
@@ -111,7 +103,6 @@ def star_join(
     out = dimension_filter(out, employees, "employee_id")
     out = dimension_filter(out, shippers, "ship_via", "shipper_id")
     out = out.join(product_attributes(products), "product_id", "inner")
-    extra = _keep_ref(lines)
     return out.select(
         "order_id",
         "order_date",
@@ -124,7 +115,6 @@ def star_join(
         "quantity",
         "unit_price",
         "discount",
-        *extra,
     )
 
 

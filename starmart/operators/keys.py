@@ -1,117 +1,55 @@
-"""Dense surrogate keys 1..n without moving all rows into one task.
-
-A global ``row_number()`` sorts every row in a single task. Instead the rows are
-spread over ``buckets`` by a function of their own values, numbered within each
-bucket by a window, and shifted by the number of rows in all earlier buckets. The
-bucket sizes form a table of ``buckets`` rows, which is the only thing broadcast.
-
-Because buckets and in-bucket order depend on row values only, never on physical
-partitioning or arrival order, the keys are the same in every run and after any
-task retry. Rows equal in every ordering column are interchangeable, so their
-relative numbering cannot change the stored table.
-
-Two modes:
-
-* ordered (``ordered=True``): key order follows ``order_by`` globally, NULLs last.
-  Buckets are equal-width ranges of the first ordering column, which must be numeric
-  or a date; give a first column that is close to unique, since rows sharing its
-  value share a bucket.
-* open (``ordered=False``): keys are a repeatable permutation; buckets are a hash of
-  the ordering columns, which balances them whatever the value distribution. Add a
-  column that separates repeated rows (such as a line's ``line_ref``) to spread
-  copies of one row as well.
+"""Dense surrogate keys ``start .. start + n - 1`` in the order of the rows' values.
+
+A global ``row_number()`` sorts every row in a single task. Here the rows are dealt out by
+ranges of their full order columns, sorted within each partition, and stored together with
+their partition and position. The stored columns number the rows: a row's key is its
+position plus the sizes of all earlier partitions, a table of one row per partition.
+
+Because partition and position are stored, later reads may cut the files in any way and
+still find every row with the same key, whatever happens to the cluster meanwhile. Because
+they follow values alone, two runs over the same rows give the same keys. Rows equal in all
+order columns are interchangeable. Ranges are sampled from the data, so neither a value held
+by many rows nor a far outlier fills a partition, as long as the other columns tell rows apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
-
-from ..session import shuffle_partitions
-
-_BUCKET = "_key_bucket"
-
 
-def _as_number(df: DataFrame, col: str):
-    dtype = df.schema[col].dataType
-    c = F.col(col)
-    if isinstance(dtype, DateType):
-        return F.unix_date(c).cast("double")
-    if isinstance(dtype, (TimestampType, TimestampNTZType)):
-        return F.unix_micros(c.cast("timestamp")).cast("double")
-    if isinstance(dtype, NumericType):
-        return c.cast("double")
-    raise TypeError(f"ordered keys need a numeric or date first column, not {dtype}")
+from ..session import StoredCopy
 
+PARTITION, POSITION = "_key_partition", "_key_position"
 
-def _bucket(df: DataFrame, order_by: list[str], ordered: bool, buckets: int):
-    if not ordered:
-        return F.pmod(F.xxhash64(*[F.col(c) for c in order_by]), F.lit(buckets))
-    x = _as_number(df, order_by[0])
-    bounds = df.agg(F.min(x).alias("lo"), F.max(x).alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
-    width = (hi - lo) / F.lit(buckets) + F.lit(1e-9)
-    b = F.least(F.floor((x - lo) / width), F.lit(buckets - 1)).cast("long")
-    # NULLs of the first column sort last: one bucket after all others.
-    return F.when(x.isNull(), F.lit(buckets)).otherwise(b)
 
+def store_in_order(df: DataFrame, order_by: list[str] | tuple[str, ...]) -> StoredCopy:
+    """Stores the rows sorted by ``order_by``, NULLs last, with their partition and position.
 
-def surrogate_key(
-    df: DataFrame,
-    name: str,
-    order_by: list[str] | tuple[str, ...],
-    start=1,
-    ordered: bool = True,
-    buckets: int | None = None,
-) -> DataFrame:
-    """Adds ``name``: distinct integers ``start .. start + n - 1``.
-
-    ``start`` may be a number or a one-value column (such as a scalar subquery of a
-    stored table's maximum key plus one, for appends).
+    ``df`` is evaluated twice (its ranges are sampled first), so store costly rows before.
     """
-    order_by = list(order_by)
-    spark = df.sparkSession
-    nb = buckets or shuffle_partitions(spark)
-    first = start if isinstance(start, Column) else F.lit(start)
-    with_bucket = df.withColumn(_BUCKET, _bucket(df, order_by, ordered, nb))
-    sizes = with_bucket.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    # At most ``nb + 1`` rows: a single-task window over them is cheap and bounded.
-    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        _BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    order = [F.col(c).asc_nulls_last() for c in order_by]
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).select(
+        "*",
+        F.spark_partition_id().alias(PARTITION),
+        # The lower 33 bits of the generated id count the rows of a partition.
+        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias(POSITION),
+    )
+    return StoredCopy(placed, "ordered")
+
+
+def number_stored(stored: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Replaces the places written by :func:`store_in_order` with the key ``name``."""
+    sizes = stored.groupBy(PARTITION).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(PARTITION).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(PARTITION, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    key = (F.col("_offset") + F.col(POSITION) + F.lit(start)).cast("long")
+    return (
+        stored.join(F.broadcast(offsets), PARTITION, "inner")
+        .withColumn(name, key)
+        .drop(PARTITION, POSITION, "_offset")
     )
-    within = Window.partitionBy(_BUCKET).orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
-    numbered = with_bucket.withColumn("_rank", F.row_number().over(within))
-    out = numbered.join(F.broadcast(offsets), _BUCKET, "inner")
-    key = (F.col("_offset") + F.col("_rank") - F.lit(1) + first.cast("long")).cast("long")
-    return out.withColumn(name, key).drop(_BUCKET, "_offset", "_rank")
-
 
-def positional_key(df: DataFrame, name: str, start=1) -> DataFrame:
-    """Adds ``name``: distinct integers ``start .. start + n - 1`` by stored position.
 
-    For a ``df`` that scans stored files directly (no shuffle in between), each row is
-    numbered by its position within its scan partition, shifted by the row counts of
-    all earlier partitions. That needs one pass to count the rows of each partition
-    (a table of one row per partition, the only thing broadcast) and no shuffle of the
-    rows. Scan partitions are cut from the same files the same way every time, so
-    evaluating the result twice, or retrying a task, gives every row the same key.
-    The assignment follows the stored layout, not the row values.
-    """
-    first = start if isinstance(start, Column) else F.lit(start)
-    pid, pos = "_key_partition", "_key_position"
-    # The partition id sits in the upper bits of the generated id, the row's position
-    # within its partition in the lower 33 bits.
-    located = df.select(
-        "*",
-        F.spark_partition_id().alias(pid),
-        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias(pos),
-    )
-    sizes = located.groupBy(pid).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(pid, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    out = located.join(F.broadcast(offsets), pid, "inner")
-    key = (F.col("_offset") + F.col(pos) + first.cast("long")).cast("long")
-    return out.withColumn(name, key).drop(pid, pos, "_offset")
+def surrogate_key(df: DataFrame, name: str, order_by: list[str] | tuple[str, ...], start: int = 1) -> DataFrame:
+    """Stores the rows in order and adds ``name``, dense from ``start``."""
+    return number_stored(store_in_order(df, order_by).rows, name, start)

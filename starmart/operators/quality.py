@@ -181,12 +181,20 @@ def blocking(violations: DataFrame) -> DataFrame:
 
 
 class LoadRejected(Exception):
-    """A batch failed its checks; nothing was written."""
+    """A batch failed its checks; nothing was written.
 
-    def __init__(self, table: str, violations: list):
+    ``violations`` are a few examples of ``total``; the table ``report`` holds all of them.
+    """
+
+    def __init__(self, table: str, violations: list, total: int | None = None, report: str | None = None):
         self.table = table
         self.violations = violations
-        shown = "; ".join(
-            f"{v['rule']} {v['column_name']}={v['bad_value']!r} x{v['n_rows']}" for v in violations[:10]
-        )
-        super().__init__(f"load of {table} rejected: {shown}")
+        self.total = len(violations) if total is None else total
+        self.report = report
+        shown = "; ".join(f"{v['rule']} {v['column_name']}={v['bad_value']!r} x{v['n_rows']}" for v in violations)
+        where = f", all in {report}" if report else ""
+        super().__init__(f"load of {table} rejected with {self.total} violations{where}: {shown}")
+
+
+class MissingParent(LookupError):
+    """A load refers to a table that does not exist yet, so its keys can't be checked."""

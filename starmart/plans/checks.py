@@ -22,7 +22,7 @@ from ..operators.quality import (
     check_range,
     union_all,
 )
-from ..sources.tables import LINE_REF
+from ..session import StoredCopy
 from .dimensions import dimension_raw, dimension_rows
 from .facts import fact_raw, with_wide_generated
 
@@ -37,33 +37,42 @@ def wide_rows(name: str, sources: dict[str, DataFrame], dim_date: DataFrame) ->
     return with_wide_generated(fact_raw(name, sources, dim_date), specs.TABLES[name])
 
 
-def planned_rows(name: str, sources: dict[str, DataFrame], dim_date: DataFrame) -> DataFrame:
-    """The rows a load would write, surrogate keys as the load assigns them."""
-    spec = specs.TABLES[name]
-    if name.startswith("dim_"):
-        return dimension_rows(name, sources)
-    rows = conform(wide_rows(name, sources, dim_date), spec, cut=True, keep=(LINE_REF,))
-    order = list(spec.key_order or [c.name for c in spec.loaded])
-    if spec.key_order is None and LINE_REF in rows.columns:
-        order.append(LINE_REF)
-    keyed = surrogate_key(rows, spec.primary_key, order, ordered=spec.key_order is not None)
-    return keyed.select(*[F.col(c).cast(spec.column(c).dtype) for c in spec.names])
+def wide_tables(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The rows of all eleven loads at full width, lazily."""
+    cal = calendar_rows(sources)
+    return {name: wide_rows(name, sources, cal) for name in specs.REPORT_ORDER}
+
+
+def numbered_tables(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The same rows with the facts stored once and numbered as their loads number them."""
+    tables = wide_tables(sources)
+    for spec in specs.FACTS:
+        copy = StoredCopy(tables[spec.name], spec.name)
+        order = spec.key_order or [c.name for c in spec.loaded]
+        tables[spec.name] = surrogate_key(copy.rows, spec.primary_key, order)
+        copy.remove()
+    return tables
+
+
+def _declared(tables: dict[str, DataFrame], spec: specs.TableSpec) -> DataFrame:
+    """Declared columns, wide enough to hold what a check must report."""
+    return conform(tables[spec.name], spec, narrow=False)
 
 
 def calendar_rows(sources: dict[str, DataFrame]) -> DataFrame:
     return dimension_rows("dim_date", sources)
 
 
-def primary_key_report(sources: dict[str, DataFrame]) -> DataFrame:
+def primary_key_report(sources: dict[str, DataFrame], tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """NULL or repeated primary keys in the rows of all eleven loads."""
-    cal = calendar_rows(sources)
-    parts = [check_primary_key(planned_rows(n, sources, cal), specs.TABLES[n]) for n in specs.REPORT_ORDER]
-    return union_all(parts)
+    tables = tables or numbered_tables(sources)
+    return union_all([check_primary_key(_declared(tables, specs.TABLES[n]), specs.TABLES[n]) for n in specs.REPORT_ORDER])
 
 
-def not_null_report(sources: dict[str, DataFrame]) -> DataFrame:
+def not_null_report(sources: dict[str, DataFrame], tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """NULLs in the NOT NULL columns of the seven dimension loads."""
-    return union_all([check_not_null(dimension_rows(s.name, sources), s) for s in specs.DIMENSIONS])
+    tables = tables or wide_tables(sources)
+    return union_all([check_not_null(_declared(tables, s), s) for s in specs.DIMENSIONS])
 
 
 def length_report(sources: dict[str, DataFrame]) -> DataFrame:
@@ -72,22 +81,21 @@ def length_report(sources: dict[str, DataFrame]) -> DataFrame:
     return union_all([check_length(dimension_raw(s.name, sources), s) for s in dims])
 
 
-def range_report(sources: dict[str, DataFrame]) -> DataFrame:
+def range_report(sources: dict[str, DataFrame], tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Integer and money values of all loads that do not fit their declared type."""
-    cal = calendar_rows(sources)
-    return union_all(
-        [check_range(wide_rows(n, sources, cal), specs.TABLES[n]) for n in specs.REPORT_ORDER]
-    )
+    tables = tables or wide_tables(sources)
+    return union_all([check_range(tables[n], specs.TABLES[n]) for n in specs.REPORT_ORDER])
 
 
-def fact_foreign_key_report(sources: dict[str, DataFrame]) -> DataFrame:
+def fact_foreign_key_report(
+    sources: dict[str, DataFrame], tables: dict[str, DataFrame] | None = None
+) -> DataFrame:
     """Fact keys missing from the rows of the dimension they reference."""
-    cal = calendar_rows(sources)
-    dims = {s.name: dimension_rows(s.name, sources) for s in specs.DIMENSIONS if s.name != "dim_date"}
-    dims["dim_date"] = cal
+    tables = tables or wide_tables(sources)
+    dims = {s.name: _declared(tables, s) for s in specs.DIMENSIONS}
     parts = []
     for spec in specs.FACTS:
-        rows = conform(wide_rows(spec.name, sources, cal), spec)
+        rows = _declared(tables, spec)
         for fk in spec.foreign_keys:
             parts.append(check_foreign_key(rows, spec.name, fk.column, dims[fk.parent], fk.parent_column))
     return union_all(parts)
@@ -96,19 +104,20 @@ def fact_foreign_key_report(sources: dict[str, DataFrame]) -> DataFrame:
 def quality_report(sources: dict[str, DataFrame]) -> DataFrame:
     """Every load check of the eleven tables in one report, before any write.
 
-    Keys, NOT NULL, lengths, ranges and the facts' foreign keys. A table may be
-    written only when its only rows, if any, have rule ``cut``.
+    Keys, NOT NULL, lengths, ranges and the facts' foreign keys, all on one stored copy of
+    each fact's rows. A table may be written only when its only rows, if any, have rule
+    ``cut``.
     """
-    report = union_all(
+    tables = numbered_tables(sources)
+    return union_all(
         [
-            primary_key_report(sources),
-            not_null_report(sources),
+            primary_key_report(sources, tables),
+            not_null_report(sources, tables),
             length_report(sources),
-            range_report(sources),
-            fact_foreign_key_report(sources),
+            range_report(sources, tables),
+            fact_foreign_key_report(sources, tables),
         ]
     )
-    return report.dropDuplicates(["table_name", "rule", "column_name", "bad_value"])
 
 
 def source_foreign_keys(sources: dict[str, DataFrame]) -> DataFrame:
@@ -121,7 +130,7 @@ def source_foreign_keys(sources: dict[str, DataFrame]) -> DataFrame:
 
 
 def _null_counts(name: str, df: DataFrame) -> DataFrame:
-    cols = [c for c in df.columns if c != LINE_REF]
+    cols = df.columns
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n_rows")) for c in cols])
     return counts.select(F.explode(pairs).alias("v")).select(

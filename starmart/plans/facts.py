@@ -34,7 +34,6 @@ from ..operators.joins import (
     resolved_headers,
     resolved_products,
 )
-from ..sources.tables import LINE_REF
 
 
 def _dated_headers(headers: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -121,7 +120,7 @@ def sales_lines(
     category and supplier, with the header's order date (NULL dates kept)."""
     h = resolved_headers(headers, customers, employees, shippers)
     p = resolved_products(products, categories, suppliers)
-    lines = order_lines(details, h, keep_ref=True)
+    lines = order_lines(details, h)
     return lines.join(p, "product_id", "inner")
 
 
@@ -140,11 +139,9 @@ def fact_sales_raw(
 
     Keys, quantity, the line's own price and the float discount are copied. The
     computed total and tax are not part of the raw select: the load derives them.
-    ``line_ref`` is carried, when present, to number repeated lines repeatably.
     """
     lines = sales_lines(details, headers, customers, products, employees, shippers, categories, suppliers)
     keyed = date_key_lookup(lines, dim_date, "order_date")
-    extra = [LINE_REF] if LINE_REF in keyed.columns else []
     return keyed.select(
         "date_id",
         "customer_id",
@@ -156,7 +153,6 @@ def fact_sales_raw(
         F.col("quantity").alias("quantity_sold"),
         "unit_price",
         "discount",
-        *extra,
     )
 
 

@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 
 from .. import specs
 from ..operators.conform import conform
-from ..operators.keys import positional_key, surrogate_key
+from ..operators.keys import number_stored, store_in_order
 from ..operators.quality import (
     LoadRejected,
+    MissingParent,
     blocking,
     check_foreign_key,
     check_length,
@@ -37,13 +38,14 @@ from ..operators.quality import (
     check_range,
     union_all,
 )
-from ..session import scratch_path, shared_dir
-from ..sources.tables import LINE_REF, conform_source, scan_source
+from ..session import StoredCopy, shared_dir
+from ..sources.tables import conform_source, scan_source
 from .dimensions import dimension_raw
 from .facts import fact_raw, with_wide_generated
 
 LOAD_LOG = "_load_log"
-MAX_REPORTED = 100
+#: Violations shown in the message of a rejected load; its report table holds all.
+EXAMPLES = 10
 
 
 class Warehouse:
@@ -83,8 +85,7 @@ class Warehouse:
         snapshot is kept unchanged, even if the source has changed since.
         """
         name = f"staging_{feed}"
-        data = df.drop(LINE_REF) if LINE_REF in df.columns else df
-        data.write.mode("ignore").format("parquet").saveAsTable(self.qualified(name))
+        df.write.mode("ignore").format("parquet").saveAsTable(self.qualified(name))
         return self.read(name)
 
     def staged_sources(self) -> dict[str, DataFrame]:
@@ -109,85 +110,107 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
     # loads ----------------------------------------------------------------------------
-    def _materialise(self, df: DataFrame, purpose: str) -> DataFrame:
-        """Writes a batch once to the shared folder and reads it back.
-
-        Checks and the final write then read the same rows, and the batch's joins
-        and aggregates run once instead of twice.
-        """
-        path = scratch_path(self.spark, f"{self.db}-{purpose}")
-        df.write.mode("error").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def _loaded_batches(self, table: str) -> DataFrame | None:
+    def _log(self, table: str, batch: str) -> dict | None:
+        """The last entry about a named batch."""
         if not self.exists(LOAD_LOG):
             return None
-        return self.read(LOAD_LOG).where(F.col("table_name") == table)
-
-    def prepare(self, raw: DataFrame, spec: specs.TableSpec) -> tuple[DataFrame, DataFrame]:
-        """The rows a load would write and all of its violations, both lazy.
-
-        A table with a serial key is numbered here, before anything narrows the
-        values. A declared key order is numbered before the batch is materialised, so
-        the checks and the final write read the same numbered rows; an open key is
-        numbered by position within the materialised batch, which takes no shuffle
-        and gives the same keys each time the batch is read.
-        Keys numbered here are unique by construction (dense from the stored maximum
-        plus one), so only their range is checked; a key supplied by the select is
-        checked for NULLs and repeats against the stored rows.
+        entries = self.read(LOAD_LOG).where((F.col("table_name") == table) & (F.col("batch") == batch))
+        last = entries.orderBy(F.desc("done")).first()
+        return last.asDict() if last else None
+
+    def _note(self, table: str, batch: str, first_key: int, n_rows: int, done: bool) -> None:
+        schema = "table_name string, batch string, first_key long, n_rows long, done boolean"
+        entry = self.spark.createDataFrame([(table, batch, first_key, n_rows, done)], schema)
+        entry.write.mode("append").format("parquet").saveAsTable(self.qualified(LOAD_LOG))
+
+    def _refuse_repeated(self, spec: specs.TableSpec, batch: str) -> None:
+        """Raises if the batch was loaded before, also by a run that stopped before it said so.
+
+        A load notes its first key and its number of rows before it writes, which tells
+        afterwards whether the rows arrived.
+        """
+        entry = self._log(spec.name, batch)
+        if entry is None:
+            return
+        if not entry["done"]:
+            first, n = entry["first_key"], entry["n_rows"]
+            own = F.col(spec.primary_key).between(first, first + n - 1)
+            found = self.read(spec.name).where(own).count()
+            if n and not found:
+                return
+            if found != n:
+                reason = _reason("batch", f"batch {batch!r} was stopped after {found} of {n} rows")
+                raise LoadRejected(spec.name, [reason])
+            self._note(spec.name, batch, first, n, done=True)
+        raise LoadRejected(spec.name, [_reason("batch", f"batch {batch!r} already loaded")])
+
+    def violations(self, rows: DataFrame, spec: specs.TableSpec, numbered: bool) -> DataFrame:
+        """All violations of a batch at full width, before anything narrows its values.
+
+        Keys numbered by the load are dense from the stored maximum on, so only their range
+        is checked; a key supplied by the select is checked for NULLs and repeats against the
+        stored rows.
         """
-        wide = with_wide_generated(raw, spec)
-        stored = self.read(spec.name) if self.exists(spec.name) else None
-        pk = spec.primary_key
-        numbered = spec.serial and pk not in wide.columns
-        if numbered:
-            start = F.lit(1)
-            if stored is not None:
-                start = stored.agg((F.coalesce(F.max(pk), F.lit(0)) + 1).alias("s")).select("s").scalar()
-            if spec.key_order is None:
-                # Open assignment: number the stored batch by position, no shuffle.
-                wide = positional_key(self._materialise(wide, spec.name), pk, start=start)
-            else:
-                wide = surrogate_key(wide, pk, list(spec.key_order), start=start, ordered=True)
-                wide = self._materialise(wide, spec.name)
-        elif spec.serial:
-            wide = self._materialise(wide, spec.name)
-        early = [check_range(wide, spec), check_length(wide, spec)]
-        rows = conform(wide, spec, cut=True)
-        rows = rows.select(*[F.col(c).cast(spec.column(c).dtype) for c in spec.names])
-        late = [check_not_null(rows, spec)]
+        wide = conform(rows, spec, narrow=False)
+        found = [check_range(rows, spec), check_length(rows, spec), check_not_null(wide, spec)]
         if not numbered:
-            late.append(check_primary_key(rows, spec, stored))
+            found.append(check_primary_key(wide, spec, self.read(spec.name)))
         for fk in spec.foreign_keys:
-            if self.exists(fk.parent):
-                late.append(
-                    check_foreign_key(rows, spec.name, fk.column, self.read(fk.parent), fk.parent_column)
-                )
-        return rows, union_all(early + late, self.spark)
+            if not self.exists(fk.parent):
+                raise MissingParent(f"{spec.name}.{fk.column} refers to {fk.parent}, which does not exist")
+            found.append(check_foreign_key(wide, spec.name, fk.column, self.read(fk.parent), fk.parent_column))
+        return union_all(found, self.spark)
+
+    def _reject_violations(self, found: DataFrame, spec: specs.TableSpec) -> None:
+        copy = StoredCopy(blocking(found), f"{spec.name}-violations")
+        total = copy.rows.count()
+        if total:
+            report = self.qualified(f"rejected_{spec.name}_{uuid.uuid4().hex[:10]}")
+            copy.rows.write.format("parquet").saveAsTable(report)
+            examples = [r.asDict() for r in copy.rows.take(EXAMPLES)]
+        copy.remove()
+        if total:
+            raise LoadRejected(spec.name, examples, total, report)
 
     def insert_select(self, raw: DataFrame, spec: specs.TableSpec, batch: str | None = None) -> DataFrame:
         """Appends a raw select to a declared table, all or nothing.
 
-        Raises :class:`LoadRejected` with the violations (at most 100 are listed; the
-        full set is :meth:`prepare`'s second result) and leaves the table unchanged
-        when any check fails, when a load-once table already has rows, or when the
-        named ``batch`` was loaded before. Returns the table as read back.
+        Raises :class:`LoadRejected`, naming a table with all violations, and leaves the
+        table unchanged when any check fails, when a load-once table already has rows, or
+        when the named ``batch`` was loaded before. Returns the table as read back.
+
+        The batch is stored once: its joins run once, and the checks and the final write
+        read the same rows. A serial key is numbered on a second, ordered copy. Both copies
+        are removed at the end.
         """
         if not self.exists(spec.name):
             self.create_tables([spec])
         if spec.load_once and not self.read(spec.name).isEmpty():
             raise LoadRejected(spec.name, [_reason("load_once", "table already has rows")])
-        done = self._loaded_batches(spec.name)
-        if batch is not None and done is not None and not done.where(F.col("batch") == batch).isEmpty():
-            raise LoadRejected(spec.name, [_reason("batch", f"batch {batch!r} already loaded")])
-        rows, violations = self.prepare(raw, spec)
-        bad = blocking(violations).limit(MAX_REPORTED).collect()
-        if bad:
-            raise LoadRejected(spec.name, [r.asDict() for r in bad])
-        rows.write.insertInto(self.qualified(spec.name))
         if batch is not None:
-            log = self.spark.createDataFrame([(spec.name, batch)], "table_name string, batch string")
-            log.write.mode("append").format("parquet").saveAsTable(self.qualified(LOAD_LOG))
+            self._refuse_repeated(spec, batch)
+        pk, start = spec.primary_key, 1
+        copies = [StoredCopy(with_wide_generated(raw, spec), spec.name)]
+        try:
+            rows = copies[0].rows
+            numbered = spec.serial and pk not in rows.columns
+            if numbered:
+                start = (self.read(spec.name).agg(F.max(pk)).first()[0] or 0) + 1
+                order = spec.key_order or [c.name for c in spec.loaded]
+                copies.append(store_in_order(rows, order))
+                rows = number_stored(copies[1].rows, pk, start)
+            self._reject_violations(self.violations(rows, spec, numbered), spec)
+            if batch is not None:
+                self._note(spec.name, batch, start, copies[0].rows.count(), done=False)
+            final = conform(rows, spec, cut=True)
+            final.select(*[F.col(c).cast(spec.column(c).dtype) for c in spec.names]).write.insertInto(
+                self.qualified(spec.name)
+            )
+            if batch is not None:
+                self._note(spec.name, batch, start, copies[0].rows.count(), done=True)
+        finally:
+            for copy in copies:
+                copy.remove()
         return self.read(spec.name)
 
     def load(self, name: str, sources: dict[str, DataFrame], batch: str | None = None) -> DataFrame:

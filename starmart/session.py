@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for. AQE re-plans joins from measured sizes, splits
 # skewed join partitions and coalesces small shuffle partitions.
@@ -71,5 +71,23 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+class StoredCopy:
+    """Rows written once to the shared folder and read back.
+
+    Everything that reads ``rows`` sees the same rows, and what it took to make them runs
+    once. ``remove`` deletes the copy when nothing needs it any more.
+    """
+
+    def __init__(self, df: DataFrame, purpose: str):
+        self._spark = df.sparkSession
+        self._path = scratch_path(self._spark, purpose)
+        df.write.mode("error").parquet(self._path)
+        self.rows = self._spark.read.parquet(self._path)
+
+    def remove(self) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -1,10 +1,7 @@
 """Reading the eight raw order-entry feeds.
 
 Each feed is read with its declared schema, never inferred, from a Parquet file or
-folder named after the table, or from a catalog table. Order lines also carry
-``line_ref``, their row position within the file they come from: it tells apart
-lines that are otherwise identical, so that work keyed by it spreads repeated lines
-over many tasks and stays repeatable from run to run.
+folder named after the table, or from a catalog table.
 """
 
 from __future__ import annotations
@@ -15,8 +12,6 @@ from pyspark.sql.types import StructType
 
 from ..specs import SOURCE_SCHEMAS, SOURCES
 
-LINE_REF = "line_ref"
-
 
 def source_schema(name: str) -> StructType:
     return StructType.fromDDL(SOURCE_SCHEMAS[name])
@@ -26,22 +21,12 @@ def conform_source(df: DataFrame, name: str) -> DataFrame:
     """Projects a raw frame onto the declared source columns and types."""
     schema = source_schema(name)
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    if name == "order_details" and LINE_REF in df.columns:
-        cols.append(F.col(LINE_REF))
     return df.select(*cols)
 
 
-def with_line_ref(df: DataFrame) -> DataFrame:
-    """Adds each row's index within its Parquet file as ``line_ref``."""
-    return df.select("*", F.col("_metadata.row_index").alias(LINE_REF))
-
-
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Reads ``{source_dir}/{name}.parquet`` (a file or a folder of files)."""
-    df = spark.read.schema(source_schema(name)).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
-    if name == "order_details":
-        df = with_line_ref(df)
-    return df
+    return spark.read.schema(source_schema(name)).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -51,7 +36,4 @@ def read_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 def scan_source(spark: SparkSession, db: str, name: str) -> DataFrame:
     """Every row and column of the catalog table ``db.name``."""
-    df = spark.table(f"{db}.{name}")
-    if name == "order_details":
-        df = with_line_ref(df)
-    return df
+    return spark.table(f"{db}.{name}")

@@ -49,8 +49,8 @@ class TableSpec:
     # The load refuses to add rows when the table already holds some.
     load_once: bool = False
     # Order in which a serial key numbers the rows. Rows equal in all of these
-    # columns are interchangeable; ``None`` leaves the assignment open but
-    # repeatable (numbered by a hash of the row).
+    # columns are interchangeable; ``None`` takes all
+    # loaded columns in their declared order.
     key_order: tuple[str, ...] | None = None
 
     def column(self, name: str) -> Col:

@@ -29,7 +29,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The committed rows of a result table (empty before the first write)."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -37,7 +39,9 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType) -> None:
     """Creates an empty result table folder at ``path`` unless one exists."""
     try:
         spark.read.schema(schema).parquet(path).limit(0).collect()
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         spark.createDataFrame([], schema).write.mode("append").partitionBy(PARTITION).parquet(path)
 
 

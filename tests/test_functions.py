@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starmart.functions import dates, money
-from starmart.operators.keys import positional_key, surrogate_key
+from starmart.operators.keys import number_stored, store_in_order, surrogate_key
 
 from .builders import f32
 
@@ -72,17 +72,17 @@ def test_date_spine_of_no_dates_is_empty(spark):
 def test_ordered_keys_are_dense_and_independent_of_partitioning(spark, parts):
     values = [5, 1, None, 9, 3, 3, 7, 2, 8, 100]
     df = spark.createDataFrame([(v,) for v in values], "v bigint").repartition(parts)
-    keyed = surrogate_key(df, "k", ["v"], ordered=True, buckets=4).collect()
+    keyed = surrogate_key(df, "k", ["v"]).collect()
     assert sorted(r.k for r in keyed) == list(range(1, len(values) + 1))
     ranked = sorted(keyed, key=lambda r: r.k)
     non_null = [r.v for r in ranked if r.v is not None]
     assert non_null == sorted(non_null) and ranked[-1].v is None
 
 
-def test_open_keys_repeat_from_run_to_run(spark):
+def test_keys_repeat_from_run_to_run(spark):
     rows = [(i % 4, i) for i in range(50)]
-    a = surrogate_key(spark.createDataFrame(rows, "g int, i int").repartition(5), "k", ["g", "i"], ordered=False)
-    b = surrogate_key(spark.createDataFrame(rows[::-1], "g int, i int").repartition(2), "k", ["g", "i"], ordered=False)
+    a = surrogate_key(spark.createDataFrame(rows, "g int, i int").repartition(5), "k", ["g", "i"])
+    b = surrogate_key(spark.createDataFrame(rows[::-1], "g int, i int").repartition(2), "k", ["g", "i"])
     ka = {(r.g, r.i): r.k for r in a.collect()}
     kb = {(r.g, r.i): r.k for r in b.collect()}
     assert ka == kb and sorted(ka.values()) == list(range(1, 51))
@@ -107,12 +107,24 @@ def test_real_to_decimal_matches_exact_rounding_of_random_floats(spark):
         assert g == exact.quantize(Decimal(1).scaleb(places), rounding=ROUND_HALF_EVEN), v
 
 
-def test_positional_keys_are_dense_and_stable_over_stored_rows(spark, tmp_path):
-    path = str(tmp_path / "stored")
-    spark.createDataFrame([(i % 3, i) for i in range(1000)], "g int, i int").repartition(7).write.parquet(path)
-    stored = spark.read.parquet(path)
-    keyed = positional_key(stored, "k", start=11)
-    first = {r.i: r.k for r in keyed.collect()}
-    second = {r.i: r.k for r in keyed.collect()}
-    assert first == second
-    assert sorted(first.values()) == list(range(11, 1011))
+def test_stored_keys_survive_a_change_of_cores(spark):
+    """Scans cut into more partitions than before still find every row with its key."""
+    setting = "spark.sql.leafNodeDefaultParallelism"
+    df = spark.range(200_000).select((F.col("id") % 7).alias("g"), F.col("id").alias("i"))
+    try:
+        spark.conf.set(setting, 2)
+        keyed = number_stored(store_in_order(df, ["g", "i"]).rows, "k", 11)
+        spark.conf.set(setting, 16)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+        got = keyed.agg(F.count("*"), F.min("k"), F.max("k"), F.count_distinct("k")).first()
+        assert tuple(got) == (200_000, 11, 200_010, 200_000)
+    finally:
+        spark.conf.unset(setting)
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_an_outlier_does_not_crowd_the_other_rows(spark):
+    df = spark.range(50_000).union(spark.range(1).select(F.lit(10**15)))
+    stored = store_in_order(df, ["id"]).rows
+    sizes = [r["count"] for r in stored.groupBy("_key_partition").count().collect()]
+    assert max(sizes) < 25_000 or len(sizes) == 1

@@ -8,9 +8,10 @@ import pytest
 
 from starmart import jobs, specs
 from starmart.operators.conform import ComputedColumnSupplied, generated_columns
-from starmart.operators.quality import LoadRejected
+from starmart.operators.quality import LoadRejected, MissingParent
+from starmart.plans import checks
 from starmart.plans.dimensions import dim_category_raw, dim_product_raw
-from starmart.plans.warehouse import Warehouse
+from starmart.plans.warehouse import Warehouse, rebuild_marts
 from starmart.sources.tables import read_source
 
 from .builders import frame
@@ -102,5 +103,71 @@ def test_approximate_distinct_counts_are_close(spark, small_dir):
     approx = {(r.date_id, r.supplier_id): r.approx_products for r in jobs.approx_supplier_products(spark, small_dir).collect()}
     exact = {(r.date_id, r.supplier_id): r.number_of_products for r in jobs.fact_supplier_purchases(spark, small_dir).collect()}
     assert approx.keys() == exact.keys()
-    worst = max(abs(approx[k] - exact[k]) / exact[k] for k in exact)
-    assert worst <= 0.1
+    assert all(abs(approx[k] - exact[k]) <= max(1, 0.05 * exact[k]) for k in exact)
+
+
+def test_values_out_of_range_are_reported_in_full(spark):
+    """Made-up products: 150 ids beyond the declared integer, each a violation of its own."""
+    rows = [{"product_id": 3_000_000_000 + i, "product_name": "p"} for i in range(150)]
+    rows.append({"product_id": 1, "product_name": "fits"})
+    wh = Warehouse.fresh(spark, "test")
+    with pytest.raises(LoadRejected) as err:
+        wh.insert_select(dim_product_raw(frame(spark, "products", rows)), specs.DIM_PRODUCT)
+    assert err.value.total == 150
+    assert spark.table(err.value.report).where("rule = 'range' and column_name = 'product_id'").count() == 150
+    assert wh.read("dim_product").count() == 0
+
+
+def test_reports_cope_with_values_out_of_range(spark, small_dir):
+    s = jobs.read_sources(spark, small_dir)
+    s["products"] = s["products"].union(frame(spark, "products", [{"product_id": 3_000_000_000, "product_name": "p"}]))
+    found = {tuple(r)[:4] for r in checks.quality_report(s).where("table_name = 'dim_product'").collect()}
+    assert ("dim_product", "range", "product_id", "3000000000") in found
+    assert not {f for f in found if f[1] in ("primary_key", "not_null")}
+
+
+def test_facts_need_their_parent_tables(spark, small_dir):
+    s = jobs.read_sources(spark, small_dir)
+    wh = Warehouse.fresh(spark, "test")
+    wh.load("dim_date", s)
+    with pytest.raises(MissingParent):
+        wh.load("fact_product_sales", s)
+    assert wh.read("fact_product_sales").count() == 0
+
+
+def test_a_batch_loaded_before_a_crash_is_not_loaded_twice(spark, small_dir, monkeypatch):
+    s = jobs.read_sources(spark, small_dir)
+    wh = Warehouse.fresh(spark, "test")
+    for name in ("dim_date", "dim_product"):
+        wh.load(name, s)
+    note = Warehouse._note
+
+    def crash_after_write(self, table, batch, first_key, n_rows, done):
+        if done:
+            raise KeyboardInterrupt
+        note(self, table, batch, first_key, n_rows, done)
+
+    monkeypatch.setattr(Warehouse, "_note", crash_after_write)
+    with pytest.raises(KeyboardInterrupt):
+        wh.load("fact_product_sales", s, batch="monday")
+    monkeypatch.undo()
+    first = rows(wh.read("fact_product_sales"))
+    with pytest.raises(LoadRejected):
+        wh.load("fact_product_sales", s, batch="monday")
+    assert rows(wh.read("fact_product_sales")) == first and first
+
+
+def test_rebuilds_give_identical_tables(spark, small_dir):
+    """Surrogate keys included, also with another number of partitions."""
+    stored = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for n in ("3", "11"):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        wh = Warehouse.fresh(spark, "test")
+        rebuild_marts(wh, jobs.read_sources(spark, small_dir))
+        stored.append({t: rows(wh.read(t)) for t in specs.TABLES})
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert stored[0] == stored[1]
+    n = sum(stored[0]["fact_sales"].values())
+    position = specs.FACT_SALES.names.index("fact_sales_id")
+    assert sorted(r[position] for r in stored[0]["fact_sales"]) == list(range(1, n + 1))
