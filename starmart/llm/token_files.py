@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starmart.llm.byte_pairs import Encoder, Vocabulary
-from starmart.session import scratch_path
+from starmart.session import StoredCopy
 
 BLOCK_IDS = 1_000_000
 BROADCAST_ROWS = 1_000_000
@@ -114,9 +114,8 @@ def rank_ids(tokens: DataFrame) -> list[int]:
 def write(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> None:
     """Writes the token files of ``docs`` (doc_id, text) to the new folder ``path``."""
     spark = docs.sparkSession
-    held = scratch_path(spark, "tokens")
-    tokenize(docs, vocabulary, end_id).write.option("compression", "uncompressed").parquet(held)
-    tokens = spark.read.parquet(held)
+    held = StoredCopy(tokenize(docs, vocabulary, end_id), "tokens")
+    tokens = held.rows
     by_rank = rank_ids(tokens)
     ranks = np.zeros(max(by_rank, default=0) + 1, np.uint32)
     ranks[by_rank] = np.arange(len(by_rank))
@@ -136,6 +135,7 @@ def write(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> None:
 
     ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n", "ids")
     ordered.mapInArrow(run, BLOCK).write.option("compression", "zstd").parquet(f"{path}/blocks")
+    held.remove()
     spark.createDataFrame(enumerate(by_rank), "rank long, id long").coalesce(1).write.parquet(f"{path}/ranks")
 
 
