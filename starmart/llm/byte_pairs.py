@@ -32,7 +32,9 @@ from pyspark.sql import functions as F
 #: Marks between texts, and for an added token inside a text; no code point has these values.
 END, ADDED = 0x110000, 0x110001
 LETTER, NUMBER, SPACE, OTHER, MARK = 1, 2, 3, 4, 5
-MEMO_PIECES = 400_000
+#: Pieces in each of the memo's two halves. When the newer half is full it becomes the older
+#: one, so pieces that keep coming back are kept.
+MEMO_PIECES = 250_000
 BLOCK_CHARS = 1_000_000
 NO_PAIR = np.iinfo(np.int64).max
 
@@ -220,6 +222,7 @@ class Encoder:
         self.vocabulary = vocabulary
         self.merge = merge or functools.partial(merge_pieces, vocabulary)
         self.memo: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         self.marks = [i.to_bytes(4, "little") for i in vocabulary.added.values()]
         self.powers = np.ones(1, np.uint64)
         self.inverse = np.ones(1, np.uint64)
@@ -264,8 +267,16 @@ class Encoder:
         return np.split(every, ends[:-1])
 
     def _lookup(self, pieces: list[bytes]) -> list[bytes]:
+        if len(self.memo) > MEMO_PIECES:
+            self.memo, self.older = {}, self.memo
         found = [self.memo.get(p) for p in pieces]
-        new = [i for i, x in enumerate(found) if x is None]
+        new = []
+        for i, x in enumerate(found):
+            if x is None:
+                if (x := self.older.get(pieces[i])) is None:
+                    new.append(i)
+                else:
+                    found[i] = self.memo[pieces[i]] = x
         plain = []
         for i in new:
             mark = int.from_bytes(pieces[i][:4], "little")
@@ -275,8 +286,6 @@ class Encoder:
                 plain.append(i)
         if plain:
             made = self.merge([pieces[i].decode("utf-32-le").encode() for i in plain])
-            if len(self.memo) + len(plain) > MEMO_PIECES:
-                self.memo.clear()
             for i, x in zip(plain, made, strict=True):
                 found[i] = x
                 if len(pieces[i]) < 256:

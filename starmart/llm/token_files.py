@@ -27,6 +27,8 @@ from starmart.llm.byte_pairs import Encoder, Vocabulary
 from starmart.session import StoredCopy
 
 BLOCK_IDS = 1_000_000
+#: Texts that a task holds as ids at a time, and pieces in one call of the library.
+TEXTS, LINES = 1_000, 2_000
 BROADCAST_ROWS = 1_000_000
 
 #: Lengths of the four numbers that each control byte describes.
@@ -62,9 +64,29 @@ def library_encoder(path: str) -> Encoder:
     tokenizer.no_padding()
     tokenizer.no_truncation()
 
+    def encode(texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    line_end = encode(["\n"])[0]
+
     def merge(pieces: list[bytes]) -> list[bytes]:
-        coded = tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in coded]
+        """Asks for many pieces as the lines of one text, which the line ends cut up again."""
+        texts = [p.decode() for p in pieces]
+        lines = [i for i, t in enumerate(texts) if t.strip()]
+        out = [b""] * len(texts)
+        for at in range(0, len(lines), LINES):
+            part = lines[at : at + LINES]
+            ids = np.array(encode(["".join(f"{texts[i]}\n" for i in part)])[0], "<u4")
+            ends = np.flatnonzero(ids == line_end[0]).tolist()
+            if len(ends) != len(part):
+                raise ValueError("the vocabulary has no token of its own for line ends")
+            raw = ids.tobytes()
+            for i, a, b in zip(part, [-1, *ends[:-1]], ends, strict=True):
+                out[i] = raw[4 * a + 4 : 4 * b]
+        blank = [i for i, t in enumerate(texts) if not t.strip()]
+        for i, ids in zip(blank, encode([texts[i] for i in blank]), strict=True):
+            out[i] = np.array(ids, "<u4").tobytes()
+        return out
 
     return Encoder(Vocabulary(path), merge)
 
@@ -74,7 +96,7 @@ def tokenize(docs: DataFrame, path: str, end_id: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, b.num_rows, TEXTS)):
             texts = (t.as_py() or "" for t in batch.column("text"))
             coded = [np.append(ids, end_id).astype("<u4") for ids in library_encoder(path).encode(texts)]
             blobs = [pa.compress(_planes(x), codec="zstd", asbytes=True) for x in coded]
