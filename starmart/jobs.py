@@ -18,10 +18,10 @@ from .functions import dates, money
 from .operators import conform as conform_ops
 from .operators import joins
 from .operators.keys import surrogate_key as number_rows
-from .operators.quality import LoadRejected
-from .plans import checks, reports
-from .plans.dimensions import dim_customer_raw, dim_product_raw, dimension_rows
-from .plans.facts import fact_raw, per_order, with_wide_generated
+from .operators.quality import LoadRejected, union_all
+from .plans import analyses, checks, daily_refresh, reports
+from .plans.dimensions import dim_calendar_raw, dim_customer_raw, dim_product_raw, dimension_rows
+from .plans.facts import fact_raw, fact_rows, fact_sales_by_ship_date_raw, per_order, with_wide_generated
 from .plans.warehouse import (
     CUSTOMER_MART,
     PRODUCT_MART,
@@ -31,12 +31,14 @@ from .plans.warehouse import (
     load_mart,
 )
 from .plans.warehouse import rebuild_marts as rebuild
-from .sources.tables import read_source, read_sources
+from .sources.tables import read_load_logs, read_source, read_sources
 
 # Relative error asked of the distinct-count sketches (HyperLogLog++).
 SKETCH_RSD = 0.01
 # Order-date boundary between the two batches of the batch-append job.
 APPEND_SPLIT_DATE = datetime.date(2025, 1, 1)
+# Loads from this time on are applied to the stored daily facts by the refresh job.
+REFRESH_FROM = datetime.datetime(2026, 7, 1)
 
 
 def _src(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -177,18 +179,18 @@ def dimension_filter(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines of known products, and separately of known customers."""
     s = _src(spark, source_dir)
     cols = ["order_id", "product_id", "customer_id", "order_date", "quantity", "unit_price", "discount"]
-    lines = _lines(s).select(*cols)
-    by_product = joins.dimension_filter(lines, s["products"], "product_id").select(
+    by_product = joins.dimension_filter(_lines(s), s["products"], "product_id").select(
         F.lit("product").alias("filter_name"), *cols
     )
-    by_customer = joins.dimension_filter(lines, s["customers"], "customer_id").select(
-        F.lit("customer").alias("filter_name"), *cols
-    )
+    headers = joins.dimension_filter(s["order_headers"], s["customers"], "customer_id")
+    by_customer = joins.order_lines(s["order_details"], headers).select(F.lit("customer").alias("filter_name"), *cols)
     return by_product.unionByName(by_customer)
 
 
 def _star(s: dict[str, DataFrame]) -> DataFrame:
-    return joins.star_join(_lines(s), s["customers"], s["products"], s["employees"], s["shippers"])
+    return joins.star_join(
+        s["order_details"], s["order_headers"], s["customers"], s["products"], s["employees"], s["shippers"]
+    )
 
 
 def star_join(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -553,3 +555,75 @@ def fact_amount_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
+# --- analyses of orders and sales -------------------------------------------------------
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by year, category and customer country with all subtotals."""
+    m = _Marts(_src(spark, source_dir))
+    return analyses.sales_cube(m.fact("fact_sales"), m.dim_date, m.dim("dim_customer"))
+
+
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Retention and revenue of customers by the month of their first purchase."""
+    m = _Marts(_src(spark, source_dir))
+    return analyses.customer_cohorts(m.fact("fact_customer_sales"), m.dim_date)
+
+
+def employee_territory_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each employee's own sales and those of everyone who reports to them."""
+    m = _Marts(_src(spark, source_dir))
+    return analyses.employee_territory_sales(m.fact("fact_sales"), m.s["employees"])
+
+
+def shipper_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly delivery record of each shipper, with the revenue not yet shipped."""
+    s = _src(spark, source_dir)
+    return analyses.shipper_delivery_performance(s["order_headers"], s["order_details"], s["shippers"])
+
+
+def product_companions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five products most often bought together with each product."""
+    s = _src(spark, source_dir)
+    return analyses.product_companions(s["order_details"], s["order_headers"], s["products"])
+
+
+def late_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per load day, order lines that came after their header, and the order dates they change."""
+    logs = read_load_logs(spark, source_dir)
+    headers = read_source(spark, source_dir, "order_headers")
+    return analyses.late_line_report(logs["line_loads"], logs["header_loads"], headers)
+
+
+def rejected_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the lines that the sales fact drops to a quarantine table, with the reasons."""
+    wh = Warehouse.fresh(spark, "quarantine")
+    rejected = analyses.rejected_sales_lines(_src(spark, source_dir))
+    rejected.write.format("parquet").saveAsTable(wh.qualified("rejected_sales_lines"))
+    return wh.read("rejected_sales_lines")
+
+
+def fact_sales_by_ship_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the sales fact keyed by order and shipping day, on a calendar that covers both."""
+    s = _src(spark, source_dir)
+    wh = Warehouse.fresh(spark)
+    for dim in specs.DIMENSIONS:
+        if dim != specs.DIM_DATE:
+            wh.load(dim.name, s)
+    wh.insert_select(dim_calendar_raw(s["order_headers"]), specs.DIM_CALENDAR)
+    return wh.insert_select(fact_sales_by_ship_date_raw(s, _calendar(s)), specs.FACT_SALES_BY_SHIP_DATE)
+
+
+def refresh_daily_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the daily facts as of a time, apply all later loads, and report what changed."""
+    s = _src(spark, source_dir) | read_load_logs(spark, source_dir)
+    calendar = _calendar(s)
+    wh = Warehouse.fresh(spark, "daily")
+    earlier = daily_refresh.loaded_sources(s, REFRESH_FROM)
+    days = daily_refresh.changed_days(s, REFRESH_FROM, calendar)
+    reports_by_fact = []
+    for name in daily_refresh.DAILY_FACTS:
+        before = wh.write_version(name, 1, fact_rows(name, earlier, calendar))
+        after = wh.write_version(name, 2, daily_refresh.refreshed(name, before, s, days, calendar))
+        reports_by_fact.append(daily_refresh.changes(name, before, after))
+    return union_all(reports_by_fact)

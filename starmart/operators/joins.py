@@ -18,15 +18,15 @@ LINE_COLUMNS = ("order_id", "product_id", "unit_price", "quantity", "discount")
 HEADER_COLUMNS = ("customer_id", "employee_id", "order_date", "ship_via")
 
 
-def order_lines(details: DataFrame, headers: DataFrame) -> DataFrame:
+def order_lines(details: DataFrame, headers: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Attaches each line's order header; lines of unknown orders drop.
 
     Output: the five line columns, then customer_id, employee_id, order_date and
-    ship_via from the header (a NULL order date is kept).
+    ship_via from the header (a NULL order date is kept), and its ``extra`` columns.
     """
-    h = headers.select("order_id", *HEADER_COLUMNS)
+    h = headers.select("order_id", *HEADER_COLUMNS, *extra)
     lines = details.select(*LINE_COLUMNS)
-    return lines.join(h, "order_id", "inner").select(*LINE_COLUMNS, *HEADER_COLUMNS)
+    return lines.join(h, "order_id", "inner").select(*LINE_COLUMNS, *HEADER_COLUMNS, *extra)
 
 
 def calendar_start(dim_date: DataFrame) -> tuple:
@@ -67,14 +67,24 @@ def dimension_filter(df: DataFrame, dim: DataFrame, on: str, dim_key: str | None
     return df.join(keys, on, "left_semi")
 
 
+def mark_known(df: DataFrame, on: str, dim: DataFrame, dim_key: str, name: str) -> DataFrame:
+    """Adds the column ``name``: true where ``on`` matches a key of ``dim``, else NULL."""
+    present = dim.select(F.col(dim_key).alias(on)).distinct().withColumn(name, F.lit(True))
+    return df.join(present, on, "left")
+
+
 def resolved_headers(
-    headers: DataFrame, customers: DataFrame, employees: DataFrame, shippers: DataFrame
+    headers: DataFrame,
+    customers: DataFrame,
+    employees: DataFrame,
+    shippers: DataFrame,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Order headers whose customer, employee and shipper all exist.
 
     Header-sized work: three semi joins on the headers, before they meet the lines.
     """
-    h = headers.select("order_id", *HEADER_COLUMNS)
+    h = headers.select("order_id", *HEADER_COLUMNS, *extra)
     h = dimension_filter(h, customers, "customer_id")
     h = dimension_filter(h, employees, "employee_id")
     h = dimension_filter(h, shippers, "ship_via", "shipper_id")
@@ -86,7 +96,8 @@ def product_attributes(products: DataFrame) -> DataFrame:
 
 
 def star_join(
-    lines: DataFrame,
+    details: DataFrame,
+    headers: DataFrame,
     customers: DataFrame,
     products: DataFrame,
     employees: DataFrame,
@@ -94,14 +105,11 @@ def star_join(
 ) -> DataFrame:
     """Resolves customer, product, employee and shipper of each order line.
 
-    ``lines`` are the rows of :func:`order_lines`. Any NULL or unknown key drops the
-    line. Adds the product's category_id and supplier_id; ship_via becomes shipper_id.
-    Given headers already passed through :func:`resolved_headers`, only the product
-    join is left to do at line scale.
+    Any NULL or unknown key drops the line. Adds the product's category_id and
+    supplier_id; ship_via becomes shipper_id. Customers, employees and shippers are
+    resolved on the headers, so only orders and products are joined at line scale.
     """
-    out = dimension_filter(lines, customers, "customer_id")
-    out = dimension_filter(out, employees, "employee_id")
-    out = dimension_filter(out, shippers, "ship_via", "shipper_id")
+    out = order_lines(details, resolved_headers(headers, customers, employees, shippers))
     out = out.join(product_attributes(products), "product_id", "inner")
     return out.select(
         "order_id",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from .. import specs
 from ..operators.conform import conform
+from ..operators.joins import mark_known
 from ..operators.keys import surrogate_key
 from ..operators.quality import (
     check_foreign_key,
@@ -230,20 +231,15 @@ def line_fact_coverage(sources: dict[str, DataFrame]) -> DataFrame:
     are one array per line, exploded and counted in one aggregate.
     """
     s = sources
-
-    def flag(df: DataFrame, key: str, dim: DataFrame, dkey: str, name: str) -> DataFrame:
-        present = dim.select(F.col(dkey).alias(key)).distinct().withColumn(name, F.lit(True))
-        return df.join(present, key, "left")
-
     h = s["order_headers"].select("order_id", "customer_id", "employee_id", "ship_via", "order_date")
-    h = flag(h, "customer_id", s["customers"], "customer_id", "_cust")
-    h = flag(h, "employee_id", s["employees"], "employee_id", "_emp")
-    h = flag(h, "ship_via", s["shippers"], "shipper_id", "_ship")
+    h = mark_known(h, "customer_id", s["customers"], "customer_id", "_cust")
+    h = mark_known(h, "employee_id", s["employees"], "employee_id", "_emp")
+    h = mark_known(h, "ship_via", s["shippers"], "shipper_id", "_ship")
     h = h.select("order_id", F.lit(True).alias("_order"), F.col("order_date").isNotNull().alias("_date"),
                  "_cust", "_emp", "_ship")
     p = s["products"].select("product_id", "category_id", "supplier_id")
-    p = flag(p, "category_id", s["categories"], "category_id", "_cat")
-    p = flag(p, "supplier_id", s["suppliers"], "supplier_id", "_sup")
+    p = mark_known(p, "category_id", s["categories"], "category_id", "_cat")
+    p = mark_known(p, "supplier_id", s["suppliers"], "supplier_id", "_sup")
     p = p.select("product_id", F.lit(True).alias("_prod"), "_cat", "_sup")
     lines = s["order_details"].select("order_id", "product_id", "quantity")
     joined = lines.join(h, "order_id", "left").join(p, "product_id", "left")

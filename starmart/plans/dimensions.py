@@ -30,6 +30,19 @@ def dim_date_raw(headers: DataFrame) -> DataFrame:
     return parts.select((F.datediff("date", lo) + 1).alias("date_id"), *parts.columns)
 
 
+def dim_calendar_raw(headers: DataFrame) -> DataFrame:
+    """One row per day that an order was placed or shipped on, and every day between.
+
+    Days have the keys of :func:`dim_date_raw`, continued past the last order date and
+    below 1 before the first.
+    """
+    first, last = F.least("order_date", "shipped_date"), F.greatest("order_date", "shipped_date")
+    span = headers.agg(F.min(first).alias("lo"), F.max(last).alias("hi"))
+    parts = date_parts(date_spine(span), "date")
+    lo = date_bounds(headers, "order_date").select("lo").scalar()
+    return parts.select((F.datediff("date", lo) + 1).alias("date_id"), *parts.columns)
+
+
 def dim_category_raw(categories: DataFrame) -> DataFrame:
     """Id, name and description; the picture is not loaded."""
     return categories.select("category_id", "category_name", "description")

@@ -115,15 +115,45 @@ def sales_lines(
     shippers: DataFrame,
     categories: DataFrame,
     suppliers: DataFrame,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Order lines that resolve all of customer, product, employee, shipper,
-    category and supplier, with the header's order date (NULL dates kept)."""
-    h = resolved_headers(headers, customers, employees, shippers)
+    category and supplier, with the header's order date (NULL dates kept) and
+    ``extra`` columns."""
+    h = resolved_headers(headers, customers, employees, shippers, extra)
     p = resolved_products(products, categories, suppliers)
-    lines = order_lines(details, h)
+    lines = order_lines(details, h, extra)
     return lines.join(p, "product_id", "inner")
 
 
+def _sales_columns() -> list:
+    return [
+        "date_id",
+        "customer_id",
+        "product_id",
+        "employee_id",
+        "category_id",
+        F.col("ship_via").alias("shipper_id"),
+        "supplier_id",
+        F.col("quantity").alias("quantity_sold"),
+        "unit_price",
+        "discount",
+    ]
+
+
+def fact_sales_by_ship_date_raw(sources: dict[str, DataFrame], dim_date: DataFrame) -> DataFrame:
+    """The sales fact's rows with the day key of the order's shipping, NULL while it is open.
+
+    Shipping days are numbered like order days, also beyond the calendar's last day.
+    """
+    s = sources
+    dims = [s[n] for n in ("customers", "products", "employees", "shippers", "categories", "suppliers")]
+    lines = sales_lines(s["order_details"], s["order_headers"], *dims, extra=("shipped_date",))
+    first_day = dim_date.agg(F.min("date")).scalar()
+    ship_date_id = (F.datediff("shipped_date", first_day) + 1).alias("ship_date_id")
+    return date_key_lookup(lines, dim_date, "order_date").select(*_sales_columns(), ship_date_id)
+
+
 def fact_sales_raw(
     details: DataFrame,
     headers: DataFrame,
@@ -142,18 +172,7 @@ def fact_sales_raw(
     """
     lines = sales_lines(details, headers, customers, products, employees, shippers, categories, suppliers)
     keyed = date_key_lookup(lines, dim_date, "order_date")
-    return keyed.select(
-        "date_id",
-        "customer_id",
-        "product_id",
-        "employee_id",
-        "category_id",
-        F.col("ship_via").alias("shipper_id"),
-        "supplier_id",
-        F.col("quantity").alias("quantity_sold"),
-        "unit_price",
-        "discount",
-    )
+    return keyed.select(*_sales_columns())
 
 
 def fact_raw(name: str, sources: dict[str, DataFrame], dim_date: DataFrame) -> DataFrame:

@@ -95,6 +95,12 @@ class Warehouse:
             for feed in specs.SOURCES
         }
 
+    def write_version(self, name: str, version: int, df: DataFrame) -> DataFrame:
+        """Writes one version of a table, in place of what a stopped run left of it."""
+        table = self.qualified(f"{name}_v{version}")
+        df.write.mode("overwrite").format("parquet").saveAsTable(table)
+        return self.spark.table(table)
+
     # declarations ---------------------------------------------------------------------
     def create_tables(self, tables=None) -> None:
         """Declares the mart tables, empty and typed; fails if one already exists."""

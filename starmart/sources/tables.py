@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..specs import SOURCE_SCHEMAS, SOURCES
+from ..specs import LOAD_LOG_SCHEMAS, SOURCE_SCHEMAS, SOURCES
 
 
 def source_schema(name: str) -> StructType:
-    return StructType.fromDDL(SOURCE_SCHEMAS[name])
+    return StructType.fromDDL((SOURCE_SCHEMAS | LOAD_LOG_SCHEMAS)[name])
 
 
 def conform_source(df: DataFrame, name: str) -> DataFrame:
@@ -34,6 +34,11 @@ def read_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return {name: read_source(spark, source_dir, name) for name in SOURCES}
 
 
+def read_load_logs(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The two logs of when headers and lines were loaded, keyed by table name."""
+    return {name: read_source(spark, source_dir, name) for name in LOAD_LOG_SCHEMAS}
+
+
 def scan_source(spark: SparkSession, db: str, name: str) -> DataFrame:
     """Every row and column of the catalog table ``db.name``."""
     return spark.table(f"{db}.{name}")

@@ -8,7 +8,7 @@ keys). Lengths are counted in Unicode code points, as ``VARCHAR(n)`` does.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 INT_MIN = -2147483648
 INT_MAX = 2147483647
@@ -277,6 +277,19 @@ FACT_SALES = TableSpec(
     key_order=None,
 )
 
+# The calendar continued over shipping days, and the sales fact that refers to it twice.
+DIM_CALENDAR = replace(DIM_DATE, name="dim_calendar")
+FACT_SALES_BY_SHIP_DATE = replace(
+    FACT_SALES,
+    name="fact_sales_by_ship_date",
+    columns=(*FACT_SALES.columns[:2], Col("ship_date_id", "int"), *FACT_SALES.columns[2:]),
+    foreign_keys=(
+        _fk("date_id", DIM_CALENDAR),
+        _fk("ship_date_id", DIM_CALENDAR),
+        *FACT_SALES.foreign_keys[1:],
+    ),
+)
+
 DIMENSIONS = (
     DIM_DATE,
     DIM_CATEGORY,
@@ -350,6 +363,12 @@ SOURCE_SCHEMAS: dict[str, str] = {
 }
 SOURCES = tuple(SOURCE_SCHEMAS)
 
+# When a load took in each order's header and each order line (UTC, without a time zone).
+LOAD_LOG_SCHEMAS = {
+    "header_loads": "order_id bigint, loaded_at timestamp_ntz",
+    "line_loads": SOURCE_SCHEMAS["order_details"] + ", loaded_at timestamp_ntz",
+}
+
 # Source references that the raw feeds are expected to honour (child -> parent key).
 SOURCE_RELATIONS = (
     ("order_details", "order_id", "order_headers", "order_id"),

@@ -14,7 +14,7 @@ import duckdb
 import pytest
 
 from starmart.session import builder
-from starmart.specs import SOURCES
+from starmart.specs import LOAD_LOG_SCHEMAS, SOURCES
 
 
 def data_dir(name: str) -> str:
@@ -44,7 +44,7 @@ def odd_dir() -> str:
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the raw tables of ``source_dir`` as views."""
     con = duckdb.connect()
-    for name in SOURCES:
+    for name in (*SOURCES, *LOAD_LOG_SCHEMAS):
         path = os.path.join(source_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
