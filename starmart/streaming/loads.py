@@ -14,11 +14,12 @@ The loads form a chain of queries, each reading the table that the one before wr
   once to the dated-lines table; its file sink commits a batch's files atomically.
 * :func:`start_fact_sales` resolves the dated lines against the static dimensions
   and appends the line-level sales fact.
-* :func:`start_daily_product_sales`, :func:`start_daily_customer_sales` and
-  :func:`start_daily_supplier_purchases` aggregate the dated lines in update mode and
-  upsert the changed groups into day-partitioned result tables
-  (:mod:`starmart.streaming.upsert`). No day is ever closed: a late line updates its
-  day whenever it comes.
+* :func:`start_product_totals` and :func:`start_order_totals` keep exact sums per day and
+  product, and per order, in logs of changed groups (:mod:`starmart.streaming.change_log`).
+  No day is ever closed: a late line updates its day whenever it comes.
+* :func:`daily_product_sales`, :func:`daily_supplier_purchases` and
+  :func:`daily_customer_sales` read the daily facts from these sums. Products and customers
+  are joined there, to groups instead of lines, so a best seller's lines never meet in one task.
 
 Spark allows a stream-stream join only in append mode, which is why the join writes
 a table that the aggregates read as a stream instead of aggregating in the same
@@ -39,7 +40,7 @@ from pyspark.sql.types import StructType
 from ..functions.money import net_amount, tax_amount, to_money
 from ..operators.joins import dimension_filter, resolved_products
 from ..sources.tables import source_schema
-from . import upsert
+from . import change_log
 
 # Columns and types of the streaming results.
 DATED_LINES_DDL = (
@@ -51,17 +52,9 @@ FACT_SALES_DDL = (
     "shipper_id int, supplier_id int, quantity_sold int, unit_price decimal(10,2), discount float, "
     "total_amount decimal(10,2), tax_amount decimal(10,2)"
 )
-PRODUCT_SALES_DDL = "product_id int, quantity_sold int, total_sales decimal(10,2), order_date date"
-CUSTOMER_SALES_DDL = (
-    "customer_id string, total_amount decimal(10,2), total_quantity int, "
-    "number_of_transactions int, order_date date"
-)
-SUPPLIER_PURCHASES_DDL = (
-    "supplier_id int, total_purchase_amount decimal(10,2), number_of_products int, order_date date"
-)
-# Intermediate tables of exact sums at a finer grain than the result.
-CUSTOMER_ORDERS_DDL = "customer_id string, order_id bigint, net decimal(38,14), quantity bigint, order_date date"
-SUPPLIER_PRODUCTS_DDL = "supplier_id bigint, product_id bigint, net decimal(38,14), order_date date"
+# Exact sums that the daily facts are read from.
+PRODUCT_TOTALS_DDL = "order_date date, product_id bigint, quantity bigint, net decimal(38,14)"
+ORDER_TOTALS_DDL = "order_date date, customer_id string, order_id bigint, quantity bigint, net decimal(38,14)"
 
 
 def schema(ddl: str) -> StructType:
@@ -70,7 +63,7 @@ def schema(ddl: str) -> StructType:
 
 @dataclass(frozen=True)
 class StreamFolder:
-    """Where one query keeps its output table, checkpoint and scratch space."""
+    """Where one query keeps its output table and checkpoint."""
 
     root: str
 
@@ -82,9 +75,6 @@ class StreamFolder:
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
-    def scratch(self, name: str) -> str:
-        return f"{self.root}/_scratch/{name}"
-
 
 def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
@@ -219,153 +209,73 @@ def start_fact_sales(
 # --- daily aggregates -----------------------------------------------------------------
 
 
-def _net(df: DataFrame) -> DataFrame:
-    return df.withColumn("_net", net_amount("quantity", "unit_price", "discount"))
-
-
-def _materialised(batch: DataFrame, path: str) -> DataFrame:
-    """Writes a micro-batch's output once and reads it back, so that the stateful
-    work behind it runs once however often the upsert reads it."""
-    batch.write.mode("overwrite").parquet(path)
-    return batch.sparkSession.read.schema(batch.schema).parquet(path)
-
-
-def start_daily_product_sales(
+def _start_totals(
     spark: SparkSession,
     dated_path: str,
-    products: DataFrame,
+    keys: list[str],
     out: StreamFolder,
-    trigger: dict | None = None,
-    max_files: int | None = None,
+    trigger: dict | None,
+    max_files: int | None,
 ) -> StreamingQuery:
-    """Per order date and known product: quantity and revenue, upserted as they change.
-
-    The state keeps the exact sum; each changed group is rounded to cents once,
-    from that sum, when it is written.
-    """
-    result = schema(PRODUCT_SALES_DDL)
-    upsert.ensure_table(spark, out.table, result)
     dated = read_table_stream(spark, dated_path, DATED_LINES_DDL, max_files)
-    lines = _net(dimension_filter(dated, products, "product_id"))
-    agg = lines.groupBy("order_date", "product_id").agg(
-        F.sum("quantity").alias("quantity"), F.sum("_net").alias("net")
-    )
+    net = net_amount("quantity", "unit_price", "discount")
+    totals = dated.groupBy(*keys).agg(F.sum("quantity").alias("quantity"), F.sum(net).alias("net"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        changes = _materialised(
-            batch.select(
-                F.col("product_id").cast("int"),
-                F.col("quantity").cast("int").alias("quantity_sold"),
-                to_money(F.col("net"), "total_sales").alias("total_sales"),
-                "order_date",
-            ),
-            out.scratch("changes"),
-        )
-        upsert.upsert(s, changes, out.table, ["order_date", "product_id"], result, out.scratch("merge"))
-
-    w = agg.writeStream.outputMode("update").option("checkpointLocation", out.checkpoint).foreachBatch(write)
+        change_log.append(batch, batch_id, out.table)
+
+    w = totals.writeStream.outputMode("update").option("checkpointLocation", out.checkpoint).foreachBatch(write)
     return _trigger(w, trigger).start()
 
 
-def _rollup_days(
-    spark: SparkSession,
-    fine_path: str,
-    fine: StructType,
-    days: list,
-    group: list[str],
-    measures: list,
-    out: StreamFolder,
-    result: StructType,
-) -> None:
-    """Recomputes the result rows of ``days`` from the finer table and rewrites them."""
-    if not days:
-        return
-    rows = upsert.read_table(spark, fine_path, fine).where(F.col(upsert.PARTITION).isin(days))
-    rolled = rows.groupBy(upsert.PARTITION, *group).agg(*measures)
-    typed = rolled.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in result.fields])
-    upsert.replace_partitions(spark, typed, out.table, out.scratch("rollup"))
-
-
-def start_daily_customer_sales(
-    spark: SparkSession,
-    dated_path: str,
-    customers: DataFrame,
-    out: StreamFolder,
-    trigger: dict | None = None,
-    max_files: int | None = None,
+def start_product_totals(
+    spark: SparkSession, dated_path: str, out: StreamFolder, trigger: dict | None = None, max_files: int | None = None
 ) -> StreamingQuery:
-    """Per order date and known customer: revenue, quantity and number of orders.
+    """Keeps the exact quantity and revenue per order date and product."""
+    return _start_totals(spark, dated_path, ["order_date", "product_id"], out, trigger, max_files)
 
-    The stream keeps exact sums per order; changed orders are upserted into a
-    per-order table, and the days they belong to are rolled up again into the
-    result, so an order counts once however many of its lines arrive, and when.
-    """
-    fine = schema(CUSTOMER_ORDERS_DDL)
-    result = schema(CUSTOMER_SALES_DDL)
-    fine_path = f"{out.root}/orders"
-    upsert.ensure_table(spark, fine_path, fine)
-    upsert.ensure_table(spark, out.table, result)
-    dated = read_table_stream(spark, dated_path, DATED_LINES_DDL, max_files)
-    lines = _net(dimension_filter(dated, customers, "customer_id"))
-    agg = lines.groupBy("order_date", "customer_id", "order_id").agg(
-        F.sum("_net").alias("net"), F.sum("quantity").alias("quantity")
-    )
-    measures = [
-        to_money(F.sum("net"), "total_amount").alias("total_amount"),
-        F.sum("quantity").cast("int").alias("total_quantity"),
-        F.count(F.lit(1)).cast("int").alias("number_of_transactions"),
-    ]
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        changes = _materialised(batch.select(*fine.fieldNames()), out.scratch("changes"))
-        days = upsert.upsert(s, changes, fine_path, ["order_date", "customer_id", "order_id"], fine, out.scratch("merge"))
-        _rollup_days(s, fine_path, fine, days, ["customer_id"], measures, out, result)
+def start_order_totals(
+    spark: SparkSession, dated_path: str, out: StreamFolder, trigger: dict | None = None, max_files: int | None = None
+) -> StreamingQuery:
+    """Keeps the exact quantity and revenue per order, with its date and customer."""
+    return _start_totals(spark, dated_path, ["order_date", "customer_id", "order_id"], out, trigger, max_files)
 
-    w = agg.writeStream.outputMode("update").option("checkpointLocation", out.checkpoint).foreachBatch(write)
-    return _trigger(w, trigger).start()
 
+def daily_product_sales(spark: SparkSession, totals: StreamFolder, products: DataFrame) -> DataFrame:
+    """Per order date and known product: quantity, and revenue rounded to cents once."""
+    rows = change_log.latest(spark, totals.table, schema(PRODUCT_TOTALS_DDL), ["order_date", "product_id"])
+    return dimension_filter(rows, products, "product_id").select(
+        "order_date",
+        F.col("product_id").cast("int"),
+        F.col("quantity").cast("int").alias("quantity_sold"),
+        to_money(F.col("net"), "total_sales").alias("total_sales"),
+    )
 
-def start_daily_supplier_purchases(
-    spark: SparkSession,
-    dated_path: str,
-    products: DataFrame,
-    out: StreamFolder,
-    trigger: dict | None = None,
-    max_files: int | None = None,
-) -> StreamingQuery:
-    """Per order date and product supplier: revenue and the exact number of distinct
-    products, NULL supplier being a group of its own.
 
-    The stream keeps exact sums per day, supplier and product; a product seen again
-    in a later batch updates its row instead of adding one, so the distinct count
-    rolled up from that table stays exact.
+def daily_supplier_purchases(spark: SparkSession, totals: StreamFolder, products: DataFrame) -> DataFrame:
+    """Per order date and product supplier: revenue and exact number of distinct products.
+
+    Products without a supplier form a group of their own.
     """
-    fine = schema(SUPPLIER_PRODUCTS_DDL)
-    result = schema(SUPPLIER_PURCHASES_DDL)
-    fine_path = f"{out.root}/products"
-    upsert.ensure_table(spark, fine_path, fine)
-    upsert.ensure_table(spark, out.table, result)
-    dated = read_table_stream(spark, dated_path, DATED_LINES_DDL, max_files)
-    p = products.select("product_id", "supplier_id")
-    lines = _net(dated.join(p, "product_id", "inner"))
-    agg = lines.groupBy("order_date", "supplier_id", "product_id").agg(F.sum("_net").alias("net"))
-    measures = [
+    rows = change_log.latest(spark, totals.table, schema(PRODUCT_TOTALS_DDL), ["order_date", "product_id"])
+    supplied = rows.join(products.select("product_id", "supplier_id"), "product_id")
+    by_product = supplied.groupBy("order_date", "supplier_id", "product_id").agg(F.sum("net").alias("net"))
+    return by_product.groupBy("order_date", F.col("supplier_id").cast("int").alias("supplier_id")).agg(
         to_money(F.sum("net"), "total_purchase_amount").alias("total_purchase_amount"),
         F.count(F.lit(1)).cast("int").alias("number_of_products"),
-    ]
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        changes = _materialised(batch.select(*fine.fieldNames()), out.scratch("changes"))
-        days = upsert.upsert(s, changes, fine_path, ["order_date", "supplier_id", "product_id"], fine, out.scratch("merge"))
-        _rollup_days(s, fine_path, fine, days, ["supplier_id"], measures, out, result)
+    )
 
-    w = agg.writeStream.outputMode("update").option("checkpointLocation", out.checkpoint).foreachBatch(write)
-    return _trigger(w, trigger).start()
 
+def daily_customer_sales(spark: SparkSession, totals: StreamFolder, customers: DataFrame) -> DataFrame:
+    """Per order date and known customer: revenue, quantity and number of orders.
 
-def read_result(spark: SparkSession, out: StreamFolder, ddl: str, columns: list[str]) -> DataFrame:
-    """A result table read back with its columns in the given order."""
-    return upsert.read_table(spark, out.table, schema(ddl)).select(*columns)
+    An order counts once however many of its lines arrive, and when.
+    """
+    keys = ["order_date", "customer_id", "order_id"]
+    rows = change_log.latest(spark, totals.table, schema(ORDER_TOTALS_DDL), keys)
+    return dimension_filter(rows, customers, "customer_id").groupBy("order_date", "customer_id").agg(
+        to_money(F.sum("net"), "total_amount").alias("total_amount"),
+        F.sum("quantity").cast("int").alias("total_quantity"),
+        F.count(F.lit(1)).cast("int").alias("number_of_transactions"),
+    )

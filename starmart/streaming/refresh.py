@@ -1,7 +1,7 @@
 """Scheduled refreshes of the continuous loads: process what has arrived, then stop.
 
 Each function runs its chain of streaming queries with an ``availableNow`` trigger
-over the files present in the feed folders, and returns the result table read back.
+over the files present in the feed folders, and returns the resulting rows.
 Calling it again later, with the same ``root``, takes only the files added since:
 the checkpoints under ``root`` carry the progress and the state from run to run,
 so a refresh interrupted at any point is simply run again. For a continuously
@@ -55,12 +55,11 @@ def refresh_product_sales(
     root: str,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Updates the daily product quantities and revenue; returns the result table."""
+    """Updates the daily product quantities and revenue; returns them."""
     dated = _dated(spark, lines_dir, headers_dir, root, max_files)
-    out = loads.StreamFolder(f"{root}/product_sales")
-    loads.run_to_end(loads.start_daily_product_sales(spark, dated, products, out))
-    cols = ["order_date", "product_id", "quantity_sold", "total_sales"]
-    return loads.read_result(spark, out, loads.PRODUCT_SALES_DDL, cols)
+    totals = loads.StreamFolder(f"{root}/product_totals")
+    loads.run_to_end(loads.start_product_totals(spark, dated, totals))
+    return loads.daily_product_sales(spark, totals, products)
 
 
 def refresh_customer_sales(
@@ -71,12 +70,11 @@ def refresh_customer_sales(
     root: str,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Updates the daily customer revenue, quantity and order count; returns the table."""
+    """Updates the daily customer revenue, quantity and order count; returns them."""
     dated = _dated(spark, lines_dir, headers_dir, root, max_files)
-    out = loads.StreamFolder(f"{root}/customer_sales")
-    loads.run_to_end(loads.start_daily_customer_sales(spark, dated, customers, out))
-    cols = ["order_date", "customer_id", "total_amount", "total_quantity", "number_of_transactions"]
-    return loads.read_result(spark, out, loads.CUSTOMER_SALES_DDL, cols)
+    totals = loads.StreamFolder(f"{root}/order_totals")
+    loads.run_to_end(loads.start_order_totals(spark, dated, totals))
+    return loads.daily_customer_sales(spark, totals, customers)
 
 
 def refresh_supplier_purchases(
@@ -87,9 +85,8 @@ def refresh_supplier_purchases(
     root: str,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Updates the daily supplier revenue and distinct products; returns the table."""
+    """Updates the daily supplier revenue and distinct products; returns them."""
     dated = _dated(spark, lines_dir, headers_dir, root, max_files)
-    out = loads.StreamFolder(f"{root}/supplier_purchases")
-    loads.run_to_end(loads.start_daily_supplier_purchases(spark, dated, products, out))
-    cols = ["order_date", "supplier_id", "total_purchase_amount", "number_of_products"]
-    return loads.read_result(spark, out, loads.SUPPLIER_PURCHASES_DDL, cols)
+    totals = loads.StreamFolder(f"{root}/product_totals")
+    loads.run_to_end(loads.start_product_totals(spark, dated, totals))
+    return loads.daily_supplier_purchases(spark, totals, products)

@@ -13,7 +13,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from starmart.session import shared_dir
-from starmart.streaming import refresh
+from starmart.streaming import change_log, loads, refresh
 
 from .builders import cents, day, frame, header, line, net
 
@@ -101,6 +101,20 @@ def test_daily_product_sales(spark, tmp_path):
     assert again == want
 
 
+def test_stopped_batch_is_replayed_without_loss(spark, tmp_path):
+    """A batch that stopped after writing some of its rows is written again as a whole."""
+    path = str(tmp_path / "log")
+    ddl = loads.schema("day int, item int, n bigint")
+    rows = [(1, 10, 5), (1, 11, 7), (1, None, 2)]
+    assert change_log.latest(spark, path, ddl, ["day", "item"]).collect() == []
+    change_log.append(spark.createDataFrame(rows, ddl), 0, path)
+    changed = [(1, 10, None), (1, None, 3), (2, 10, 1)]
+    change_log.append(spark.createDataFrame(changed[:1], ddl), 1, path)
+    change_log.append(spark.createDataFrame(changed, ddl), 1, path)
+    got = Counter(tuple(r) for r in change_log.latest(spark, path, ddl, ["day", "item"]).collect())
+    assert got == Counter([(1, 11, 7), *changed])
+
+
 def test_daily_customer_sales(spark, tmp_path):
     customers = frame(spark, "customers", CUSTOMERS)
     got, again = run_deliveries(
