@@ -543,15 +543,12 @@ def fact_amount_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
     """Per day, the revenue of the four facts side by side with the exact total."""
     s = _src(spark, source_dir)
     m = _Marts(s)
-    raw = fact_raw("fact_product_sales", s, m.dim_date)
-    unrounded = raw.groupBy("date_id").agg(F.round(F.sum("total_sales"), 2).alias("unrounded_amount"))
     return reports.fact_amount_reconciliation(
         m.dim_date,
         m.fact("fact_supplier_purchases"),
-        m.fact("fact_product_sales"),
+        fact_raw("fact_product_sales", s, m.dim_date),
         m.fact("fact_customer_sales"),
         m.fact("fact_sales"),
-        unrounded,
     )
 
 

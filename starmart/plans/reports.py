@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.money import to_money
+
 # Products are spread over this many buckets per month when picking the top ten,
 # so that no single task ranks every product of a month.
 TOP_BUCKETS = 64
@@ -161,15 +163,14 @@ def customer_summary(fact_customer_sales: DataFrame, dim_date: DataFrame, dim_cu
 def fact_amount_reconciliation(
     dim_date: DataFrame,
     fact_supplier_purchases: DataFrame,
-    fact_product_sales: DataFrame,
+    exact_product_sales: DataFrame,
     fact_customer_sales: DataFrame,
     fact_sales: DataFrame,
-    unrounded_per_day: DataFrame,
 ) -> DataFrame:
     """Per calendar day, the revenue each of the four facts reports side by side.
 
-    ``unrounded_per_day`` holds ``(date_id, unrounded_amount)``: the exact sum of the
-    day's line amounts, rounded once. Each fact is reduced to one row per day before
+    ``exact_product_sales`` is the product fact before its amounts are rounded to cents. It
+    gives both the fact's revenue and the day's exact total, rounded once. Each fact is reduced to one row per day before
     the days are combined, so the combine sees at most one row per day and fact.
     """
     money = "decimal(38,2)"
@@ -177,21 +178,24 @@ def fact_amount_reconciliation(
     def per_day(df: DataFrame, col: str, name: str) -> DataFrame:
         return df.groupBy("date_id").agg(F.sum(col).cast(money).alias(name))
 
+    products = exact_product_sales.groupBy("date_id").agg(
+        F.sum(to_money("total_sales", "total_sales")).cast(money).alias("product_amount"),
+        F.round(F.sum("total_sales"), 2).cast(money).alias("unrounded_amount"),
+    )
     parts = [
+        products,
         per_day(fact_supplier_purchases, "total_purchase_amount", "supplier_amount"),
-        per_day(fact_product_sales, "total_sales", "product_amount"),
         per_day(fact_customer_sales, "total_amount", "customer_amount"),
         per_day(fact_sales, "total_amount", "line_amount"),
     ]
     days = parts[0]
     for p in parts[1:]:
         days = days.join(p, "date_id", "full_outer")
-    days = days.join(unrounded_per_day, "date_id", "left")
     return days.join(_calendar(dim_date, "date"), "date_id", "inner").select(
         "date",
         "supplier_amount",
         "product_amount",
         "customer_amount",
         "line_amount",
-        F.col("unrounded_amount").cast(money).alias("unrounded_amount"),
+        "unrounded_amount",
     )
