@@ -1,9 +1,10 @@
 """Main text of web pages by composite text density.
 
 Each node of a page's tree has a density: its characters per tag, lowered the more of them
-lie in links. The node whose children's densities sum to the most holds the article. The
+lie in links. The container whose children's densities sum to the most holds the article. The
 least density on the path from the body down to that node is the threshold that other parts
-of the page must reach to belong to the text as well.
+of the page must reach to belong to the text as well. Within the same article, headings and
+other parts with few links belong to it however short they are.
 
 Parts that say what they are (navigation, adverts, forms, comments and the like) are left
 out before densities are computed, so short articles don't lose to them.
@@ -52,6 +53,9 @@ DROPPED_NAMES = frozenset(
     "subscribe toolbar widget".split()
 )
 KEPT_TAGS = frozenset("html body main article h1".split())
+#: Tags that can hold an article. Paragraphs and inline tags can't: a long one would win alone.
+CONTAINERS = frozenset("article body center div main section table tbody td th tr".split())
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 SPACE = re.compile(r"[ \t\n\r\f\v]+")
 
 
@@ -163,17 +167,46 @@ def main_text(html: str | None) -> str:
     tree.feed(html or "")
     tree.close()
     nodes = measure(tree.root)
-    best = max(nodes, key=lambda n: sum(c.density for c in n.children if isinstance(c, Node)))
-    path, node = [], best
+    containers = (n for n in nodes if n.tag in CONTAINERS)
+    best = max(containers, key=lambda n: sum(c.density for c in n.children if isinstance(c, Node)))
+    path = _upwards(best)
+    threshold = min(n.density for n in path)
+    article = set(path[: _article(path, nodes) + 1])
+    return "\n".join(_lines(tree.root, best, set(path), article, threshold))
+
+
+def _upwards(node: Node | None) -> list[Node]:
+    """The node and all around it, innermost first."""
+    path = []
     while node:
         path.append(node)
         node = node.parent
-    threshold = min(n.density for n in path)
-    return "\n".join(_lines(tree.root, best, set(path), threshold))
+    return path
+
+
+def _article(path: list[Node], nodes: list[Node]) -> int:
+    """Place in ``path`` of the whole article: the next article or main tag, or else what also holds the title.
+
+    Titles are the page's headings of the highest level. Without any, the article is the path's first node.
+    """
+    for i, node in enumerate(path):
+        if node.tag in ("article", "main"):
+            return i
+    level = min((n.tag for n in nodes if n.tag in HEADINGS), default=None)
+    titled: set[Node] = set()
+    for title in nodes:
+        node = title if title.tag == level else None
+        while node and node not in titled:
+            titled.add(node)
+            node = node.parent
+    return next((i for i, node in enumerate(path) if node in titled), 0)
+
 
+def _lines(root: Node, best: Node, path: set[Node], article: set[Node], threshold: float) -> Iterator[str]:
+    """Text of ``best`` and, beside the path to it, of nodes as dense as the threshold.
 
-def _lines(root: Node, best: Node, path: set[Node], threshold: float) -> Iterator[str]:
-    """Text of ``best`` and, beside the path to it, of nodes as dense as the threshold."""
+    Beside the path's nodes in ``article``, those with at most half of their text in links are taken too.
+    """
     line: list[str] = []
     left: list[tuple[Node | str | None, bool]] = [(root, root is best)]
     while left:
@@ -191,7 +224,9 @@ def _lines(root: Node, best: Node, path: set[Node], threshold: float) -> Iterato
             left.append((None, False))
         for child in reversed(node.children):
             inside = taken or child is best
-            if inside or isinstance(child, str) or child in path or child.density >= threshold:
+            if inside or isinstance(child, str) or child in path or child.density >= threshold or (
+                node in article and 2 * child.link_chars <= child.chars
+            ):
                 left.append((child, inside or not isinstance(child, str) and child not in path))
     if text := SPACE.sub(" ", "".join(line)).strip(" "):
         yield text

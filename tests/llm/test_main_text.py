@@ -35,6 +35,21 @@ def test_main_text(html, want):
     assert main_text.main_text(html) == want
 
 
+def test_short_parts_stay_beside_a_long_paragraph():
+    long = LONG * 5
+    parts = f"<h1>Title</h1><p><b>{long}<br><p>Short.</p><p>{LONG}</p><p>End.</p>"
+    want = f"Title\n{long.strip()}\nShort.\n{LONG.strip()}\nEnd."
+    assert main_text.main_text(f"<body><nav>Home</nav><article>{parts}</article></body>") == want
+    assert main_text.main_text(f"<body><nav>Home</nav><div>{parts}</div></body>") == want
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_short_parts_stay_beside_a_dense_section(tag):
+    links = "".join(f"<li><a href={i}>Another story {i}</a></li>" for i in range(9))
+    html = f"<{tag}><h1>Title</h1><p>Short.</p><div><p>{LONG}</p><p>{LONG}</p></div><div>End.</div><ul>{links}</ul></{tag}>"
+    assert main_text.main_text(html) == f"Title\nShort.\n{LONG.strip()}\n{LONG.strip()}\nEnd."
+
+
 def test_link_lists_lose_to_the_article():
     links = "".join(f"<li><a href={i}>Another story about things {i}</a></li>" for i in range(40))
     html = f"<body><div><ul>{links}</ul></div><div><p>{LONG}</p><p>{LONG}</p></div></body>"
