@@ -7,7 +7,8 @@ of the page must reach to belong to the text as well. Within the same article, h
 other parts with few links belong to it however short they are.
 
 Parts that say what they are (navigation, adverts, forms, comments and the like) are left
-out before densities are computed, so short articles don't lose to them.
+out before densities are computed, so short articles don't lose to them. A name alone doesn't
+drop a part that wraps the article.
 
 Null and empty pages give an empty text. Markup errors never fail: open tags end with their
 parents, and stray end tags are ignored.
@@ -46,12 +47,20 @@ SCOPES = frozenset("body table ul ol dl select article section div".split())
 DROPPED_TAGS = frozenset(
     "aside button canvas footer form head iframe nav noscript object script select style svg template textarea".split()
 )
-#: Words in a tag's class, id or role that mark parts other than the article.
-DROPPED_NAMES = frozenset(
+#: Names in a tag's class, id or role that mark parts other than the article.
+DROPPED_NAMES = (
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies disqus menu navbar navigation newsletter notice popup promo related share sidebar social sponsored "
-    "subscribe toolbar widget".split()
+    "subscribe toolbar widget"
+).split()
+#: Words that may stand before such a name. Others, as in ``has-sidebar``, tell of the page's layout.
+QUALIFIERS = "article blog bottom entry footer google header left main page post primary right secondary site top user".split()
+#: A whole name, one that goes on after a sign (``sidebar-left``), or one after qualifiers (``user-comments``).
+DROPPED_NAME = re.compile(
+    rf"(?<!\S)(?:(?:{'|'.join(DROPPED_NAMES)})(?:[^a-z\s]\S*)?|(?:(?:{'|'.join(QUALIFIERS)})[-_]+)+(?:{'|'.join(DROPPED_NAMES)}))(?!\S)"
 )
+#: Comments can be longer than the article, so their length doesn't speak for them.
+COMMENTS = re.compile("comment|disqus")
 KEPT_TAGS = frozenset("html body main article h1".split())
 #: Tags that can hold an article. Paragraphs and inline tags can't: a long one would win alone.
 CONTAINERS = frozenset("article body center div main section table tbody td th tr".split())
@@ -62,17 +71,18 @@ SPACE = re.compile(r"[ \t\n\r\f\v]+")
 class Node:
     """A tag with its children, which are nodes and strings."""
 
-    __slots__ = ("tag", "parent", "children", "dropped", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "children", "dropped", "name", "chars", "tags", "link_chars", "link_tags", "density")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool = False):
         self.tag, self.parent, self.dropped = tag, parent, dropped
+        self.name = ""  # one of the dropped names, if the tag has any
         self.children: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
 
 
 class Tree(HTMLParser):
-    """Builds the tree of a page. Dropped parts are parsed but keep nothing."""
+    """Builds the tree of a page. Parts with dropped tags are parsed but keep nothing."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -85,8 +95,9 @@ class Tree(HTMLParser):
             self._end({"p"})
         if tag in ENDS:
             self._end(ENDS[tag])
-        node = Node(tag, self.at, self.at.dropped or self._is_dropped(tag, attrs))
+        node = Node(tag, self.at, self.at.dropped or self._is_dropped(tag))
         if not node.dropped:
+            node.name = _dropped_name(tag, attrs)
             self.at.children.append(node)
         if tag not in VOID:
             self.at = node
@@ -109,15 +120,8 @@ class Tree(HTMLParser):
         if node.parent and node.tag in tags:
             self.at = node.parent
 
-    def _is_dropped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in DROPPED_TAGS:
-            return True
-        if tag in KEPT_TAGS:
-            return False
-        if tag == "header":
-            return not self._inside("article", "main")
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-        return bool(names) and not DROPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    def _is_dropped(self, tag: str) -> bool:
+        return tag in DROPPED_TAGS or tag == "header" and not self._inside("article", "main")
 
     def _inside(self, *tags: str) -> bool:
         node = self.at
@@ -128,6 +132,14 @@ class Tree(HTMLParser):
         return False
 
 
+def _dropped_name(tag: str, attrs: list[tuple[str, str | None]]) -> str:
+    if tag in KEPT_TAGS or tag == "header":
+        return ""
+    names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
+    found = DROPPED_NAME.search(names)
+    return found[0] if found else ""
+
+
 def _in_order(root: Node) -> list[Node]:
     """All nodes, parents before their children; deep trees need no recursion."""
     nodes, left = [], [root]
@@ -138,6 +150,39 @@ def _in_order(root: Node) -> list[Node]:
     return nodes
 
 
+def drop_named(root: Node) -> None:
+    """Removes the parts with dropped names, except those that wrap the article."""
+    nodes = _in_order(root)
+    if not any(n.name for n in nodes):
+        return
+    marks = ("main", "article", "h1")
+    # Characters outside links, and how many of each mark the node holds, itself included.
+    held: dict[Node, list[int]] = {}
+    for node in reversed(nodes):
+        sums = [0, *(int(node.tag == m) for m in marks)]
+        for child in node.children:
+            if isinstance(child, str):
+                sums[0] += len(SPACE.sub("", child))
+            else:
+                sums = [a + b for a, b in zip(sums, held[child], strict=True)]
+        held[node] = [0, *sums[1:]] if node.tag == "a" else sums
+    page = held[root]
+    around = {root: [0, 0, 0]}
+    for node in nodes[1:]:
+        around[node] = [n + (node.parent.tag == m) for n, m in zip(around[node.parent], marks, strict=True)]
+
+    def wraps_article(part: Node) -> bool:
+        text, *inside = held[part]
+        beside = [a - b - c for a, b, c in zip(page[1:], inside, around[part], strict=True)]
+        if inside[0] or any(inside) and not any(beside):
+            return True
+        most = 2 * text > page[0] and not COMMENTS.search(part.name)
+        return most and (any(inside) or not any(beside[:2]))
+
+    for node in nodes:
+        node.children = [c for c in node.children if isinstance(c, str) or not c.name or wraps_article(c)]
+
+
 def measure(root: Node) -> list[Node]:
     """Sets every node's composite density; returns the nodes in page order."""
     nodes = _in_order(root)
@@ -166,6 +211,7 @@ def main_text(html: str | None) -> str:
     tree = Tree()
     tree.feed(html or "")
     tree.close()
+    drop_named(tree.root)
     nodes = measure(tree.root)
     containers = (n for n in nodes if n.tag in CONTAINERS)
     best = max(containers, key=lambda n: sum(c.density for c in n.children if isinstance(c, Node)))

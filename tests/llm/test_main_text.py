@@ -50,6 +50,32 @@ def test_short_parts_stay_beside_a_dense_section(tag):
     assert main_text.main_text(html) == f"Title\nShort.\n{LONG.strip()}\n{LONG.strip()}\nEnd."
 
 
+@pytest.mark.parametrize(
+    "name", ["class='content has-sidebar'", "class=no-sidebar", "id=post-share-12", "class='widget wide'", "class=comments-open"]
+)
+def test_names_do_not_drop_the_article(name):
+    text = f"<h1>Title</h1><p>{LONG}</p><div class=ad-slot>Buy</div>"
+    want = f"Title\n{LONG.strip()}"
+    assert main_text.main_text(f"<div {name}>{text}</div><div class=sidebar>More</div>") == want
+    assert main_text.main_text(f"<div {name}><article>{text}</article></div><div class=sidebar>More</div>") == want
+
+
+def test_layout_names_do_not_drop_part_of_the_article():
+    html = f"<article><div class=has-sidebar><p>Short.</p></div><p>{LONG}</p></article>"
+    assert main_text.main_text(html) == f"Short.\n{LONG.strip()}"
+
+
+@pytest.mark.parametrize("name", ["comments", "comments-area", "post-comments"])
+def test_long_comments_are_dropped(name):
+    comments = f"<div class={name}><article><p>{LONG}</p></article><p>{LONG}</p></div>"
+    assert main_text.main_text(f"<h1>Title</h1><div><p>Short.</p></div>{comments}") == "Title\nShort."
+    assert main_text.main_text(f"<article><h1>Title</h1><p>Short.</p></article>{comments}") == "Title\nShort."
+
+
+def test_long_adverts_lose_to_a_short_article():
+    assert main_text.main_text(f"<div class=ad>{LONG}</div><article><p>Short.</p></article>") == "Short."
+
+
 def test_link_lists_lose_to_the_article():
     links = "".join(f"<li><a href={i}>Another story about things {i}</a></li>" for i in range(40))
     html = f"<body><div><ul>{links}</ul></div><div><p>{LONG}</p><p>{LONG}</p></div></body>"
