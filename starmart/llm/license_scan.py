@@ -1,7 +1,7 @@
 """Recognising licences by their sentences.
 
-A text is cut into sentences, each is reduced to its lower-case words, and known licence
-sentences are mapped to identifiers. Ordered rules then match runs of identifiers: the full
+A text is reduced to its lower-case words and cut at sentence ends and line breaks. Known
+licence sentences, from one cut to another, are mapped to identifiers. Ordered rules then match runs of identifiers: the full
 MIT text is found before its first sentence could count as a licence of its own. What a rule
 has matched is used up.
 
@@ -11,6 +11,8 @@ texts have no licence.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -121,37 +123,38 @@ RULES = [
 #: Every known sentence holds one of these, so texts without them need no cutting.
 STEMS = ("copyright", "licens", "permission", "permitted", "warrant", "redistribut", "public domain")
 
-#: A sentence ends after these signs unless it goes on in lower case or with a number, and
-#: at an empty line.
-SENTENCE_END = r"(?<=[.!?])\s+(?![\p{Ll}\p{N}])|\n\s*\n"
+#: A sentence ends after these signs unless it goes on in lower case or with a number.
+SENTENCE_END = r"(?<=[.!?])\s+(?![\p{Ll}\p{N}])"
+
 
+def cut_words(text: Column) -> Column:
+    """The text's words in lower case, without comment signs.
 
-def plain(sentence: Column) -> Column:
-    """The sentence's words in lower case with single spaces, without comment signs."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}.]+|\.(?!\p{N})", " "))
+    Single line breaks stand at sentence ends and line breaks, single spaces between other words.
+    """
+    cut = F.regexp_replace(text, SENTENCE_END, "\n")
+    words = F.regexp_replace(F.lower(cut), r"[^\p{L}\p{N}.\n]+|\.(?!\p{N})", " ")
+    return F.trim(F.regexp_replace(F.regexp_replace(words, " +", " "), r" ?\n[ \n]*", "\n"))
 
 
-def _squeeze(sentence: Column) -> Column:
-    return F.regexp_replace(sentence, " +", " ")
+def _known_words(sentence: str) -> str:
+    return " ".join(re.sub(r"[^a-z0-9.]+|\.(?![0-9])", " ", sentence.lower()).split())
 
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known licence sentences in the text, in their order.
 
-    Besides whole sentences, the end of one from any line break on is tried: a notice often
-    follows a line without a full stop.
+    A sentence may start and end at any line break, as a notice often follows a line without a
+    full stop or has none itself, and code after it starts in lower case.
     """
-    tails = F.flatten(
-        F.transform(
-            F.split(text, SENTENCE_END),
-            lambda s: F.transform(
-                F.sequence(F.lit(1), F.size(F.split(s, "\n"))),
-                lambda k: F.array_join(F.slice(F.split(s, "\n"), k, F.size(F.split(s, "\n"))), " "),
-            ),
-        )
-    )
-    words = F.transform(F.filter(tails, _has_stem), lambda s: _squeeze(plain(s)))
-    return F.filter(F.transform(words, _identify), lambda i: i.isNotNull())
+    names = {_known_words(sentence): name for name, sentence in SENTENCES.items()}
+    patterns = []
+    for name in sorted(names, key=len, reverse=True):  # a longer sentence before its own beginning
+        words = re.escape(name).replace(r"\ ", r"[ \n]")
+        patterns.append(words if SENTENCES[names[name]].endswith("*") else rf"{words}(?![^\n])")
+    found = F.regexp_extract_all(cut_words(text), F.lit(rf"(?<![^\n])(?:{'|'.join(patterns)})"), F.lit(0))
+    identifiers = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+    return F.transform(found, lambda s: identifiers[F.translate(s, "\n", " ")])
 
 
 def _has_stem(text: Column) -> Column:
@@ -162,14 +165,6 @@ def _has_stem(text: Column) -> Column:
     return found
 
 
-def _identify(words: Column) -> Column:
-    found = F.lit(None).cast("string")
-    for name, sentence in reversed(SENTENCES.items()):
-        known = _squeeze(plain(F.lit(sentence)))
-        found = F.when(words.startswith(known) if sentence.endswith("*") else words == known, name).otherwise(found)
-    return found
-
-
 def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents' columns as struct ``row``, with ``sentences`` and the ``licenses`` they state."""
     rules = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(f" {ids} ").alias("ids")) for n, ids in RULES])

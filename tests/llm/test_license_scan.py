@@ -34,6 +34,12 @@ CASES = [
     ("\n\n".join([S["bsd-grant"], "* " + S["bsd-source"], "* " + S["bsd-binary"], "* " + S["bsd-names"]]), ["BSD-3-Clause"]),
     (f"{S['mpl2']} {S['cc-by-nc']} {S['cc-by-nc']}", ["MPL-2.0", "CC-BY-NC-4.0"]),
     ("The licence to print money is not a licence.", []),
+    ("# Licensed under the MIT License.\nimport os", ["MIT"]),
+    ("# Licensed under the MIT License\nimport os\n", ["MIT"]),
+    ("/* Released under the MIT License */\r\n42;", ["MIT"]),
+    (wrapped(f"{S['mpl2'].removesuffix('.')}") + "def run():\n    pass", ["MPL-2.0"]),
+    (wrapped(S["apache-header"], 48) + "x = 1", ["Apache-2.0"]),
+    ("Not licensed under the MIT License\nLicensed under the MIT License of old\n", []),
 ]
 
 
