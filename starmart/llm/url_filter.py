@@ -1,8 +1,8 @@
 """Filtering pages by their URLs.
 
 Rules allow or block hosts and path prefixes. URLs that no rule covers are judged by two
-character language models, one of allowed and one of blocked URLs: Markov models of variable
-order, which fall back on shorter contexts where a long one was rare. The verdict is the
+character language models, one of allowed and one of blocked URLs, each over the whole text
+with scheme, query and fragment: Markov models of variable order, which fall back on shorter contexts where a long one was rare. The verdict is the
 difference of the log-likelihoods per character against a threshold calibrated on a fifth of
 the ruled URLs, which the models don't learn from.
 
@@ -23,10 +23,21 @@ ALPHABET = 128
 BINS_PER_UNIT = 100
 
 
+def _lower(text: Column) -> Column:
+    """The text with ASCII letters in lower case."""
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def whole_text(url: Column) -> Column:
+    """The URL with scheme and host in lower case, as their case means nothing; empty for null."""
+    start = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    return F.coalesce(F.concat(_lower(start), F.substring(url, F.char_length(start) + 1, F.char_length(url))), F.lit(""))
+
+
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host in lower case and path; both empty for null and for URLs without ``://``."""
     parts = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-    host = F.translate(F.regexp_extract(url, parts, 1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    host = _lower(F.regexp_extract(url, parts, 1))
     return F.coalesce(host, F.lit("")), F.coalesce(F.regexp_extract(url, parts, 2), F.lit(""))
 
 
@@ -104,12 +115,12 @@ def judge(pages: DataFrame, allow: list[str], block: list[str], url: str = "url"
     host, path = host_and_path(F.col("address"))
     ruled = (
         pages.select(F.struct(*pages.columns).alias("row"), F.col(url).alias("address"))
-        .select("row", host.alias("host"), path.alias("path"))
+        .select("row", whole_text(F.col("address")).alias("text"), host.alias("host"), path.alias("path"))
         .withColumn("rule", matching_rule(F.col("host"), F.col("path"), allow + block))
     )
     good = F.when(F.col("rule").isNotNull(), F.col("rule").isin(allow))
     texts = (
-        ruled.groupBy(F.concat("host", "path").alias("text"), good.alias("good"))
+        ruled.groupBy("text", good.alias("good"))
         .agg(F.count("*").alias("n"))
         .withColumn("test", F.pmod(F.xxhash64("text"), F.lit(5)) == 0)
     )
@@ -138,7 +149,7 @@ def judge(pages: DataFrame, allow: list[str], block: list[str], url: str = "url"
     by_rule = F.when(F.col("rule").isin(allow), "allow").when(F.col("rule").isNotNull(), "block")
     by_score = F.when(F.col("score") >= threshold, "allow").otherwise("block")
     return (
-        ruled.withColumn("address", F.when(F.col("rule").isNull(), F.concat("host", "path")))
+        ruled.withColumn("address", F.when(F.col("rule").isNull(), F.col("text")))
         .join(unruled, "address", "left")
         .select("row", "host", "path", "rule", "score", F.coalesce(by_rule, by_score).alias("verdict"))
     )

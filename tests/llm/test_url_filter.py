@@ -6,6 +6,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.llm import url_filter
 
@@ -66,6 +67,27 @@ def test_models_judge_urls_without_a_rule(spark):
     assert {r["host"]: r["verdict"] for r in judged.collect()} == {"casino5.net": "block", "school3.net": "allow"}
 
 
+def test_models_read_the_whole_url(spark):
+    """Made-up URLs that differ only in their query, and some without a scheme."""
+    rows = [f"http://a{i % 17}.org/index.php?page=course/{i}" for i in range(200)]
+    rows += [f"http://a{i % 17}.com/de/index.php?page=casino/{i}" for i in range(200)]
+    want = {
+        "http://b.net/index.php?page=course/7": "allow",
+        "http://b.net/index.php?page=casino/7": "block",
+        "b.net/index.php?page=course/7": "allow",
+        "b.net/index.php?page=casino/7": "block",
+    }
+    pages = spark.createDataFrame(list(enumerate([*rows, *want])), "page_id long, url string")
+    judged = url_filter.judge(pages, ["org/"], ["com/de/"]).where("rule is null").collect()
+    assert {r["row"]["url"]: r["verdict"] for r in judged} == want
+
+
+def test_case_of_the_host_does_not_matter(spark):
+    urls = [(None,), ("HTTP://A.Net/B?C#D",), ("A.Net/B",), ("http://A.NET?B",), ("",)]
+    texts = spark.createDataFrame(urls, "url string").select(url_filter.whole_text(F.col("url")))
+    assert [r[0] for r in texts.collect()] == ["", "http://a.net/B?C#D", "A.Net/B", "http://a.net?B", ""]
+
+
 def test_no_rules_and_no_rows(spark):
     pages = spark.createDataFrame([(1, "http://a.b/c", "x")], "page_id long, url string, rule string")
     assert [r["verdict"] for r in url_filter.judge(pages, [], []).collect()] == ["allow"]
