@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from starmart.llm import byte_pairs, decontamination, jobs, language_id, quality_rules, simhash_groups
 from starmart.session import scratch_path
 
-#: Least share of a text's letters that its main language must have.
-MIN_LANGUAGE_SHARE = 0.5
-
 
 def _stored(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(df.sparkSession, purpose)
@@ -28,10 +25,10 @@ def _stored(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents mostly in one of the languages that the labelled documents teach."""
+    """Documents in the languages that the labelled documents teach, however many of them a text mixes."""
     model = language_id.fit(docs)
     found = language_id.identify(docs, model)
-    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SHARE)).select("row.*")
+    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select("row.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

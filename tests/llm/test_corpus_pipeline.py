@@ -31,6 +31,19 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert all(library.encode(prose(i)).ids == ids for i, ids in got.items())
 
 
+def test_texts_of_several_languages_stay(spark, tmp_path):
+    passages = {
+        "en": "The old man walked through the garden and thought about the things that he had seen there. ",
+        "de": "Der alte Mann ging durch den Garten und dachte über die Dinge nach, die er dort gesehen hatte. ",
+        "fr": "Le vieil homme marchait dans le jardin et pensait aux choses qu'il avait vues là-bas. ",
+    }
+    rows = [(i, text * 3, lang, "s", None) for i, (lang, text) in enumerate(passages.items())]
+    rows += [(3, "".join(text * 3 for text in passages.values()), None, "s", None), (4, "12345 " * 80, None, "s", None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    kept = corpus_pipeline.known_language(spark, docs, str(tmp_path))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 2, 3]
+
+
 def test_odd_and_empty_tables(spark, tmp_path):
     write(spark, tmp_path / "odd", odd_rows())
     write(spark, tmp_path / "none", [])
