@@ -19,18 +19,22 @@ from pyspark.sql import functions as F
 from starmart.llm import (
     byte_pairs,
     decontamination,
+    hard_negatives,
     language_id,
     license_scan,
     main_text,
     quality_rules,
     sharding,
     simhash_groups,
+    token_alignment,
     token_files,
     url_filter,
 )
 from starmart.session import scratch_path, shared_dir
 
 VOCABULARY = "byte_bpe_50k.json"
+#: The vocabulary that the first one is aligned with.
+PIECES = "piece_bpe_32k.model"
 #: Ends each document in token files.
 END_ID = 2
 SHARDS = 40
@@ -44,8 +48,8 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
-def vocabulary_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(name: str = VOCABULARY) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -162,3 +166,30 @@ def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     pages = table(spark, source_dir, "pages").select("page_id", "url")
     judged = url_filter.judge(pages, ALLOWED_URLS, BLOCKED_URLS)
     return judged.select("row.page_id", "host", "path", "rule", "verdict", "score")
+
+
+def vector_hard_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector, by whole-number inner products.
+
+    One vector in seven gets the next label, so that near neighbours of another label exist.
+    """
+    vectors = table(spark, source_dir, "embeddings").where(hard_negatives.whole("embedding"))
+    label = F.col("label").cast("long")
+    rows = vectors.select(
+        F.col("vec_id").alias("id"),
+        F.when(F.col("vec_id") % 7 == 0, (label + 1) % 10).otherwise(label).alias("label"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("vector"),
+    )
+    return hard_negatives.mine(rows, F.col("id") % 50 == 0)
+
+
+def document_token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in each document and over the corpus."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    linked = token_alignment.link_tokens(
+        docs, vocabulary_path(), vocabulary_path(PIECES), digest=lambda x: hashlib.sha256(x).hexdigest()
+    )
+    slim = linked.withColumn("row", F.struct("row.doc_id"))
+    return token_alignment.with_counts(slim).select(
+        "row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256")
+    )
