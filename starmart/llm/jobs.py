@@ -24,6 +24,7 @@ from starmart.llm import (
     license_scan,
     main_text,
     quality_rules,
+    repeated_passages,
     sharding,
     simhash_groups,
     token_alignment,
@@ -193,3 +194,16 @@ def document_token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
     return token_alignment.with_counts(slim).select(
         "row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256")
     )
+
+
+def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What stays of each document once passages found elsewhere are removed."""
+    found = repeated_passages.remove_repeats(table(spark, source_dir, "documents").select("doc_id", "text"))
+    n_bytes = F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long")
+    return found.select(
+        "row.doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -22,23 +22,29 @@ empty table yields an empty result.
 from __future__ import annotations
 
 import functools
-import os
+import re
+import struct
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
-from starmart.llm.byte_pairs import Table, Vocabulary, blocks, gather
+from starmart.llm.byte_pairs import Table, blocks, gather
+from starmart.llm.token_files import library_encoder
 from starmart.session import StoredCopy
 
 #: Ids of B lie below this, so that a pair of ids fits one number.
 B_IDS = 1 << 24
+#: A word with the spaces before it.
+WORD = re.compile(" +[^ ]*")
+#: Words whose ids are remembered.
+MEMO_WORDS = 500_000
 #: Largest table of pair counts that is sent to every executor; larger ones are shuffled.
 BROADCAST_PAIRS = 1_000_000
 
@@ -54,8 +60,7 @@ class Rows(NamedTuple):
     def transposed(self) -> Rows:
         row = np.repeat(np.arange(len(self.start) - 1), np.diff(self.start))
         order = np.argsort(self.column, kind="stable")
-        start = np.searchsorted(self.column[order], np.arange(self.width + 1))
-        return Rows(start, row[order], self.value[order], len(self.start) - 1)
+        return Rows(starts(self.column, self.width), row[order], self.value[order], len(self.start) - 1)
 
     def times(self, other: Rows) -> Rows:
         """Gustavson's product: each entry brings in a row of ``other``, and equal columns add up."""
@@ -70,7 +75,12 @@ class Rows(NamedTuple):
         first = np.flatnonzero(np.diff(key, prepend=-1))
         row, column = np.divmod(key[first], other.width)
         value = np.add.reduceat(value, first) if first.size else value[:0]
-        return Rows(np.searchsorted(row, np.arange(len(self.start))), column, value, other.width)
+        return Rows(starts(row, len(self.start) - 1), column, value, other.width)
+
+
+def starts(index: np.ndarray, n: int) -> np.ndarray:
+    """Where each of ``n`` rows starts if ``index`` names the row of every entry."""
+    return np.concatenate(([0], np.cumsum(np.bincount(index, minlength=n))))
 
 
 def incidence(size: np.ndarray) -> Rows:
@@ -109,14 +119,13 @@ class Tokenizers:
     """Both tokenizers, with the bytes of every token."""
 
     def __init__(self, path_a: str, path_b: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.a = Tokenizer.from_file(path_a)
-        self.a.encode_special_tokens = True
-        self.a.no_padding()
-        self.a.no_truncation()
+        self.a = library_encoder(path_a, added=False)
         self.b = SentencePieceProcessor(model_file=path_b)
-        self.bytes_a = Table(Vocabulary(path_a).bytes_of)
+        self.memo: dict[str, bytes] = {}
+        self.bytes_a = self.a.vocabulary.text
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        if any("▁" in p.lstrip("▁") for p in pieces):
+            raise ValueError("the model has tokens that reach from one word into the next")
         self.bytes_b = Table(
             [
                 bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
@@ -127,10 +136,27 @@ class Tokenizers:
         #: Each id followed by a comma, a bar or a semicolon.
         self.decimals = Table([d + end for end in (b",", b"|", b";") for d in decimals])
 
+    def words(self, texts: list[str]) -> list[np.ndarray]:
+        """B's ids. No token of B reaches across the start of a space, so words are encoded once."""
+        words = [WORD.findall(" " + t) for t in texts]
+        code, unique = pd.factorize(np.array([w for part in words for w in part], object))
+        if len(self.memo) > MEMO_WORDS:
+            self.memo = {}
+        new = [w for w in unique if w not in self.memo]
+        # The model adds the first space itself, but not to an empty text.
+        for word, ids in zip(new, self.b.encode([w[1:] for w in new], num_threads=1), strict=True):
+            ids = ids or [self.b.piece_to_id("▁")]
+            self.memo[word] = struct.pack(f"<{len(ids)}I", *ids)
+        found = [self.memo[w] for w in unique]
+        size = np.array([len(x) // 4 for x in found], np.int64)
+        ids = gather(np.frombuffer(b"".join(found), "<u4"), (np.cumsum(size) - size)[code], size[code])
+        ends = np.concatenate(([0], np.cumsum(size[code])))[np.cumsum([len(w) for w in words])]
+        return np.split(ids.astype(np.int64), ends[:-1])
+
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of both for each text; none where one of them changes the text."""
-        a = [np.array(x.ids, np.int64) for x in self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
-        b = [np.array(x, np.int64) for x in self.b.encode(texts, num_threads=1)]
+        a = [x.astype(np.int64) for x in self.a.encode(" " + t for t in texts)]
+        b = self.words(texts)
         none = np.zeros(0, np.int64)
         for i, text in enumerate(texts):
             raw = b" " + text.encode()
@@ -143,8 +169,8 @@ class Tokenizers:
         n = self.decimals.size.size // 3
         last_a = np.append(found.group_a[1:] != found.group_a[:-1], True)[: len(a)]
         last_b = np.append(found.group_b[1:] != found.group_b[:-1], True)[: len(b)]
-        place_a = np.arange(len(a)) + np.searchsorted(found.group_b, found.group_a, "left")
-        place_b = np.arange(len(b)) + np.searchsorted(found.group_a, found.group_b, "right")
+        place_a = np.arange(len(a)) + starts(found.group_b, 0)[found.group_a]
+        place_b = np.arange(len(b)) + starts(found.group_a, 0)[found.group_b + 1]
         entries = np.zeros(len(a) + len(b), np.int64)
         entries[place_a] = a + n * last_a
         entries[place_b] = b + 2 * n * last_b

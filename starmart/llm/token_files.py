@@ -13,7 +13,7 @@ The folder ``ranks`` beside the blocks holds the ids by rank.
 from __future__ import annotations
 
 import functools
-import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +27,8 @@ from starmart.llm.byte_pairs import Encoder, Vocabulary
 from starmart.session import StoredCopy
 
 BLOCK_IDS = 1_000_000
-#: Texts that a task holds as ids at a time, and pieces in one call of the library.
-TEXTS, LINES = 1_000, 2_000
+#: Texts that a task holds as ids at a time.
+TEXTS = 1_000
 BROADCAST_ROWS = 1_000_000
 
 #: Lengths of the four numbers that each control byte describes.
@@ -58,44 +58,29 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
 
 
 @functools.cache
-def library_encoder(path: str) -> Encoder:
-    """Encodes with the tokenizers library, asked once per distinct piece of text."""
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+def library_encoder(path: str, added: bool = True) -> Encoder:
+    """Encodes with the tokenizers library, asked once per distinct piece of text.
 
-    line_end = encode(["\n"])[0]
+    Without ``added``, the text of an added token is plain text.
+    """
+    tokenizer = Tokenizer.from_file(path)
+    vocabulary = Vocabulary(path)
+    if not added:
+        vocabulary.added = {}
+    # The library's model reads each byte as the character that stands for it in the vocabulary.
+    shown = {b: tokenizer.id_to_token(int(i)) for b, i in enumerate(vocabulary.byte_ids)}
 
     def merge(pieces: list[bytes]) -> list[bytes]:
-        """Asks for many pieces as the lines of one text, which the line ends cut up again."""
-        texts = [p.decode() for p in pieces]
-        lines = [i for i, t in enumerate(texts) if t.strip()]
-        out = [b""] * len(texts)
-        for at in range(0, len(lines), LINES):
-            part = lines[at : at + LINES]
-            ids = np.array(encode(["".join(f"{texts[i]}\n" for i in part)])[0], "<u4")
-            ends = np.flatnonzero(ids == line_end[0]).tolist()
-            if len(ends) != len(part):
-                raise ValueError("the vocabulary has no token of its own for line ends")
-            raw = ids.tobytes()
-            for i, a, b in zip(part, [-1, *ends[:-1]], ends, strict=True):
-                out[i] = raw[4 * a + 4 : 4 * b]
-        blank = [i for i, t in enumerate(texts) if not t.strip()]
-        for i, ids in zip(blank, encode([texts[i] for i in blank]), strict=True):
-            out[i] = np.array(ids, "<u4").tobytes()
-        return out
-
-    return Encoder(Vocabulary(path), merge)
+        ids = ([t.id for t in tokenizer.model.tokenize(p.decode("latin-1").translate(shown))] for p in pieces)
+        return [struct.pack(f"<{len(x)}I", *x) for x in ids]
+
+    return Encoder(vocabulary, merge)
 
 
 def tokenize(docs: DataFrame, path: str, end_id: int) -> DataFrame:
     """(doc_id, n, ids): each text's ids with ``end_id`` after them, compressed."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, b.num_rows, TEXTS)):
             texts = (t.as_py() or "" for t in batch.column("text"))
             coded = [np.append(ids, end_id).astype("<u4") for ids in library_encoder(path).encode(texts)]

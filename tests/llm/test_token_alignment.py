@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from starmart.llm import jobs, token_alignment
 from tests.llm.corpus import SCHEMA, odd_rows
@@ -49,10 +50,12 @@ def test_documents(spark, tmp_path):
     spark.createDataFrame(rows, SCHEMA).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     both = token_alignment.Tokenizers(jobs.vocabulary_path(), jobs.vocabulary_path(jobs.PIECES))
 
+    library = Tokenizer.from_file(jobs.vocabulary_path())
+    library.encode_special_tokens = True
     docs, counts = {}, Counter()
     for doc_id, text, *_ in rows:
         raw = b" " + (text or "").encode()
-        a = both.a.encode(raw.decode(), add_special_tokens=False).ids if text else []
+        a = library.encode(raw.decode(), add_special_tokens=False).ids if text else []
         b = both.b.encode(text) if text else []
         cut = [[table.join(np.array([i])) for i in ids] for table, ids in ((both.bytes_a, a), (both.bytes_b, b))]
         if b"".join(cut[0]) != raw or b"".join(cut[1]) != raw:
