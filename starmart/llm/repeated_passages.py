@@ -33,50 +33,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.byte_pairs import gather
-from starmart.llm.suffix_intervals import maximal_repeats
+from starmart.llm.suffix_intervals import Hashes, maximal_repeats
 from starmart.session import StoredCopy
 
 LENGTH = 400
 GRAM = 64
 #: Bytes handled at a time.
-BLOCK = 2_000_000
+BLOCK = 1_000_000
 #: Strings in one piece at most; text that repeats a short pattern has few anchors.
 PIECE = 4_096
 #: Different pieces of an anchor that are compared in one task.
-GATHERED = 2_000
+GATHERED = 500
 
 MARKS = "anchor long, digest binary, place long, at long, size long, twice boolean"
 SPANS = "anchor long, digest binary, first long, last long"
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    steps = np.full(n, base, np.uint64)
-    steps[:1] = 1
-    return np.multiply.accumulate(steps)
-
-
-BASE = 0x9E3779B97F4A7C15
-
-
-class Hashes:
-    """Hashes of all ``gram``-byte parts of a buffer."""
-
-    def __init__(self, gram: int):
-        self.gram = gram
-        self.up = self.down = np.ones(1, np.uint64)
-
-    def __call__(self, text: np.ndarray) -> np.ndarray:
-        if self.up.size < text.size:
-            self.up, self.down = (_powers(b, text.size) for b in (BASE, pow(BASE, -1, 1 << 64)))
-        sums = np.zeros(text.size + 1, np.uint64)
-        np.cumsum((text + np.uint64(1)) * self.up[: text.size], out=sums[1:])
-        n = max(0, text.size - self.gram + 1)
-        value = (sums[self.gram : self.gram + n] - sums[:n]) * self.down[:n]
-        value ^= value >> np.uint64(32)
-        value *= np.uint64(0xD6E8FEB86659FD93)
-        return value ^ (value >> np.uint64(32))
-
-
 def lowest(values: np.ndarray, width: int) -> np.ndarray:
     """The least of every ``width`` consecutive values."""
     n = values.size - width + 1
@@ -179,15 +151,15 @@ def repeats_among(pieces: DataFrame) -> DataFrame:
     """Repeated spans of pieces (anchor, digest, bytes) that share an anchor with others."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = Hashes(LENGTH)
         for part in _anchor_groups(batches):
             blobs = [np.frombuffer(b.as_buffer(), np.uint8) for b in part["bytes"]]
             size = np.array([b.size for b in blobs])
             end = np.cumsum(size)
             # One byte apart, so that spans of neighbouring pieces never touch.
             begin = end - size
-            starts = gather(np.arange(end[-1]), begin, size - LENGTH + 1)
             reach = np.zeros(end[-1], np.int64)
-            found = maximal_repeats(np.concatenate(blobs), np.repeat(end, size), starts, LENGTH)
+            found = maximal_repeats(np.concatenate(blobs), np.repeat(end, size), hashes)
             for length, places in sorted(found, key=lambda x: x[0]):
                 reach[places] = length
             at = np.flatnonzero(reach)

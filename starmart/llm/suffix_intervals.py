@@ -1,10 +1,13 @@
 """Maximal repeats in a buffer of text pieces, by the interval tree of its suffix array.
 
-An enhanced suffix array lists the suffixes in order, each with the length of the prefix it
-shares with the one before. Suffixes that share a prefix of some length form an interval, and
-the intervals nest as a tree. One scan with a stack visits them all. An interval whose suffixes
-follow different bytes can't be extended to the left: its prefix is a maximal repeat, and the
-interval holds all places where it occurs.
+An enhanced suffix array lists suffixes so that those with a common prefix lie together, each
+with the length of the prefix it shares with the one before. Suffixes that share a prefix of
+some length form an interval, and the intervals nest as a tree. One scan with a stack visits
+them all. An interval whose suffixes follow different bytes can't be extended to the left: its
+prefix is a maximal repeat, and the interval holds all places where it occurs.
+
+Only long repeats are asked for, so a suffix is listed only if one can begin there: its first
+bytes occur elsewhere, and not always after the same byte. That leaves few of them to sort.
 """
 
 from __future__ import annotations
@@ -13,119 +16,141 @@ from collections.abc import Iterator
 
 import numpy as np
 
-#: Bytes that fit one number when each takes one of 257 values, zero for the end of a piece.
-FIRST = 7
+BASE = 0x9E3779B97F4A7C15
+#: Bytes compared at a time when sorting. One number holds as many, each with one of 257
+#: values, zero for the end of a piece.
+WORD = 7
+#: Pairs of prefixes compared at a time.
+PAIRS = 10_000
+
+
+class Hashes:
+    """Hashes of all ``gram``-byte parts of a buffer."""
+
+    def __init__(self, gram: int):
+        self.gram = gram
+        self.up = self.down = np.ones(1, np.uint64)
+
+    def __call__(self, text: np.ndarray) -> np.ndarray:
+        if self.up.size < text.size:
+            self.up, self.down = (_powers(b, text.size) for b in (BASE, pow(BASE, -1, 1 << 64)))
+        sums = np.zeros(text.size + 1, np.uint64)
+        np.cumsum((text + np.uint64(1)) * self.up[: text.size], out=sums[1:])
+        n = max(0, text.size - self.gram + 1)
+        value = (sums[self.gram : self.gram + n] - sums[:n]) * self.down[:n]
+        value ^= value >> np.uint64(32)
+        value *= np.uint64(0xD6E8FEB86659FD93)
+        return value ^ (value >> np.uint64(32))
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    steps = np.full(n, base, np.uint64)
+    steps[:1] = 1
+    return np.multiply.accumulate(steps)
 
 
 class SuffixArray:
-    """Suffixes of a buffer of pieces; each suffix ends with its piece.
+    """The suffixes of a buffer of pieces at which repeats of the hashes' size can begin.
 
-    ``end`` has, for every byte, the index at which its piece ends. Only the suffixes at the
-    ``starts`` are listed, in ``order``.
+    ``end`` has, for every byte, the index at which its piece ends, and with it the suffix.
+    ``order`` lists the suffixes, and ``shared`` the bytes each has in common with the one before.
     """
 
-    def __init__(self, text: np.ndarray, end: np.ndarray, starts: np.ndarray):
-        self.text, self.end = text, end
-        longest = int((end - np.arange(len(text))).max(initial=1))
-        key = np.zeros(len(text), np.int64)
-        padded = np.append(text.astype(np.int64) + 1, np.zeros(FIRST, np.int64))
-        for i in range(FIRST):
-            inside = np.arange(i, len(text) + i) < end
-            key = key * 257 + np.where(inside, padded[i : len(text) + i], 0)
-        #: For prefixes of each size, a number per suffix that rises with the prefix.
-        self.ranks: list[tuple[int, np.ndarray]] = []
-        order = np.argsort(key, kind="stable")
-        rank = np.zeros(len(text) + 1, np.int64)
-        rank[order] = _numbers(key[order])
-        size = FIRST
-        self.ranks.append((size, rank.astype(np.int32)))
-        # A rank is one more than the number of suffixes before those that share it, so the
-        # suffixes that tie can be sorted on their own.
-        tied = order[_tied(rank[order])]
-        while size < longest and tied.size:
-            after = tied + size
-            second = np.where(after < end[tied], rank[np.minimum(after, len(text))], 0)
-            by = np.lexsort((second, rank[tied]))
-            tied, second = tied[by], second[by]
-            first = rank[tied]
-            new_first = np.diff(first, prepend=-1) != 0
-            new = new_first | (np.diff(second, prepend=-1) != 0)
-            at = np.arange(tied.size)
-            group = np.maximum.accumulate(np.where(new_first, at, 0))
-            part = np.maximum.accumulate(np.where(new, at, 0))
-            rank[tied] = first + part - group
-            size *= 2
-            self.ranks.append((size, rank.astype(np.int32)))
-            tied = tied[_tied(rank[tied])]
-        self.order = starts[np.argsort(rank[starts], kind="stable")]
-
-    def shared(self) -> np.ndarray:
-        """Bytes that each listed suffix shares with the one before it; zero for the first."""
-        one, two = self.order[:-1], self.order[1:]
+    def __init__(self, text: np.ndarray, end: np.ndarray, hashes: Hashes):
+        self.text, self.end, self.least = text, end, hashes.gram
+        values = hashes(text)
+        starts = np.flatnonzero(np.arange(values.size) + self.least <= end[: values.size])
+        starts = starts[np.argsort(values[starts], kind="stable")]
+        group = _places(np.diff(values[starts], prepend=values[starts[:1]]) != 0)
+        varied = np.zeros(starts.size, np.int64)
+        np.add.at(varied, group[1:], (group[1:] == group[:-1]) & self.differs(starts)[1:])
+        self.order, self.shared = self._sorted(starts[varied[group] > 0], group[varied[group] > 0])
+
+    def differs(self, order: np.ndarray) -> np.ndarray:
+        """Whether each suffix follows another byte than the one before it in ``order``.
+
+        What lies before a piece is unknown, and counts as different from everything.
+        """
+        edge = (order == 0) | (self.end[order - 1] != self.end[order])
+        before = self.text[order - 1]
+        out = edge.copy()
+        out[1:] |= edge[:-1] | (before[1:] != before[:-1])
+        return out
+
+    def _words(self, at: np.ndarray) -> np.ndarray:
+        """The next bytes of suffixes as numbers in the same order; ``at`` lies in their pieces."""
+        key = np.zeros(at.size, np.int64)
+        for i in range(WORD):
+            place = np.minimum(at + i, self.text.size - 1)
+            key = key * 257 + np.where(at + i < self.end[at], self.text[place].astype(np.int64) + 1, 0)
+        return key
+
+    def _sorted(self, starts: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sorts each group by what follows the common prefix, word by word while suffixes tie."""
+        shared = np.zeros(starts.size, np.int64)
+        rank = _places(np.diff(group, prepend=-1) != 0)
+        tied, depth = np.flatnonzero(_tied(rank)), self.least
+        order = np.arange(starts.size)
+        while tied.size:
+            # ``tied`` are slots of ``order``; suffixes of one group lie side by side.
+            at = starts[order[tied]] + depth
+            word = np.where(at < self.end[at - 1], self._words(np.minimum(at, self.text.size - 1)), 0)
+            by = np.lexsort((word, rank[tied]))
+            order[tied], word = order[tied[by]], word[by]
+            new = (np.diff(rank[tied], prepend=-1) != 0) | (np.diff(word, prepend=-1) != 0)
+            rank[tied] = tied[_places(new)]
+            depth += WORD
+            tied = tied[_tied(rank[tied]) & (word % 257 > 0)]
+        starts, group = starts[order], group[order]
+        same = np.flatnonzero(group[1:] == group[:-1]) + 1
+        shared[same] = self._common(starts[same - 1], starts[same])
+        return starts, shared
+
+    def _common(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        """Length of the common prefix of pairs of suffixes, zero if shorter than asked for."""
+        prefix = np.lib.stride_tricks.sliding_window_view(self.text, self.least) if one.size else None
         length = np.zeros(one.size, np.int64)
-        for size, rank in reversed(self.ranks):
-            a, b = one + length, two + length
-            inside = (a < self.end[one]) & (b < self.end[two])
-            same = inside & (rank[np.where(inside, a, 0)] == rank[np.where(inside, b, 0)])
-            length += np.where(same, size, 0)
+        for at in range(0, one.size, PAIRS):
+            part = slice(at, at + PAIRS)
+            length[part] = self.least * (prefix[one[part]] == prefix[two[part]]).all(axis=1)
         most = np.minimum(self.end[one] - one, self.end[two] - two)
-        length = np.minimum(length, most)
-        last = len(self.text) - 1
-        going = np.ones(one.size, bool)
-        for _ in range(FIRST - 1):
-            a, b = np.minimum(one + length, last), np.minimum(two + length, last)
-            going &= (length < most) & (self.text[a] == self.text[b])
-            length += going
-        return np.concatenate(([0], length)) if self.order.size else length
+        open_ = np.flatnonzero((length > 0) & (length < most))
+        while open_.size:
+            a, b = one[open_] + length[open_], two[open_] + length[open_]
+            whole = (length[open_] + WORD <= most[open_]) & (self._words(a) == self._words(b))
+            single = ~whole & (self.text[a] == self.text[b])
+            length[open_] += np.where(whole, WORD, single)
+            open_ = open_[(whole | single) & (length[open_] < most[open_])]
+        return length
 
 
-def _numbers(ordered: np.ndarray) -> np.ndarray:
-    """For sorted keys, one more than the number of smaller keys."""
-    new = np.diff(ordered, prepend=-1) != 0
-    return np.maximum.accumulate(np.where(new, np.arange(ordered.size), 0)) + 1
+def _places(new: np.ndarray) -> np.ndarray:
+    """For every entry, the index at which its group starts; ``new`` marks the starts."""
+    return np.maximum.accumulate(np.where(new, np.arange(new.size), 0)) if new.size else np.zeros(0, np.int64)
 
 
 def _tied(ordered: np.ndarray) -> np.ndarray:
-    """Marks the entries of a sorted array that equal a neighbour."""
+    """Marks the entries of a grouped array that equal a neighbour."""
     same = ordered[1:] == ordered[:-1]
-    return np.append(same, False) | np.concatenate(([False], same))
+    return (np.append(same, False) | np.concatenate(([False], same)))[: ordered.size]
 
 
 def intervals(shared: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
     """(length, first, last) of every interval of suffixes that share ``least`` bytes or more."""
-    at = np.flatnonzero(shared >= least)
-    lengths = shared[at].tolist()
     stack: list[tuple[int, int]] = []
-    before = -2
-    for i, length in zip(at.tolist(), lengths, strict=True):
+    for i, length in enumerate([*shared.tolist(), 0]):
         first = i - 1
-        if i != before + 1:
-            while stack:
-                size, start = stack.pop()
-                yield size, start, before
         while stack and stack[-1][0] > length:
             size, first = stack.pop()
             yield size, first, i - 1
-        if not stack or stack[-1][0] < length:
+        if length >= least and (not stack or stack[-1][0] < length):
             stack.append((length, first))
-        before = i
-    while stack:
-        size, start = stack.pop()
-        yield size, start, before
 
 
-def maximal_repeats(
-    text: np.ndarray, end: np.ndarray, starts: np.ndarray, least: int
-) -> Iterator[tuple[int, np.ndarray]]:
-    """(length, places) of each maximal repeat of at least ``least`` bytes, with all its places.
-
-    A place at the very start of a piece has nothing before it that it could share.
-    """
-    array = SuffixArray(text, end, starts)
-    order = array.order
-    edge = (order == 0) | (end[order - 1] != end[order])
-    before = np.where(edge, -1, text[order - 1])
-    differs = np.cumsum(edge | (np.diff(before, prepend=-1) != 0))
-    for length, first, last in intervals(array.shared(), least):
-        if differs[last] > differs[first] or edge[first]:
-            yield length, order[first : last + 1]
+def maximal_repeats(text: np.ndarray, end: np.ndarray, hashes: Hashes) -> Iterator[tuple[int, np.ndarray]]:
+    """(length, places) of each maximal repeat of at least ``hashes.gram`` bytes, with all its places."""
+    array = SuffixArray(text, end, hashes)
+    differs = np.cumsum(array.differs(array.order))
+    for length, first, last in intervals(array.shared, hashes.gram):
+        if differs[last] > differs[first]:
+            yield length, array.order[first : last + 1]

@@ -57,7 +57,7 @@ def test_maximal_repeats(texts):
     pieces = [t.encode() for t in texts]
     size = np.array([len(p) for p in pieces])
     text, end = np.frombuffer(b"".join(pieces), np.uint8), np.repeat(np.cumsum(size), size)
-    found = suffix_intervals.maximal_repeats(text, end, np.arange(text.size), 2)
+    found = suffix_intervals.maximal_repeats(text, end, suffix_intervals.Hashes(2))
     got = {}
     for length, places in found:
         s = text[places[0] : places[0] + length].tobytes()
@@ -85,7 +85,7 @@ def shared_passages(seed: int) -> list[str]:
     return texts
 
 
-@pytest.mark.parametrize(("seed", "gathered", "block"), [(1, 2_000, 2_000_000), (2, 3, 2_000_000), (3, 12, 5_000)])
+@pytest.mark.parametrize(("seed", "gathered", "block"), [(1, 500, 1_000_000), (2, 3, 1_000_000), (3, 12, 5_000)])
 def test_shared_passages(spark, monkeypatch, seed, gathered, block):
     """Also with few pieces per task, and with buffers that cut texts."""
     monkeypatch.setattr(repeated_passages, "GATHERED", gathered)
