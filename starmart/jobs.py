@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import specs
@@ -33,8 +33,8 @@ from .plans.warehouse import (
 from .plans.warehouse import rebuild_marts as rebuild
 from .sources.tables import read_load_logs, read_source, read_sources
 
-# Relative error asked of the distinct-count sketches (HyperLogLog++).
-SKETCH_RSD = 0.01
+# Distinct-count sketches have two to this power registers, for a relative error below 1%.
+SKETCH_SIZE = 14
 # Order-date boundary between the two batches of the batch-append job.
 APPEND_SPLIT_DATE = datetime.date(2025, 1, 1)
 # Loads from this time on are applied to the stored daily facts by the refresh job.
@@ -230,8 +230,13 @@ def grouped_count_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _sketched(column: str) -> Column:
+    """Estimated number of distinct values; a sketch of few values holds just those."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_SIZE))
+
+
 def approx_supplier_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per day and supplier: a HyperLogLog++ estimate of distinct products, exact lines.
+    """Per day and supplier: a sketch estimate of distinct products, exact lines.
 
     The sketch is merged from per-task partial sketches, so a day with billions of
     lines of one supplier never shuffles its products for an exact distinct count.
@@ -242,7 +247,7 @@ def approx_supplier_products(spark: SparkSession, source_dir: str) -> DataFrame:
     p = s["products"].select("product_id", "supplier_id")
     lines = s["order_details"].select("order_id", "product_id").join(h, "order_id").join(p, "product_id")
     return lines.groupBy("date_id", "supplier_id").agg(
-        F.approx_count_distinct("product_id", SKETCH_RSD).alias("approx_products"),
+        _sketched("product_id").alias("approx_products"),
         F.count(F.lit(1)).alias("n_lines"),
     )
 
@@ -257,7 +262,7 @@ def approx_customer_transactions(spark: SparkSession, source_dir: str) -> DataFr
     net = money.net_amount("quantity", "unit_price", "discount")
     return lines.groupBy("date_id", "customer_id").agg(
         money.to_money(F.sum(net), "total_amount").alias("total_amount"),
-        F.approx_count_distinct("order_id", SKETCH_RSD).alias("approx_transactions"),
+        _sketched("order_id").alias("approx_transactions"),
     )
 
 

@@ -14,7 +14,7 @@ by many rows nor a far outlier fills a partition, as long as the other columns t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import StoredCopy
@@ -50,6 +50,29 @@ def number_stored(stored: DataFrame, name: str, start: int = 1) -> DataFrame:
     )
 
 
+def dealt(order_by: list[str] | tuple[str, ...], parts: int) -> Column:
+    """The part, out of ``parts``, that a row is numbered in; it follows from the row's values."""
+    return F.pmod(F.xxhash64(*order_by), F.lit(parts)).cast("int") if parts > 1 else F.lit(0)
+
+
+def number_parts(
+    df: DataFrame, name: str, order_by: list[str] | tuple[str, ...], parts: int, counts: DataFrame, start: int = 1
+) -> DataFrame:
+    """Adds the key ``name``, dense from ``start``, in a single pass over the rows.
+
+    ``counts`` (part, n_rows) holds the rows of each part that :func:`dealt` deals them to, so a
+    part's first key is known before its rows are sorted. Keys follow the order within a part;
+    with a single part, that is the order of all rows.
+    """
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("part", F.coalesce(F.sum("n_rows").over(before), F.lit(0)).alias("_offset"))
+    order = [F.col(c).asc_nulls_last() for c in order_by]
+    place = F.row_number().over(Window.partitionBy("part").orderBy(*order))
+    placed = df.withColumn("part", dealt(order_by, parts)).withColumn("_place", place)
+    key = (F.col("_offset") + F.col("_place") + F.lit(start - 1)).cast("long")
+    return placed.join(offsets, "part").withColumn(name, key).drop("part", "_place", "_offset")
+
+
 def surrogate_key(df: DataFrame, name: str, order_by: list[str] | tuple[str, ...], start: int = 1) -> DataFrame:
     """Stores the rows in order and adds ``name``, dense from ``start``."""
     return number_stored(store_in_order(df, order_by).rows, name, start)

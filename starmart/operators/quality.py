@@ -97,54 +97,110 @@ def cut_to_length(c: Column, n: int) -> Column:
     return F.when((F.char_length(c) > n) & fits_length(c, n), F.substring(c, 1, n)).otherwise(c)
 
 
-def check_length(df: DataFrame, spec: TableSpec, skip: tuple[str, ...] = ()) -> DataFrame:
-    """Values longer than their declared length: ``cut`` when only spaces are lost."""
+def length_entries(df: DataFrame, spec: TableSpec) -> list[Column]:
+    """Per text column, a violation or NULL: ``cut`` when only spaces are lost."""
     entries = []
     for col in spec.text_limits:
-        if col.name not in df.columns or col.name in skip:
+        if col.name not in df.columns:
             continue
         c = F.col(col.name)
-        entries.append(
-            F.when(
-                F.char_length(c) > col.length,
-                F.struct(
-                    F.lit(col.name).alias("column_name"),
-                    F.when(fits_length(c, col.length), F.lit("cut")).otherwise(F.lit("too_long")).alias("rule"),
-                    c.alias("bad_value"),
-                ),
-            )
-        )
-    return _explode_entries(df, spec.name, entries) or empty_violations(df.sparkSession)
+        rule = F.when(fits_length(c, col.length), F.lit("cut")).otherwise(F.lit("too_long"))
+        entries.append(F.when(F.char_length(c) > col.length, _entry(col.name, rule, c)))
+    return entries
+
+
+def check_length(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Values longer than their declared length: ``cut`` when only spaces are lost."""
+    return _explode_entries(df, spec.name, length_entries(df, spec)) or empty_violations(df.sparkSession)
 
 
 _NARROW_INTS = (IntegerType, ShortType, ByteType)
 
 
-def check_range(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Integers beyond ``int`` and amounts beyond ``decimal(10,2)``, at full width."""
+def range_entries(df: DataFrame, spec: TableSpec) -> list[Column]:
+    """Per integer and money column, a violation or NULL."""
     entries = []
     for col in spec.int_columns:
-        if col.name not in df.columns or isinstance(df.schema[col.name].dataType, _NARROW_INTS):
+        if col.name not in df.columns or isinstance(df.schema[col.name].dataType, (*_NARROW_INTS, StringType)):
             continue
         c = F.col(col.name)
-        if isinstance(df.schema[col.name].dataType, StringType):
-            continue
         out = (c < F.lit(INT_MIN)) | (c > F.lit(INT_MAX))
-        entries.append(F.when(out, _entry(col.name, c)))
+        entries.append(F.when(out, _entry(col.name, F.lit("range"), c)))
     for col in spec.money_columns:
-        if col.name not in df.columns:
-            continue
-        c = F.col(col.name)
-        entries.append(F.when(~fits_money(c), _entry(col.name, c)))
-    return _explode_entries(df, spec.name, entries) or empty_violations(df.sparkSession)
+        if col.name in df.columns:
+            c = F.col(col.name)
+            entries.append(F.when(~fits_money(c), _entry(col.name, F.lit("range"), c)))
+    return entries
 
 
-def _entry(name: str, c: Column) -> Column:
-    return F.struct(
-        F.lit(name).alias("column_name"),
-        F.lit("range").alias("rule"),
-        c.cast("string").alias("bad_value"),
-    )
+def check_range(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Integers beyond ``int`` and amounts beyond ``decimal(10,2)``, at full width."""
+    return _explode_entries(df, spec.name, range_entries(df, spec)) or empty_violations(df.sparkSession)
+
+
+def _entry(name: str, rule: Column, c: Column) -> Column:
+    return F.struct(F.lit(name).alias("column_name"), rule.alias("rule"), _as_text(c).alias("bad_value"))
+
+
+def null_entries(df: DataFrame, spec: TableSpec) -> list[Column]:
+    """Per NOT NULL column, a violation or NULL."""
+    names = [c.name for c in spec.not_null_columns if c.name in df.columns]
+    return [F.when(F.col(n).isNull(), _entry(n, F.lit("not_null"), F.col(n))) for n in names]
+
+
+class BatchProfile:
+    """What the checks of a batch need, taken from one scan of its rows.
+
+    One aggregate with a grouping set per foreign key counts the different keys, another
+    set the rows' own violations, and a last one the rows of each part that ``part`` deals them
+    to. Partial counts are taken on the map side, so the result is as large as the number of
+    different keys, however many rows hold them.
+    """
+
+    def __init__(self, rows: DataFrame, spec: TableSpec, part: Column):
+        self.spec = spec
+        self.keys = [f"key_{i}" for i in range(len(spec.foreign_keys))]
+        own = [*range_entries(rows, spec), *length_entries(rows, spec), *null_entries(rows, spec)]
+        bad = reduce(lambda a, b: a | b, [e.isNotNull() for e in own], F.lit(False))
+        found = F.when(bad, F.filter(F.array(*own), lambda e: e.isNotNull())) if own else F.lit(None).cast("array<string>")
+        named = rows.select(
+            *[F.col(fk.column).alias(k) for k, fk in zip(self.keys, spec.foreign_keys, strict=True)],
+            found.alias("found"),
+            part.alias("part"),
+        )
+        self.sets = [*self.keys, "found", "part"]
+        counted = named.groupingSets([[F.col(c)] for c in self.sets], *self.sets)
+        self.counts = counted.agg(F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("n_rows"))
+
+    def _of(self, stored: DataFrame, column: str) -> DataFrame:
+        """The counts of one grouping set; its id has a bit for every column left out."""
+        n = len(self.sets)
+        gid = (1 << n) - 1 - (1 << n - 1 - self.sets.index(column))
+        return stored.where(F.col("gid") == gid).select(column, "n_rows")
+
+    def parts(self, stored: DataFrame) -> DataFrame:
+        return self._of(stored, "part")
+
+    def violations(self, stored: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+        """All violations but those of the primary key; ``stored`` holds this profile's counts."""
+        each = self._of(stored, "found").where("found is not null").select(F.explode("found").alias("v"), "n_rows")
+        parts = []
+        if stored.schema["found"].dataType.simpleString() != "array<string>":
+            own = each.groupBy("v.column_name", "v.rule", "v.bad_value").agg(F.sum("n_rows").alias("n_rows"))
+            parts.append(own.select(F.lit(self.spec.name).alias("table_name"), "rule", "column_name", "bad_value", "n_rows"))
+        for key, fk in zip(self.keys, self.spec.foreign_keys, strict=True):
+            known = parents[fk.parent].select(F.col(fk.parent_column).alias(key))
+            lost = self._of(stored, key).where(F.col(key).isNotNull()).join(known, key, "left_anti")
+            parts.append(
+                lost.select(
+                    F.lit(self.spec.name).alias("table_name"),
+                    F.lit("foreign_key").alias("rule"),
+                    F.lit(fk.column).alias("column_name"),
+                    F.col(key).cast("string").alias("bad_value"),
+                    "n_rows",
+                )
+            )
+        return union_all(parts, stored.sparkSession)
 
 
 def check_foreign_key(
@@ -175,6 +231,18 @@ def check_foreign_key(
     )
 
 
+def keys_out_of_range(parts: DataFrame, spec: TableSpec, start: int) -> DataFrame:
+    """A violation if numbering all rows from ``start`` on would pass the largest integer."""
+    last = parts.agg((F.coalesce(F.sum("n_rows"), F.lit(0)) + F.lit(start - 1)).alias("last"))
+    return last.where(F.col("last") > INT_MAX).select(
+        F.lit(spec.name).alias("table_name"),
+        F.lit("range").alias("rule"),
+        F.lit(spec.primary_key).alias("column_name"),
+        F.col("last").cast("string").alias("bad_value"),
+        (F.col("last") - INT_MAX).alias("n_rows"),
+    )
+
+
 def blocking(violations: DataFrame) -> DataFrame:
     """Violations that reject a load (everything except ``cut``)."""
     return violations.where(BLOCKING)

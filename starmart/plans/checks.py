@@ -16,11 +16,13 @@ from ..operators.conform import conform
 from ..operators.joins import mark_known
 from ..operators.keys import surrogate_key
 from ..operators.quality import (
+    BatchProfile,
     check_foreign_key,
     check_length,
     check_not_null,
     check_primary_key,
     check_range,
+    keys_out_of_range,
     union_all,
 )
 from ..session import StoredCopy
@@ -88,37 +90,32 @@ def range_report(sources: dict[str, DataFrame], tables: dict[str, DataFrame] | N
     return union_all([check_range(tables[n], specs.TABLES[n]) for n in specs.REPORT_ORDER])
 
 
-def fact_foreign_key_report(
-    sources: dict[str, DataFrame], tables: dict[str, DataFrame] | None = None
-) -> DataFrame:
-    """Fact keys missing from the rows of the dimension they reference."""
-    tables = tables or wide_tables(sources)
-    dims = {s.name: _declared(tables, s) for s in specs.DIMENSIONS}
-    parts = []
-    for spec in specs.FACTS:
-        rows = _declared(tables, spec)
-        for fk in spec.foreign_keys:
-            parts.append(check_foreign_key(rows, spec.name, fk.column, dims[fk.parent], fk.parent_column))
-    return union_all(parts)
-
-
 def quality_report(sources: dict[str, DataFrame]) -> DataFrame:
     """Every load check of the eleven tables in one report, before any write.
 
-    Keys, NOT NULL, lengths, ranges and the facts' foreign keys, all on one stored copy of
-    each fact's rows. A table may be written only when its only rows, if any, have rule
-    ``cut``.
+    Keys, NOT NULL, lengths, ranges and the facts' foreign keys. Each table's rows are scanned
+    once, and keys that come with the rows once more. Keys that the load will number can't
+    repeat, so only their range is checked. A table may be written only when its only rows, if
+    any, have rule ``cut``.
     """
-    tables = numbered_tables(sources)
-    return union_all(
-        [
-            primary_key_report(sources, tables),
-            not_null_report(sources, tables),
-            length_report(sources),
-            range_report(sources, tables),
-            fact_foreign_key_report(sources, tables),
-        ]
-    )
+    tables = wide_tables(sources)
+    dims = {s.name: _declared(tables, s) for s in specs.DIMENSIONS}
+    parts, copies = [], []
+    for name in specs.REPORT_ORDER:
+        spec = specs.TABLES[name]
+        rows = _declared(tables, spec)
+        profile = BatchProfile(rows, spec, F.lit(0))
+        copies.append(StoredCopy(profile.counts, f"{name}-profile"))
+        counts = copies[-1].rows
+        parts.append(profile.violations(counts, dims))
+        if spec.primary_key in rows.columns:
+            parts.append(check_primary_key(rows, spec))
+        else:
+            parts.append(keys_out_of_range(profile.parts(counts), spec, 1))
+    report = StoredCopy(union_all(parts), "quality-report").rows
+    for copy in copies:
+        copy.remove()
+    return report
 
 
 def source_foreign_keys(sources: dict[str, DataFrame]) -> DataFrame:

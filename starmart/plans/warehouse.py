@@ -8,17 +8,22 @@ A :class:`Warehouse` is one Spark database whose folder lies on shared storage.
   one exists;
 * loads a raw select into a declared table with :meth:`Warehouse.insert_select`:
   the batch is checked against the declaration (ranges, lengths, keys, NOT NULL,
-  foreign keys into the stored dimensions) and written only if no check fails, so a
-  rejected batch leaves the table as it was;
+  foreign keys into the stored dimensions) and written only if no check fails;
 * drops everything again, facts first, with :meth:`Warehouse.reset`.
 
+A load writes its files to a folder of its own, which no reader looks at. The catalog then
+takes the folder in as the table's next partition, in one step. Stopped before that step, a
+load has changed nothing and can run again; after it, all rows are there. The partition
+column ``load_id`` names the load, so a named batch can't be taken in twice.
+
 :func:`rebuild_marts` is the full refresh: reset, snapshot, declare, load. Every step
-depends only on its inputs, so a rerun, or a run restarted after a stop, writes the
-same tables, surrogate keys included.
+depends only on its inputs, so a rerun writes the same tables, surrogate keys included. A
+named rebuild that was stopped goes on after its last complete table.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,16 +31,14 @@ from pyspark.sql import functions as F
 
 from .. import specs
 from ..operators.conform import conform
-from ..operators.keys import number_stored, store_in_order
+from ..operators.keys import dealt, number_parts
 from ..operators.quality import (
+    BatchProfile,
     LoadRejected,
     MissingParent,
     blocking,
-    check_foreign_key,
-    check_length,
-    check_not_null,
     check_primary_key,
-    check_range,
+    keys_out_of_range,
     union_all,
 )
 from ..session import StoredCopy, shared_dir
@@ -43,9 +46,16 @@ from ..sources.tables import conform_source, scan_source
 from .dimensions import dimension_raw
 from .facts import fact_raw, with_wide_generated
 
-LOAD_LOG = "_load_log"
+LOAD_ID = "load_id"
+#: Database property that names the rebuild which the present tables belong to.
+REBUILD = "rebuild"
 #: Violations shown in the message of a rejected load; its report table holds all.
 EXAMPLES = 10
+#: Feeds stored by order, and the lines in one bucket, about.
+ORDER_FEEDS = ("order_details", "order_headers")
+BUCKET_ROWS, MIN_BUCKETS = 5_000_000, 8
+#: Rows that a task numbers at a time when a load gives them their keys, about.
+NUMBERED_ROWS = 250_000
 
 
 class Warehouse:
@@ -70,7 +80,12 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.db}.{name}")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.table(self.qualified(name))
+        """The table's declared columns."""
+        return self.spark.table(self.qualified(name)).drop(LOAD_ID)
+
+    def loads(self, name: str) -> set[str]:
+        """Names of the loads that a mart table holds."""
+        return {r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()}
 
     def row_count(self, name: str) -> DataFrame:
         return self.read(name).agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -78,14 +93,20 @@ class Warehouse:
         )
 
     # snapshots ------------------------------------------------------------------------
-    def stage(self, feed: str, df: DataFrame) -> DataFrame:
+    def stage(self, feed: str, df: DataFrame, buckets: int = 0) -> DataFrame:
         """Snapshots a raw feed as ``staging_<feed>`` unless the snapshot exists.
 
         The copy is exact: every row and column with its type and value. An existing
-        snapshot is kept unchanged, even if the source has changed since.
+        snapshot is kept unchanged, even if the source has changed since. With ``buckets`` the
+        rows are stored by ``order_id``, so that snapshots with equally many buckets join on it
+        without a shuffle.
         """
         name = f"staging_{feed}"
-        df.write.mode("ignore").format("parquet").saveAsTable(self.qualified(name))
+        if buckets and not self.exists(name):
+            dealt_out = df.repartition(buckets, "order_id").write.bucketBy(buckets, "order_id").sortBy("order_id")
+            dealt_out.format("parquet").saveAsTable(self.qualified(name))
+        else:
+            df.write.mode("ignore").format("parquet").saveAsTable(self.qualified(name))
         return self.read(name)
 
     def staged_sources(self) -> dict[str, DataFrame]:
@@ -104,70 +125,32 @@ class Warehouse:
     # declarations ---------------------------------------------------------------------
     def create_tables(self, tables=None) -> None:
         """Declares the mart tables, empty and typed; fails if one already exists."""
-        for spec in tables or specs.TABLES.values():
-            self.spark.sql(f"CREATE TABLE {self.qualified(spec.name)} ({spec.ddl()}) USING parquet")
+        for spec in specs.TABLES.values() if tables is None else tables:
+            self.spark.sql(
+                f"CREATE TABLE {self.qualified(spec.name)} ({spec.ddl()}, {LOAD_ID} string) "
+                f"USING parquet PARTITIONED BY ({LOAD_ID})"
+            )
 
     def reset(self) -> None:
         """Drops the facts, then the dimensions, then the snapshots; missing tables are
         ignored and the raw feeds are left alone."""
         names = [s.name for s in specs.FACTS] + [s.name for s in reversed(specs.DIMENSIONS)]
-        names += [f"staging_{feed}" for feed in specs.SOURCES] + [LOAD_LOG]
+        names += [f"staging_{feed}" for feed in specs.SOURCES]
         for name in names:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
-    # loads ----------------------------------------------------------------------------
-    def _log(self, table: str, batch: str) -> dict | None:
-        """The last entry about a named batch."""
-        if not self.exists(LOAD_LOG):
-            return None
-        entries = self.read(LOAD_LOG).where((F.col("table_name") == table) & (F.col("batch") == batch))
-        last = entries.orderBy(F.desc("done")).first()
-        return last.asDict() if last else None
-
-    def _note(self, table: str, batch: str, first_key: int, n_rows: int, done: bool) -> None:
-        schema = "table_name string, batch string, first_key long, n_rows long, done boolean"
-        entry = self.spark.createDataFrame([(table, batch, first_key, n_rows, done)], schema)
-        entry.write.mode("append").format("parquet").saveAsTable(self.qualified(LOAD_LOG))
-
-    def _refuse_repeated(self, spec: specs.TableSpec, batch: str) -> None:
-        """Raises if the batch was loaded before, also by a run that stopped before it said so.
-
-        A load notes its first key and its number of rows before it writes, which tells
-        afterwards whether the rows arrived.
-        """
-        entry = self._log(spec.name, batch)
-        if entry is None:
-            return
-        if not entry["done"]:
-            first, n = entry["first_key"], entry["n_rows"]
-            own = F.col(spec.primary_key).between(first, first + n - 1)
-            found = self.read(spec.name).where(own).count()
-            if n and not found:
-                return
-            if found != n:
-                reason = _reason("batch", f"batch {batch!r} was stopped after {found} of {n} rows")
-                raise LoadRejected(spec.name, [reason])
-            self._note(spec.name, batch, first, n, done=True)
-        raise LoadRejected(spec.name, [_reason("batch", f"batch {batch!r} already loaded")])
-
-    def violations(self, rows: DataFrame, spec: specs.TableSpec, numbered: bool) -> DataFrame:
-        """All violations of a batch at full width, before anything narrows its values.
-
-        Keys numbered by the load are dense from the stored maximum on, so only their range
-        is checked; a key supplied by the select is checked for NULLs and repeats against the
-        stored rows.
-        """
-        wide = conform(rows, spec, narrow=False)
-        found = [check_range(rows, spec), check_length(rows, spec), check_not_null(wide, spec)]
-        if not numbered:
-            found.append(check_primary_key(wide, spec, self.read(spec.name)))
-        for fk in spec.foreign_keys:
-            if not self.exists(fk.parent):
-                raise MissingParent(f"{spec.name}.{fk.column} refers to {fk.parent}, which does not exist")
-            found.append(check_foreign_key(wide, spec.name, fk.column, self.read(fk.parent), fk.parent_column))
-        return union_all(found, self.spark)
+    def rebuild_under_way(self) -> str | None:
+        """Name of the rebuild that the present tables belong to."""
+        info = self.spark.sql(f"DESCRIBE DATABASE EXTENDED {self.db}").where("info_name = 'Properties'").first()
+        found = re.search(rf"\({REBUILD},([\w.-]+)\)", info[1] or "") if info else None
+        return found[1] if found else None
+
+    def begin_rebuild(self, run: str) -> None:
+        self.spark.sql(f"ALTER DATABASE {self.db} SET DBPROPERTIES ('{REBUILD}'='{run}')")
 
-    def _reject_violations(self, found: DataFrame, spec: specs.TableSpec) -> None:
+    # loads ----------------------------------------------------------------------------
+    def _reject(self, found: DataFrame, spec: specs.TableSpec) -> None:
+        """Raises if there are violations that block the load, after storing them all."""
         copy = StoredCopy(blocking(found), f"{spec.name}-violations")
         total = copy.rows.count()
         if total:
@@ -178,42 +161,66 @@ class Warehouse:
         if total:
             raise LoadRejected(spec.name, examples, total, report)
 
+    def _parents(self, spec: specs.TableSpec) -> dict[str, DataFrame]:
+        for fk in spec.foreign_keys:
+            if not self.exists(fk.parent):
+                raise MissingParent(f"{spec.name}.{fk.column} refers to {fk.parent}, which does not exist")
+        return {fk.parent: self.read(fk.parent) for fk in spec.foreign_keys}
+
+    def _publish(self, rows: DataFrame, spec: specs.TableSpec, load_id: str) -> None:
+        """Writes the rows to a new folder and makes it part of the table in one step."""
+        folder = f"{self.location}/{spec.name}/{load_id}-{uuid.uuid4().hex[:10]}"
+        typed = rows.select(*[F.col(c).cast(spec.column(c).dtype) for c in spec.names])
+        typed.write.mode("error").parquet(folder)
+        self._take_in(spec.name, load_id, folder)
+
+    def _take_in(self, name: str, load_id: str, folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD PARTITION ({LOAD_ID}='{load_id}') LOCATION '{folder}'")
+
     def insert_select(self, raw: DataFrame, spec: specs.TableSpec, batch: str | None = None) -> DataFrame:
         """Appends a raw select to a declared table, all or nothing.
 
         Raises :class:`LoadRejected`, naming a table with all violations, and leaves the
         table unchanged when any check fails, when a load-once table already has rows, or
-        when the named ``batch`` was loaded before. Returns the table as read back.
+        when the named ``batch`` was loaded before. Returns the table as read back. One load
+        at a time may write to a table.
 
-        The batch is stored once: its joins run once, and the checks and the final write
-        read the same rows. A serial key is numbered on a second, ordered copy. Both copies
-        are removed at the end.
+        The batch is stored once, so its joins run once. One scan of the copy gives all checks
+        what they need, and the row counts from which a serial key is numbered while the rows
+        are written. A key supplied by the select is compared with the stored ones in a scan of
+        its own.
         """
         if not self.exists(spec.name):
             self.create_tables([spec])
+        load_id = uuid.uuid4().hex if batch is None else batch
+        if not re.fullmatch(r"[\w.-]+", load_id):
+            raise ValueError(f"a batch is named by letters, digits, dots and hyphens, not {batch!r}")
+        if load_id in self.loads(spec.name):
+            raise LoadRejected(spec.name, [_reason("batch", f"batch {batch!r} already loaded")])
         if spec.load_once and not self.read(spec.name).isEmpty():
             raise LoadRejected(spec.name, [_reason("load_once", "table already has rows")])
-        if batch is not None:
-            self._refuse_repeated(spec, batch)
-        pk, start = spec.primary_key, 1
+        parents = self._parents(spec)
+
+        pk = spec.primary_key
         copies = [StoredCopy(with_wide_generated(raw, spec), spec.name)]
         try:
             rows = copies[0].rows
             numbered = spec.serial and pk not in rows.columns
+            order = spec.key_order or [c.name for c in spec.loaded]
+            # A calendar is numbered as a whole, in the order of its days.
+            parts = 1 if spec.load_once or not numbered else 1 + rows.count() // NUMBERED_ROWS
+            profile = BatchProfile(conform(rows, spec, narrow=False), spec, dealt(order, parts))
+            copies.append(StoredCopy(profile.counts, f"{spec.name}-profile"))
+            counts = copies[1].rows
+            found = [profile.violations(counts, parents)]
             if numbered:
                 start = (self.read(spec.name).agg(F.max(pk)).first()[0] or 0) + 1
-                order = spec.key_order or [c.name for c in spec.loaded]
-                copies.append(store_in_order(rows, order))
-                rows = number_stored(copies[1].rows, pk, start)
-            self._reject_violations(self.violations(rows, spec, numbered), spec)
-            if batch is not None:
-                self._note(spec.name, batch, start, copies[0].rows.count(), done=False)
-            final = conform(rows, spec, cut=True)
-            final.select(*[F.col(c).cast(spec.column(c).dtype) for c in spec.names]).write.insertInto(
-                self.qualified(spec.name)
-            )
-            if batch is not None:
-                self._note(spec.name, batch, start, copies[0].rows.count(), done=True)
+                found.append(keys_out_of_range(profile.parts(counts), spec, start))
+                rows = number_parts(rows, pk, order, parts, profile.parts(counts), start)
+            else:
+                found.append(check_primary_key(rows, spec, self.read(spec.name)))
+            self._reject(union_all(found), spec)
+            self._publish(conform(rows, spec, cut=True), spec, load_id)
         finally:
             for copy in copies:
                 copy.remove()
@@ -249,22 +256,31 @@ def _reason(rule: str, text: str) -> dict:
 
 
 def stage_all(wh: Warehouse, sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {feed: wh.stage(feed, df) for feed, df in sources.items()}
+    """Snapshots all feeds; order lines and headers in the same buckets, as all facts join them."""
+    buckets = MIN_BUCKETS + sources["order_details"].count() // BUCKET_ROWS
+    return {feed: wh.stage(feed, df, buckets if feed in ORDER_FEEDS else 0) for feed, df in sources.items()}
 
 
-def rebuild_marts(wh: Warehouse, sources: dict[str, DataFrame]) -> DataFrame:
+def rebuild_marts(wh: Warehouse, sources: dict[str, DataFrame], run: str | None = None) -> DataFrame:
     """Full refresh from the raw feeds; one row per rebuilt table.
 
     Drops all marts and snapshots, snapshots the eight feeds, declares the eleven
     tables and loads them, each dimension before the facts that reference it. A load
     whose checks fail raises :class:`LoadRejected` and stops the rebuild.
+
+    If a rebuild named ``run`` was stopped, calling it again keeps the snapshots and tables it
+    had finished and goes on from there. Any other rebuild starts afresh.
     """
-    wh.reset()
+    run = run or uuid.uuid4().hex
+    if wh.rebuild_under_way() != run:
+        wh.reset()
+        wh.begin_rebuild(run)
     stage_all(wh, sources)
     staged = wh.staged_sources()
-    wh.create_tables()
+    wh.create_tables([s for s in specs.TABLES.values() if not wh.exists(s.name)])
     for name in specs.LOAD_ORDER:
-        wh.load(name, staged)
+        if run not in wh.loads(name):
+            wh.load(name, staged, batch=run)
     return wh.report(specs.REPORT_ORDER)
 
 

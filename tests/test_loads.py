@@ -7,11 +7,13 @@ import datetime
 import pytest
 
 from starmart import jobs, specs
-from starmart.operators.conform import ComputedColumnSupplied, generated_columns
-from starmart.operators.quality import LoadRejected, MissingParent
+from starmart.operators.conform import ComputedColumnSupplied, conform, generated_columns
+from starmart.operators.joins import order_lines
+from starmart.operators.keys import dealt
+from starmart.operators.quality import BatchProfile, LoadRejected, MissingParent
 from starmart.plans import checks
 from starmart.plans.dimensions import dim_category_raw, dim_product_raw
-from starmart.plans.warehouse import Warehouse, rebuild_marts
+from starmart.plans.warehouse import Warehouse, rebuild_marts, stage_all
 from starmart.sources.tables import read_source
 
 from .builders import frame
@@ -126,6 +128,21 @@ def test_reports_cope_with_values_out_of_range(spark, small_dir):
     assert not {f for f in found if f[1] in ("primary_key", "not_null")}
 
 
+def test_snapshots_of_lines_and_headers_join_without_a_shuffle(spark, small_dir):
+    wh = Warehouse.fresh(spark, "test")
+    sources = {n: read_source(spark, small_dir, n) for n in specs.SOURCES}
+    stage_all(wh, sources)
+    staged = wh.staged_sources()
+    for feed in specs.SOURCES:
+        assert rows(staged[feed]) == rows(sources[feed])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    joined = order_lines(staged["order_details"], staged["order_headers"])
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
 def test_facts_need_their_parent_tables(spark, small_dir):
     s = jobs.read_sources(spark, small_dir)
     wh = Warehouse.fresh(spark, "test")
@@ -135,26 +152,78 @@ def test_facts_need_their_parent_tables(spark, small_dir):
     assert wh.read("fact_product_sales").count() == 0
 
 
-def test_a_batch_loaded_before_a_crash_is_not_loaded_twice(spark, small_dir, monkeypatch):
+class Stopped(BaseException):
+    """Stands for a process that ends in the middle of a load."""
+
+
+@pytest.mark.parametrize("taken_in", [False, True])
+def test_a_stopped_load_leaves_all_rows_or_none(spark, small_dir, monkeypatch, taken_in):
+    """All files of the batch are written; the load stops just before or after the table gets them."""
     s = jobs.read_sources(spark, small_dir)
     wh = Warehouse.fresh(spark, "test")
     for name in ("dim_date", "dim_product"):
         wh.load(name, s)
-    note = Warehouse._note
+    half = s | {"order_headers": s["order_headers"].where("order_id % 2 = 0")}
+    old = rows(wh.load("fact_product_sales", half, batch="first"))
+    take_in = Warehouse._take_in
+
+    def stop(self, *args):
+        if taken_in:
+            take_in(self, *args)
+        raise Stopped
+
+    monkeypatch.setattr(Warehouse, "_take_in", stop)
+    rest = s | {"order_headers": s["order_headers"].where("order_id % 2 = 1")}
+    with pytest.raises(Stopped):
+        wh.load("fact_product_sales", rest, batch="second")
+    monkeypatch.undo()
+    if taken_in:
+        with pytest.raises(LoadRejected):
+            wh.load("fact_product_sales", rest, batch="second")
+    else:
+        assert rows(wh.read("fact_product_sales")) == old
+        wh.load("fact_product_sales", rest, batch="second")
+    ids = [r.fact_sales_id for r in wh.read("fact_product_sales").collect()]
+    assert sorted(ids) == list(range(1, len(ids) + 1)) and len(ids) > sum(old.values())
 
-    def crash_after_write(self, table, batch, first_key, n_rows, done):
-        if done:
-            raise KeyboardInterrupt
-        note(self, table, batch, first_key, n_rows, done)
 
-    monkeypatch.setattr(Warehouse, "_note", crash_after_write)
-    with pytest.raises(KeyboardInterrupt):
-        wh.load("fact_product_sales", s, batch="monday")
+def test_a_stopped_rebuild_goes_on_where_it_was(spark, small_dir, monkeypatch):
+    s = jobs.read_sources(spark, small_dir)
+    whole = Warehouse.fresh(spark, "test")
+    rebuild_marts(whole, s, run="monday")
+    wh = Warehouse.fresh(spark, "test")
+    load = Warehouse.load
+
+    def stop_at_customers(self, name, *args, **options):
+        if name == "dim_customer":
+            raise Stopped
+        return load(self, name, *args, **options)
+
+    monkeypatch.setattr(Warehouse, "load", stop_at_customers)
+    with pytest.raises(Stopped):
+        rebuild_marts(wh, s, run="monday")
     monkeypatch.undo()
-    first = rows(wh.read("fact_product_sales"))
-    with pytest.raises(LoadRejected):
-        wh.load("fact_product_sales", s, batch="monday")
-    assert rows(wh.read("fact_product_sales")) == first and first
+    done = [n for n in specs.LOAD_ORDER if "monday" in wh.loads(n)]
+    again: list[str] = []
+    monkeypatch.setattr(Warehouse, "load", lambda self, name, *a, **o: again.append(name) or load(self, name, *a, **o))
+    report = rows(rebuild_marts(wh, s, run="monday"))
+    assert 0 < len(done) and done + again == list(specs.LOAD_ORDER)
+    assert report == rows(whole.report(specs.REPORT_ORDER))
+    for name in specs.TABLES:
+        assert rows(wh.read(name)) == rows(whole.read(name))
+
+
+def test_a_batch_is_scanned_once_for_its_checks(spark, small_dir):
+    """Seven foreign keys, ranges, lengths and row counts come from one scan and one shuffle."""
+    path = f"{small_dir}/order_details.parquet"
+    raw = spark.read.parquet(path).selectExpr(
+        "1 as date_id", "'ALFKI' as customer_id", "product_id", "1 as employee_id", "2 as category_id",
+        "3 as shipper_id", "4 as supplier_id", "quantity as quantity_sold", "unit_price", "discount",
+    )
+    profile = BatchProfile(conform(raw, specs.FACT_SALES, narrow=False), specs.FACT_SALES, dealt(["product_id"], 4))
+    plan = profile.counts._jdf.queryExecution().executedPlan().toString()
+    plan = plan.split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1
 
 
 def test_rebuilds_give_identical_tables(spark, small_dir):
