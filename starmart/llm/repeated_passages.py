@@ -41,7 +41,7 @@ GRAM = 64
 #: Bytes handled at a time.
 BLOCK = 1_000_000
 #: Strings in one piece at most; text that repeats a short pattern has few anchors.
-PIECE = 4_096
+PIECE = 512
 #: Different pieces of an anchor that are compared in one task.
 GATHERED = 500
 
