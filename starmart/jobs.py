@@ -365,8 +365,7 @@ def stage_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
 def _load(spark: SparkSession, source_dir: str, name: str, prerequisites: tuple[str, ...] = ()) -> DataFrame:
     s = _src(spark, source_dir)
     wh = Warehouse.fresh(spark)
-    for dim in prerequisites:
-        wh.load(dim, s)
+    wh.load_all(prerequisites, s)
     return wh.load(name, s)
 
 
@@ -471,8 +470,7 @@ def append_fact_sales_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     s = _src(spark, source_dir)
     wh = Warehouse.fresh(spark)
-    for dim in specs.DIMENSIONS:
-        wh.load(dim.name, s)
+    wh.load_all([dim.name for dim in specs.DIMENSIONS], s)
     cal = wh.read("dim_date")
     headers = s["order_headers"]
     early = headers.where(F.col("order_date") < F.lit(APPEND_SPLIT_DATE))
@@ -609,9 +607,7 @@ def fact_sales_by_ship_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the sales fact keyed by order and shipping day, on a calendar that covers both."""
     s = _src(spark, source_dir)
     wh = Warehouse.fresh(spark)
-    for dim in specs.DIMENSIONS:
-        if dim != specs.DIM_DATE:
-            wh.load(dim.name, s)
+    wh.load_all([dim.name for dim in specs.DIMENSIONS if dim != specs.DIM_DATE], s)
     wh.insert_select(dim_calendar_raw(s["order_headers"]), specs.DIM_CALENDAR)
     return wh.insert_select(fact_sales_by_ship_date_raw(s, _calendar(s)), specs.FACT_SALES_BY_SHIP_DATE)
 

@@ -8,6 +8,8 @@ lazily from the feeds, so a report can run before anything is written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,19 +102,21 @@ def quality_report(sources: dict[str, DataFrame]) -> DataFrame:
     """
     tables = wide_tables(sources)
     dims = {s.name: _declared(tables, s) for s in specs.DIMENSIONS}
-    parts, copies = [], []
-    for name in specs.REPORT_ORDER:
+
+    def check(name: str) -> tuple[DataFrame, StoredCopy]:
         spec = specs.TABLES[name]
         rows = _declared(tables, spec)
         profile = BatchProfile(rows, spec, F.lit(0))
-        copies.append(StoredCopy(profile.counts, f"{name}-profile"))
-        counts = copies[-1].rows
-        parts.append(profile.violations(counts, dims))
+        copy = StoredCopy(profile.counts, f"{name}-profile")
         if spec.primary_key in rows.columns:
-            parts.append(check_primary_key(rows, spec))
+            keys = check_primary_key(rows, spec)
         else:
-            parts.append(keys_out_of_range(profile.parts(counts), spec, 1))
-    report = StoredCopy(union_all(parts), "quality-report").rows
+            keys = keys_out_of_range(profile.parts(copy.rows), spec, 1)
+        return profile.violations(copy.rows, dims).unionByName(keys), copy
+
+    with ThreadPoolExecutor(len(specs.REPORT_ORDER)) as pool:
+        found, copies = zip(*pool.map(check, specs.REPORT_ORDER), strict=True)
+    report = StoredCopy(union_all(list(found)), "quality-report").rows
     for copy in copies:
         copy.remove()
     return report

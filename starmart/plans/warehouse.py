@@ -18,13 +18,14 @@ column ``load_id`` names the load, so a named batch can't be taken in twice.
 
 :func:`rebuild_marts` is the full refresh: reset, snapshot, declare, load. Every step
 depends only on its inputs, so a rerun writes the same tables, surrogate keys included. A
-named rebuild that was stopped goes on after its last complete table.
+named rebuild that was stopped keeps the tables it had finished and goes on with the others.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,14 +152,11 @@ class Warehouse:
     # loads ----------------------------------------------------------------------------
     def _reject(self, found: DataFrame, spec: specs.TableSpec) -> None:
         """Raises if there are violations that block the load, after storing them all."""
-        copy = StoredCopy(blocking(found), f"{spec.name}-violations")
-        total = copy.rows.count()
+        total = blocking(found).count()
         if total:
             report = self.qualified(f"rejected_{spec.name}_{uuid.uuid4().hex[:10]}")
-            copy.rows.write.format("parquet").saveAsTable(report)
-            examples = [r.asDict() for r in copy.rows.take(EXAMPLES)]
-        copy.remove()
-        if total:
+            blocking(found).write.format("parquet").saveAsTable(report)
+            examples = [r.asDict() for r in self.spark.table(report).take(EXAMPLES)]
             raise LoadRejected(spec.name, examples, total, report)
 
     def _parents(self, spec: specs.TableSpec) -> dict[str, DataFrame]:
@@ -235,6 +233,17 @@ class Warehouse:
             raw = fact_raw(name, sources, self.read("dim_date"))
         return self.insert_select(raw, spec, batch)
 
+    def load_all(self, names, sources: dict[str, DataFrame], batch: str | None = None) -> None:
+        """Loads several tables: the dimensions side by side, then the facts side by side.
+
+        Most loads are far too small to keep a cluster busy on their own. If one fails, those
+        beside it still end before the error is raised.
+        """
+        dims = [n for n in names if n.startswith("dim_")]
+        for group in (dims, [n for n in names if n not in dims]):
+            with ThreadPoolExecutor(max(1, len(group))) as pool:
+                list(pool.map(lambda name: self.load(name, sources, batch=batch), group))
+
     def report(self, names) -> DataFrame:
         """Row count and money total of each named table, as stored."""
         parts = []
@@ -269,7 +278,7 @@ def rebuild_marts(wh: Warehouse, sources: dict[str, DataFrame], run: str | None
     whose checks fail raises :class:`LoadRejected` and stops the rebuild.
 
     If a rebuild named ``run`` was stopped, calling it again keeps the snapshots and tables it
-    had finished and goes on from there. Any other rebuild starts afresh.
+    had finished and loads the others. Any other rebuild starts afresh.
     """
     run = run or uuid.uuid4().hex
     if wh.rebuild_under_way() != run:
@@ -278,9 +287,7 @@ def rebuild_marts(wh: Warehouse, sources: dict[str, DataFrame], run: str | None
     stage_all(wh, sources)
     staged = wh.staged_sources()
     wh.create_tables([s for s in specs.TABLES.values() if not wh.exists(s.name)])
-    for name in specs.LOAD_ORDER:
-        if run not in wh.loads(name):
-            wh.load(name, staged, batch=run)
+    wh.load_all([n for n in specs.LOAD_ORDER if run not in wh.loads(n)], staged, batch=run)
     return wh.report(specs.REPORT_ORDER)
 
 
@@ -288,8 +295,7 @@ def load_mart(wh: Warehouse, sources: dict[str, DataFrame], prerequisites, table
     """Loads the prerequisite dimensions, then the mart's own tables in order; one row
     ``(table_name, row_count)`` per table of the mart."""
     wh.create_tables([specs.TABLES[n] for n in list(prerequisites) + list(tables)])
-    for name in list(prerequisites) + list(tables):
-        wh.load(name, sources)
+    wh.load_all([*prerequisites, *tables], sources)
     return union_all([wh.row_count(n) for n in tables])
 
 
