@@ -6,7 +6,7 @@ input, not on what is left.
 
 No task sees the whole corpus, so strings that may be equal first have to meet:
 
-* the anchor of a string is the smallest hash among its ``GRAM``-byte parts. Equal strings have
+* the anchor of a string is the smallest hash among its parts of ``GRAMS[0]`` bytes. Equal strings have
   equal anchors, and neighbouring strings mostly share theirs, so a text falls into pieces of a
   few hundred bytes, each under one anchor. Anchors that occur once are done with;
 * equal pieces are counted, not gathered: a piece with a copy is repeated as a whole. One piece
@@ -15,8 +15,9 @@ No task sees the whole corpus, so strings that may be equal first have to meet:
   many anchors at a time. The interval tree of their suffix array gives the maximal repeats
   with all their places;
 * an anchor with very many different pieces, such as the edge of a passage that a third of all
-  texts hold, is not gathered. Its pieces are cut up again with parts as long as the strings
-  themselves, which only have to be counted.
+  texts hold, is not gathered. Its pieces are treated like texts themselves, with longer parts
+  for the anchors. That cuts them finer and sets aside what lies outside the passage, until
+  the parts are as long as the strings and equal strings only have to be counted.
 
 Null and empty texts, and texts shorter than ``LENGTH``, keep all they have. Repeated rows are
 copies of each other. An empty table yields an empty result.
@@ -37,13 +38,14 @@ from starmart.llm.suffix_intervals import Hashes, maximal_repeats
 from starmart.session import StoredCopy
 
 LENGTH = 400
-GRAM = 64
+#: Bytes in the parts that anchors are taken from, for all texts and then for frequent anchors.
+GRAMS = (64, 300, 370, LENGTH)
 #: Bytes handled at a time.
 BLOCK = 1_000_000
 #: Strings in one piece at most; text that repeats a short pattern has few anchors.
 PIECE = 512
 #: Different pieces of an anchor that are compared in one task.
-GATHERED = 500
+GATHERED = 1_000
 
 MARKS = "anchor long, digest binary, place long, at long, size long, twice boolean"
 SPANS = "anchor long, digest binary, first long, last long"
@@ -202,12 +204,12 @@ def _columns(batches: list[pa.RecordBatch]) -> dict[str, pa.Array]:
     return {name: table[name].chunk(0) for name in table.column_names}
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
+def repeated_spans(texts: DataFrame, grams: tuple[int, ...] = GRAMS) -> DataFrame:
     """(place, spans) of the texts (place long, bytes binary) that hold repeated strings.
 
     ``texts`` is read more than once and must give every text the same place each time.
     """
-    marks = StoredCopy(marked(texts, GRAM), "pieces").rows
+    marks = StoredCopy(marked(texts, grams[0]), "pieces").rows
     again = marks.groupBy("anchor").agg(F.count("*").alias("n"), F.max("twice").alias("twice"))
     shared = marks.join(again.where("n > 1 or twice").select("anchor"), "anchor", "left_semi")
     shared = StoredCopy(shared, "shared-pieces").rows
@@ -220,35 +222,29 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
     variety = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("twice").alias("recurs"), F.min("n").alias("least"))
     open_ = kinds.join(variety.where("least = 1 and (kinds > 1 or recurs)"), "anchor")
-    asked = open_.groupBy("place").agg(F.collect_list(F.struct("anchor", "digest", "at", "size", "n", "kinds")).alias("asked"))
+    asked = open_.groupBy("place").agg(F.collect_list(F.struct("anchor", "digest", "at", "size", "kinds")).alias("asked"))
     parts = F.transform(
         "asked",
-        lambda a: F.struct(a.anchor, a.digest, a.n, a.kinds, F.substring("bytes", (a.at + 1).cast("int"), (a.size + LENGTH - 1).cast("int")).alias("bytes")),
+        lambda a: F.struct(a.anchor, a.digest, a.kinds, F.substring("bytes", (a.at + 1).cast("int"), (a.size + LENGTH - 1).cast("int")).alias("bytes")),
     )
-    pieces = StoredCopy(texts.join(asked, "place").select(F.inline(parts)).toDF("anchor", "digest", "n", "kinds", "bytes"), "compared-pieces").rows
+    pieces = StoredCopy(texts.join(asked, "place").select(F.inline(parts)).toDF("anchor", "digest", "kinds", "bytes"), "compared-pieces").rows
 
-    few = repeats_among(pieces.where(F.col("kinds") <= GATHERED))
-    many = pieces.where(F.col("kinds") > GATHERED).withColumn("place", F.monotonically_increasing_id())
-    spans = StoredCopy(whole.union(few).union(counted_strings(many)), "repeated-spans").rows
+    few = F.col("kinds") <= GATHERED
+    spans = whole.union(repeats_among(pieces.where(few if len(grams) > 1 else F.lit(True))))
+    if len(grams) > 1 and not pieces.where(~few).isEmpty():
+        spans = spans.union(repeats_in_frequent(pieces.where(~few), grams[1:]))
+    spans = StoredCopy(spans, "repeated-spans").rows
     found = shared.join(spans, ["anchor", "digest"])
     return found.groupBy("place").agg(
         F.collect_list(F.struct((F.col("at") + F.col("first")).alias("first"), (F.col("at") + F.col("last")).alias("last"))).alias("spans")
     )
 
 
-def counted_strings(pieces: DataFrame) -> DataFrame:
-    """Repeated spans of pieces whose anchors have too many kinds of them for one task.
-
-    Every string of the pieces is counted by itself.
-    """
-    kept = StoredCopy(pieces, "frequent-pieces").rows
-    strings = marked(kept, LENGTH).select("digest", "place", "at", "size")
-    strings = StoredCopy(strings.join(kept.select("place", "n"), "place"), "frequent-strings").rows
-    repeated = strings.groupBy("digest").agg(F.sum("n").alias("total")).where("total > 1").select("digest")
-    found = strings.join(repeated, "digest", "left_semi").select("place", "at", "size")
-    return found.join(kept.select("place", "anchor", "digest"), "place").select(
-        "anchor", "digest", F.col("at").alias("first"), (F.col("at") + F.col("size") + LENGTH - 1).alias("last")
-    )
+def repeats_in_frequent(pieces: DataFrame, grams: tuple[int, ...]) -> DataFrame:
+    """Repeated spans of pieces whose anchors have too many kinds of them for one task."""
+    kept = StoredCopy(pieces.withColumn("place", F.monotonically_increasing_id()), "frequent-pieces").rows
+    found = repeated_spans(kept.select("place", "bytes"), grams).join(kept.select("place", "anchor", "digest"), "place")
+    return found.select("anchor", "digest", F.inline("spans"))
 
 
 def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
