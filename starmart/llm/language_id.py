@@ -241,7 +241,8 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str
     if not counts:
         return Model({})
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, SAMPLE / n))])
-    drawn = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000)) < share[F.col(lang)] * 1_000_000
+    # All bits of the hash count, so that shares far below a millionth are drawn truly.
+    drawn = F.xxhash64(F.lit("sample"), F.col(key)) / F.lit(2.0**64) + 0.5 < share[F.col(lang)]
     samples: dict[str, list[str]] = {k: [] for k in counts}
     for r in rows.where(drawn).select(lang, text).toLocalIterator():
         samples[r[0]].append(r[1])

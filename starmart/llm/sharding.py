@@ -53,27 +53,31 @@ def number_slots(sharded: DataFrame, order: list[str]) -> DataFrame:
 
     Each shard is cut into buckets by a hash of the ``order`` columns, so that no task
     numbers a whole shard; a bucket's first place is the number of rows in those before it.
-    ``sharded`` is read twice.
+    ``sharded`` is read twice. Its other columns may have any name but ``slot``.
     """
+    if "slot" in sharded.columns:
+        raise ValueError("the rows already have a column named slot")
     counts = sharded.groupBy("shard").count().agg(F.max("count"), F.count("*")).first()
     buckets = max(1, (counts[0] or 0) // SLOT_ROWS)
-    rows = sharded.withColumn("bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
+    bucket = F.pmod(F.xxhash64(*order), F.lit(buckets)).alias("bucket")
+    rows = sharded.select(F.struct(*sharded.columns).alias("row"), "shard", bucket)
     sizes = rows.groupBy("shard", "bucket").count()
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     firsts = sizes.select("shard", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
     if buckets * counts[1] <= BROADCAST_ROWS:
         firsts = F.broadcast(firsts)
-    within = F.row_number().over(Window.partitionBy("shard", "bucket").orderBy(*order))
-    return (
-        rows.withColumn("within", within - 1)
-        .join(firsts, ["shard", "bucket"])
-        .withColumn("slot", (F.col("first") + F.col("within")).cast("long"))
-        .drop("bucket", "within", "first")
-    )
+    within = F.row_number().over(Window.partitionBy("shard", "bucket").orderBy(*[f"row.{c}" for c in order]))
+    placed = rows.withColumn("within", within - 1).join(firsts, ["shard", "bucket"])
+    return placed.select("row.*", (F.col("first") + F.col("within")).cast("long").alias("slot"))
 
 
 def write_shards(docs: DataFrame, key: str, shards: int, path: str, files_per_shard: int = 1) -> None:
-    """Writes the rows as Parquet, one folder ``shard=N`` per shard, by several tasks each."""
+    """Writes the rows as Parquet, one folder ``shard=N`` per shard, by several tasks each.
+
+    ``docs`` may not have a column named ``shard`` itself.
+    """
+    if "shard" in docs.columns:
+        raise ValueError("the rows already have a column named shard")
     salt = F.pmod(F.xxhash64(*docs.columns), F.lit(files_per_shard))
     dealt = docs.withColumn("shard", shard_of(F.col(key), shards))
     dealt.repartition(shards * files_per_shard, "shard", salt).write.partitionBy("shard").parquet(path)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm import jobs, sharding
@@ -58,3 +60,21 @@ def test_written_shards_hold_all_rows(spark, tmp_path):
 def test_empty_table(spark):
     rows = spark.createDataFrame([], "doc_id long, shard int")
     assert sharding.number_slots(rows, ["doc_id"]).count() == 0
+
+
+def test_other_columns_stay(spark):
+    rows = spark.range(50).selectExpr("id", "cast(id % 3 as int) as shard", "id + 1 as bucket", "id + 2 as within", "id + 3 as first")
+    got = sharding.number_slots(rows, ["id"]).collect()
+    assert {(r["id"], r["bucket"] - 1, r["within"] - 2, r["first"] - 3) for r in got} == {(i, i, i, i) for i in range(50)}
+    with pytest.raises(ValueError, match="shard"):
+        sharding.write_shards(rows, "id", 4, "unused")
+
+
+def test_result_against_plain_code(spark, tmp_path):
+    rows = odd_rows()
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    got = Counter((r["doc_id"], r["size"], r["text_crc32"]) for r in jobs.document_shards(spark, str(tmp_path)).collect())
+    raws = [(r[0], (r[1] or "").encode()) for r in rows]
+    assert got == Counter((key, len(raw) + 16, zlib.crc32(raw)) for key, raw in raws)
+    for r in jobs.document_shards(spark, str(tmp_path)).collect():
+        assert r["grown_shard"] in (r["shard"], 40)
