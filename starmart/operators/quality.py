@@ -17,7 +17,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, ShortType, ByteType, StringType
+from pyspark.sql.types import ByteType, IntegerType, ShortType, StringType
 
 from ..functions.money import fits_money
 from ..specs import INT_MAX, INT_MIN, TableSpec
