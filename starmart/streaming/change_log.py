@@ -1,25 +1,88 @@
-"""Tables of groups whose values change, kept as a log of changes.
+"""Tables of groups whose values change, kept as a compacted table and a log of changes.
 
 A streaming aggregation in update mode emits, per micro-batch, the groups whose values
 changed, each with its full current value. The log appends them with the number of their
-batch, and a reader takes the latest value of each group. Nothing that was written is ever
-changed or removed, so a load can stop at any point: the replayed batch appends the same
-values under the same number again, which alters no result.
+batch, and a reader takes the latest value of each group.
+
+Every ``COMPACT_AFTER`` batches the current rows are written to a table of their own, a new
+version, and later changes go to an empty log beside it. A reader takes the newest version
+and its log, so it reads the size of the result and a bounded number of batches, however
+many came before.
+
+A load can stop at any point. A version counts only once its row stands in the small table
+of versions, which is written last, in one file. Until then the older version and its log
+hold everything. A replayed batch appends the same values under the same number again, which
+alters no result. Versions are never changed or removed here, so running readers are safe;
+folders of versions older than any reader can be deleted by whoever owns the storage.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 BATCH = "batch"
+#: Batches in a log before its rows are compacted.
+COMPACT_AFTER = 50
+
+#: ``since`` is the first batch of the version's own log; ``rows`` the folder of its compacted table.
+_VERSIONS = StructType().add("since", LongType()).add("rows", StringType())
+
+
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``, empty if nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _newest(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    """First batch and compacted folder of the newest version; (0, None) before the first compaction."""
+    found = _read(spark, f"{path}/versions", _VERSIONS).agg(F.max_by("rows", "since"), F.max("since")).first()
+    return (0, None) if found[1] is None else (found[1], found[0])
 
 
-def append(changes: DataFrame, batch_id: int, path: str) -> None:
-    """Adds the changed groups of one micro-batch to the log at ``path``."""
-    changes.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+def _current(spark: SparkSession, path: str, version: tuple[int, str | None], schema: StructType, keys: list[str]):
+    since, compacted = version
+    logged = StructType([*schema.fields]).add(BATCH, LongType())
+    rows = _read(spark, f"{path}/changes-{since}", logged)
+    if compacted is not None:
+        old = spark.read.schema(schema).parquet(f"{path}/{compacted}")
+        rows = rows.unionByName(old.withColumn(BATCH, F.lit(-1).cast("long")))
+    values = [n for n in schema.fieldNames() if n not in keys]
+    latest_values = [F.max_by(v, BATCH).alias(v) for v in values]
+    return rows.groupBy(*keys).agg(*latest_values).select(*schema.fieldNames())
+
+
+def append(
+    changes: DataFrame,
+    batch_id: int,
+    path: str,
+    schema: StructType,
+    keys: list[str],
+    compact_after: int = COMPACT_AFTER,
+) -> None:
+    """Adds the changed groups of one micro-batch, after compacting a log that is full.
+
+    Batches come in order, from one stream; the last one may come again after a stop.
+    """
+    spark = changes.sparkSession
+    version = _newest(spark, path)
+    if batch_id >= version[0] + compact_after:
+        rows = f"rows-{batch_id}-{uuid.uuid4().hex[:10]}"
+        _current(spark, path, version, schema, keys).write.parquet(f"{path}/{rows}")
+        named = spark.createDataFrame([(batch_id, rows)], _VERSIONS)
+        named.coalesce(1).write.mode("append").parquet(f"{path}/versions")
+        version = (batch_id, rows)
+    logged = changes.select(*schema.fieldNames(), F.lit(batch_id).cast("long").alias(BATCH))
+    logged.write.mode("append").parquet(f"{path}/changes-{version[0]}")
 
 
 def latest(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
@@ -28,12 +91,4 @@ def latest(spark: SparkSession, path: str, schema: StructType, keys: list[str])
     NULL is a key value like any other. Every value column is aggregated on its own, which
     keeps the aggregation hashed and lets tasks drop outdated rows before the shuffle.
     """
-    logged = StructType([*schema.fields]).add(BATCH, LongType())
-    try:
-        log = spark.read.schema(logged).parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        log = spark.createDataFrame([], logged)
-    values = [n for n in schema.fieldNames() if n not in keys]
-    return log.groupBy(*keys).agg(*[F.max_by(v, BATCH).alias(v) for v in values])
+    return _current(spark, path, _newest(spark, path), schema, keys)

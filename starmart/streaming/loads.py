@@ -15,7 +15,7 @@ The loads form a chain of queries, each reading the table that the one before wr
 * :func:`start_fact_sales` resolves the dated lines against the static dimensions
   and appends the line-level sales fact.
 * :func:`start_product_totals` and :func:`start_order_totals` keep exact sums per day and
-  product, and per order, in logs of changed groups (:mod:`starmart.streaming.change_log`).
+  product, and per order, in tables of changing groups (:mod:`starmart.streaming.change_log`).
   No day is ever closed: a late line updates its day whenever it comes.
 * :func:`daily_product_sales`, :func:`daily_supplier_purchases` and
   :func:`daily_customer_sales` read the daily facts from these sums. Products and customers
@@ -52,9 +52,11 @@ FACT_SALES_DDL = (
     "shipper_id int, supplier_id int, quantity_sold int, unit_price decimal(10,2), discount float, "
     "total_amount decimal(10,2), tax_amount decimal(10,2)"
 )
-# Exact sums that the daily facts are read from.
+# Exact sums that the daily facts are read from, and the columns that they are kept by.
 PRODUCT_TOTALS_DDL = "order_date date, product_id bigint, quantity bigint, net decimal(38,14)"
+PRODUCT_TOTALS_KEYS = ["order_date", "product_id"]
 ORDER_TOTALS_DDL = "order_date date, customer_id string, order_id bigint, quantity bigint, net decimal(38,14)"
+ORDER_TOTALS_KEYS = ["order_date", "customer_id", "order_id"]
 
 
 def schema(ddl: str) -> StructType:
@@ -212,6 +214,7 @@ def start_fact_sales(
 def _start_totals(
     spark: SparkSession,
     dated_path: str,
+    ddl: str,
     keys: list[str],
     out: StreamFolder,
     trigger: dict | None,
@@ -222,7 +225,7 @@ def _start_totals(
     totals = dated.groupBy(*keys).agg(F.sum("quantity").alias("quantity"), F.sum(net).alias("net"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        change_log.append(batch, batch_id, out.table)
+        change_log.append(batch, batch_id, out.table, schema(ddl), keys)
 
     w = totals.writeStream.outputMode("update").option("checkpointLocation", out.checkpoint).foreachBatch(write)
     return _trigger(w, trigger).start()
@@ -232,19 +235,19 @@ def start_product_totals(
     spark: SparkSession, dated_path: str, out: StreamFolder, trigger: dict | None = None, max_files: int | None = None
 ) -> StreamingQuery:
     """Keeps the exact quantity and revenue per order date and product."""
-    return _start_totals(spark, dated_path, ["order_date", "product_id"], out, trigger, max_files)
+    return _start_totals(spark, dated_path, PRODUCT_TOTALS_DDL, PRODUCT_TOTALS_KEYS, out, trigger, max_files)
 
 
 def start_order_totals(
     spark: SparkSession, dated_path: str, out: StreamFolder, trigger: dict | None = None, max_files: int | None = None
 ) -> StreamingQuery:
     """Keeps the exact quantity and revenue per order, with its date and customer."""
-    return _start_totals(spark, dated_path, ["order_date", "customer_id", "order_id"], out, trigger, max_files)
+    return _start_totals(spark, dated_path, ORDER_TOTALS_DDL, ORDER_TOTALS_KEYS, out, trigger, max_files)
 
 
 def daily_product_sales(spark: SparkSession, totals: StreamFolder, products: DataFrame) -> DataFrame:
     """Per order date and known product: quantity, and revenue rounded to cents once."""
-    rows = change_log.latest(spark, totals.table, schema(PRODUCT_TOTALS_DDL), ["order_date", "product_id"])
+    rows = change_log.latest(spark, totals.table, schema(PRODUCT_TOTALS_DDL), PRODUCT_TOTALS_KEYS)
     return dimension_filter(rows, products, "product_id").select(
         "order_date",
         F.col("product_id").cast("int"),
@@ -258,7 +261,7 @@ def daily_supplier_purchases(spark: SparkSession, totals: StreamFolder, products
 
     Products without a supplier form a group of their own.
     """
-    rows = change_log.latest(spark, totals.table, schema(PRODUCT_TOTALS_DDL), ["order_date", "product_id"])
+    rows = change_log.latest(spark, totals.table, schema(PRODUCT_TOTALS_DDL), PRODUCT_TOTALS_KEYS)
     supplied = rows.join(products.select("product_id", "supplier_id"), "product_id")
     by_product = supplied.groupBy("order_date", "supplier_id", "product_id").agg(F.sum("net").alias("net"))
     return by_product.groupBy("order_date", F.col("supplier_id").cast("int").alias("supplier_id")).agg(
@@ -272,8 +275,7 @@ def daily_customer_sales(spark: SparkSession, totals: StreamFolder, customers: D
 
     An order counts once however many of its lines arrive, and when.
     """
-    keys = ["order_date", "customer_id", "order_id"]
-    rows = change_log.latest(spark, totals.table, schema(ORDER_TOTALS_DDL), keys)
+    rows = change_log.latest(spark, totals.table, schema(ORDER_TOTALS_DDL), ORDER_TOTALS_KEYS)
     return dimension_filter(rows, customers, "customer_id").groupBy("order_date", "customer_id").agg(
         to_money(F.sum("net"), "total_amount").alias("total_amount"),
         F.sum("quantity").cast("int").alias("total_quantity"),

@@ -11,6 +11,8 @@ import uuid
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 from starmart.session import shared_dir
 from starmart.streaming import change_log, loads, refresh
@@ -101,18 +103,63 @@ def test_daily_product_sales(spark, tmp_path):
     assert again == want
 
 
+LOG_SCHEMA = StructType().add("day", IntegerType()).add("item", IntegerType()).add("n", LongType())
+LOG_KEYS = ["day", "item"]
+
+
+def logged_rows(spark, path):
+    return Counter(tuple(r) for r in change_log.latest(spark, path, LOG_SCHEMA, LOG_KEYS).collect())
+
+
+def log_batch(spark, path, rows, batch_id, **options):
+    change_log.append(spark.createDataFrame(rows, LOG_SCHEMA), batch_id, path, LOG_SCHEMA, LOG_KEYS, **options)
+
+
 def test_stopped_batch_is_replayed_without_loss(spark, tmp_path):
     """A batch that stopped after writing some of its rows is written again as a whole."""
     path = str(tmp_path / "log")
-    ddl = loads.schema("day int, item int, n bigint")
-    rows = [(1, 10, 5), (1, 11, 7), (1, None, 2)]
-    assert change_log.latest(spark, path, ddl, ["day", "item"]).collect() == []
-    change_log.append(spark.createDataFrame(rows, ddl), 0, path)
+    assert not logged_rows(spark, path)
+    log_batch(spark, path, [(1, 10, 5), (1, 11, 7), (1, None, 2)], 0)
     changed = [(1, 10, None), (1, None, 3), (2, 10, 1)]
-    change_log.append(spark.createDataFrame(changed[:1], ddl), 1, path)
-    change_log.append(spark.createDataFrame(changed, ddl), 1, path)
-    got = Counter(tuple(r) for r in change_log.latest(spark, path, ddl, ["day", "item"]).collect())
-    assert got == Counter([(1, 11, 7), *changed])
+    log_batch(spark, path, changed[:1], 1)
+    log_batch(spark, path, changed, 1)
+    assert logged_rows(spark, path) == Counter([(1, 11, 7), *changed])
+
+
+def test_compaction_keeps_the_latest_rows_and_bounds_what_is_read(spark, tmp_path):
+    path = str(tmp_path / "log")
+    want = {}
+    for batch in range(8):
+        rows = [(1, 10, batch), (batch, None, batch), (2, 11, None if batch % 2 else batch)]
+        log_batch(spark, path, rows, batch, compact_after=3)
+        want.update({r[:2]: r for r in rows})
+        assert logged_rows(spark, path) == Counter(want.values())
+    files = change_log.latest(spark, path, LOG_SCHEMA, LOG_KEYS).inputFiles()
+    folders = {f.split("/")[-2].rsplit("-", 1)[0] if "/rows-" in f else f.split("/")[-2] for f in files}
+    assert folders == {"rows-6", "changes-6"}
+
+
+@pytest.mark.parametrize("stop_at", ["rows-", "versions", "changes-2"])
+def test_stop_during_compaction_loses_nothing(spark, tmp_path, monkeypatch, stop_at):
+    """The load stops before or after each of the compaction's writes, then runs the batch again."""
+    path = str(tmp_path / "log")
+    log_batch(spark, path, [(1, 10, 1), (1, 11, 1)], 0, compact_after=2)
+    log_batch(spark, path, [(1, 11, 2)], 1, compact_after=2)
+    before = Counter([(1, 10, 1), (1, 11, 2)])
+    write = DataFrameWriter.parquet
+
+    def stopping(writer, target, *args, **options):
+        if target.startswith(f"{path}/{stop_at}"):
+            raise InterruptedError(target)
+        write(writer, target, *args, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", stopping)
+        with pytest.raises(InterruptedError):
+            log_batch(spark, path, [(1, 10, 3)], 2, compact_after=2)
+    assert logged_rows(spark, path) == before
+    log_batch(spark, path, [(1, 10, 3)], 2, compact_after=2)
+    assert logged_rows(spark, path) == Counter([(1, 10, 3), (1, 11, 2)])
 
 
 def test_daily_customer_sales(spark, tmp_path):
