@@ -19,7 +19,7 @@ from .operators import conform as conform_ops
 from .operators import joins
 from .operators.keys import surrogate_key as number_rows
 from .operators.quality import LoadRejected, union_all
-from .plans import analyses, checks, daily_refresh, reports
+from .plans import analyses, checks, daily_refresh, operations, reports
 from .plans.dimensions import dim_calendar_raw, dim_customer_raw, dim_product_raw, dimension_rows
 from .plans.facts import fact_raw, fact_rows, fact_sales_by_ship_date_raw, per_order, with_wide_generated
 from .plans.warehouse import (
@@ -39,6 +39,8 @@ SKETCH_SIZE = 14
 APPEND_SPLIT_DATE = datetime.date(2025, 1, 1)
 # Loads from this time on are applied to the stored daily facts by the refresh job.
 REFRESH_FROM = datetime.datetime(2026, 7, 1)
+# Orders from this day on must be in the load logs.
+LOGGED_FROM = datetime.date(2025, 1, 1)
 
 
 def _src(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -595,6 +597,37 @@ def late_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.late_line_report(logs["line_loads"], logs["header_loads"], headers)
 
 
+def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose header or lines were never loaded, or loaded but not in the source."""
+    s = _src(spark, source_dir) | read_load_logs(spark, source_dir)
+    return operations.load_reconciliation(
+        s["order_headers"], s["order_details"], s["header_loads"], s["line_loads"], LOGGED_FROM
+    )
+
+
+def order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders taken, shipped, open and overdue at the end of every day, with their revenue."""
+    s = _src(spark, source_dir)
+    return operations.order_backlog(s["order_headers"], s["order_details"])
+
+
+def replenishment_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products that run short, with their supplier and how many to order."""
+    s = _src(spark, source_dir)
+    return operations.replenishment_plan(s["products"], s["suppliers"], s["order_details"], s["order_headers"])
+
+
+def revenue_leakage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What price cuts and discounts cost per month and employee."""
+    return operations.revenue_leakage(_src(spark, source_dir))
+
+
+def customer_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery addresses of each customer, with the days from and to which they held."""
+    s = _src(spark, source_dir)
+    return operations.customer_address_history(s["order_headers"], s["customers"])
+
+
 def rejected_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the lines that the sales fact drops to a quarantine table, with the reasons."""
     wh = Warehouse.fresh(spark, "quarantine")
