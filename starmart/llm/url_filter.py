@@ -68,28 +68,26 @@ def run_scores(runs: DataFrame) -> DataFrame:
     """
     sides = ("allowed", "blocked")
     lengths = F.explode(F.sequence(F.lit(0), F.lit(ORDER))).alias("k")
-    tails = runs.select("*", lengths).select("run", "k", F.expr("right(run, k + 1)").alias("tail"), *sides)
-    counts = tails.groupBy("tail").agg(*[F.sum(s).alias(s) for s in sides])
-    contexts = counts.groupBy(F.expr("left(tail, char_length(tail) - 1)").alias("context")).agg(
+    tails = runs.select(lengths, "run", *sides).groupBy("k", F.expr("right(run, k + 1)").alias("run"))
+    counts = tails.agg(*[F.sum(s).alias(s) for s in sides]).withColumn("context", F.expr("left(run, k)"))
+    contexts = counts.groupBy("context").agg(
         *[F.sum(s).alias(f"{s}_total") for s in sides],
         *[F.sum((F.col(s) > 0).cast("long")).alias(f"{s}_kinds") for s in sides],
     )
-    levels = (
-        tails.select("run", "k", "tail", F.expr("left(tail, k)").alias("context"))
-        .join(counts, "tail")
-        .join(contexts, "context")
-        .groupBy("run")
-        .agg(F.sort_array(F.collect_list(F.struct("k", *counts.columns[1:], *contexts.columns[1:]))).alias("levels"))
-    )
-
-    def probability(side: str) -> Column:
-        def mix(shorter: Column, level: Column) -> Column:
-            kinds = F.greatest(level[f"{side}_kinds"], F.lit(1))
-            return (level[side] + kinds * shorter) / (level[f"{side}_total"] + kinds)
+    levels = counts.join(contexts, "context").checkpoint()
 
-        return F.aggregate("levels", F.lit(1.0 / ALPHABET), mix)
+    def mixed(side: str, shorter: Column) -> Column:
+        kinds = F.greatest(f"{side}_kinds", F.lit(1))
+        return ((F.col(side) + kinds * shorter) / (F.col(f"{side}_total") + kinds)).alias(side)
 
-    return levels.select("run", (F.ln(probability("allowed")) - F.ln(probability("blocked"))).alias("ratio"))
+    # Each context length builds on the next shorter one. No key then has more rows than there
+    # are characters, while runs joined to all their ends would meet at the few shortest ones.
+    scores = levels.where("k = 0").select("run", *[mixed(s, F.lit(1.0 / ALPHABET)) for s in sides])
+    for k in range(1, ORDER + 1):
+        ends = scores.select(F.col("run").alias("end"), *[F.col(s).alias(f"{s}_shorter") for s in sides])
+        level = levels.where(F.col("k") == k).join(ends, F.expr(f"right(run, {k})") == F.col("end"))
+        scores = level.select("run", *[mixed(s, F.col(f"{s}_shorter")) for s in sides])
+    return scores.select("run", (F.ln("allowed") - F.ln("blocked")).alias("ratio"))
 
 
 def best_threshold(bins: list[tuple[float, int, int]]) -> float:
@@ -145,11 +143,10 @@ def judge(pages: DataFrame, allow: list[str], block: list[str], url: str = "url"
         .agg(F.sum(F.when(F.col("good"), F.col("n")).otherwise(0)), F.sum(F.when(~F.col("good"), F.col("n")).otherwise(0)))
     )
     threshold = best_threshold([tuple(r) for r in bins.collect()])
-    unruled = scored.where("good is null").select(F.col("text").alias("address"), "score")
+    unruled = scored.where("good is null").select("text", "score")
     by_rule = F.when(F.col("rule").isin(allow), "allow").when(F.col("rule").isNotNull(), "block")
     by_score = F.when(F.col("score") >= threshold, "allow").otherwise("block")
-    return (
-        ruled.withColumn("address", F.when(F.col("rule").isNull(), F.col("text")))
-        .join(unruled, "address", "left")
-        .select("row", "host", "path", "rule", "score", F.coalesce(by_rule, by_score).alias("verdict"))
+    # A text with a rule is not among the unruled ones, so it finds no score.
+    return ruled.join(unruled, "text", "left").select(
+        "row", "host", "path", "rule", "score", F.coalesce(by_rule, by_score).alias("verdict")
     )
