@@ -24,22 +24,33 @@ from pyspark.sql import functions as F
 WORD_GAP = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 
-#: Frequent function words of English, German, French and Spanish. Running prose of more
-#: than a few sentences holds several of them; lists, tables and word salad hold few.
+#: Frequent function words of English, German, French, Spanish, Italian, Portuguese, Dutch,
+#: Swedish, Polish, Russian and Ukrainian. Running prose of more than a few sentences holds
+#: several of them; lists, tables and word salad hold few.
 COMMON_WORDS = (
     "the of and to in is that for it was on with as by this from "
     "der die das und ist ein eine nicht mit von zu auf den im für "
     "le la les de des et un une est que pour dans en qui au "
-    "el los del y por con no se las una como para su lo al"
+    "el los del y por con no se las una como para su lo al "
+    "il di che è per non sono con della gli "
+    "que não uma os em do da com mais ao "
+    "het een van dat niet op te zijn met voor "
+    "och att det som på är av för inte till "
+    "na się nie do że jest to jak przez oraz "
+    "и в не на что с по это как из "
+    "і у не що та від до це як за"
 ).split()
 
+#: Letters of scripts that none of these languages uses.
+OTHER_LETTERS = r"[\p{L}&&[^\p{IsLatin}\p{IsCyrillic}]]"
+
 #: rule: (condition for a bad vote, condition for a good vote); neither means abstain.
 RULES = {
     "symbols": ("n_symbols > 0.2 * n_words", "n_symbols < 0.05 * n_words"),
     "repeated_phrases": ("n_repeat_words > 0.3 * n_words", "n_repeat_words < 0.1 * n_words"),
     "repeated_lines": ("n_dup_lines > 0.3 * n_lines", "n_dup_lines < 0.1 * n_lines"),
     "capitals": ("n_capital_runs > 0.3 * n_words", "n_capital_runs < 0.1 * n_words"),
-    "common_words": ("n_common_words < 2", "n_common_words > 4"),
+    "common_words": ("n_common_words < 2 and n_other_letters < 0.1 * word_chars", "n_common_words > 4"),
     "word_length": (
         "word_chars < 3 * n_words or word_chars > 10 * n_words",
         "word_chars between 4 * n_words and 8 * n_words",
@@ -64,6 +75,7 @@ MEASURES = [
     "n_repeat_words",
     "n_capital_runs",
     "n_common_words",
+    "n_other_letters",
 ]
 
 
@@ -110,6 +122,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
                 .alias("n_repeat_words"),
                 F.regexp_count("t", F.lit(r"\p{Lu}{2,}")).cast("long").alias("n_capital_runs"),
                 F.size(F.array_intersect("words", common)).cast("long").alias("n_common_words"),
+                F.regexp_count("t", F.lit(OTHER_LETTERS)).cast("long").alias("n_other_letters"),
             ).alias("measures"),
         )
     )
