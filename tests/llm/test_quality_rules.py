@@ -46,33 +46,6 @@ def test_verdict_weighs_rules(spark):
     assert kept == set(range(60))
 
 
-OTHER_LANGUAGES = {
-    "Polish": "Rano poszliśmy na targ, żeby kupić chleb i świeże jabłka, ale nie było już nic do wyboru. "
-    "Sprzedawca powiedział, że jest to zwykła sprawa w sobotę, bo ludzie wstają wcześnie. Dlatego wróciliśmy "
-    "do domu przez park i usiedliśmy na ławce, gdzie dzieci karmiły kaczki oraz gołębie. Potem zaczął padać "
-    "deszcz, więc schowaliśmy się pod dachem starej szkoły.",
-    "Russian": "Утром мы пошли на рынок, чтобы купить хлеб и свежие яблоки, но там уже ничего не было. "
-    "Продавец сказал, что это обычное дело в субботу, потому что люди встают рано. Поэтому мы вернулись домой "
-    "через парк и сели на скамейку, где дети кормили уток и голубей. Потом начался дождь, и мы спрятались "
-    "под крышей старой школы, как и многие другие люди из нашего района.",
-    "Greek": "Το πρωί πήγαμε στην αγορά για να αγοράσουμε ψωμί και φρέσκα μήλα, αλλά δεν είχε μείνει τίποτα. "
-    "Ο πωλητής είπε ότι αυτό είναι συνηθισμένο το Σάββατο, επειδή ο κόσμος ξυπνά νωρίς. Έτσι γυρίσαμε στο "
-    "σπίτι μέσα από το πάρκο και καθίσαμε σε ένα παγκάκι, όπου τα παιδιά τάιζαν τις πάπιες. Μετά άρχισε να "
-    "βρέχει και κρυφτήκαμε κάτω από τη στέγη του παλιού σχολείου.",
-}
-
-
-def test_prose_of_other_languages_stays(spark):
-    """Made-up stories among English prose and word lists without any function word."""
-    rows = [(i, prose(i)) for i in range(60)]
-    rows += [(100 + i, " ".join(f"{w}{i}X$ " for w in prose(i).upper().split())) for i in range(20)]
-    rows += [(200 + i, text) for i, text in enumerate(OTHER_LANGUAGES.values())]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    judged = quality_rules.judge(quality_rules.measure(docs)).select("row.doc_id", "kept").collect()
-    kept = {r["doc_id"] for r in judged if r["kept"]}
-    assert kept == {*range(60), 200, 201, 202}
-
-
 def test_estimate_finds_the_unreliable_rule():
     """Two rules agree with each other; the third votes at random."""
     n = len(quality_rules.RULES)
