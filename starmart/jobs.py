@@ -19,7 +19,7 @@ from .operators import conform as conform_ops
 from .operators import joins
 from .operators.keys import surrogate_key as number_rows
 from .operators.quality import LoadRejected, union_all
-from .plans import analyses, checks, daily_refresh, operations, reports
+from .plans import analyses, checks, daily_refresh, forecasts, operations, reports
 from .plans.dimensions import dim_calendar_raw, dim_customer_raw, dim_product_raw, dimension_rows
 from .plans.facts import fact_raw, fact_rows, fact_sales_by_ship_date_raw, per_order, with_wide_generated
 from .plans.warehouse import (
@@ -617,6 +617,18 @@ def replenishment_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     return operations.replenishment_plan(s["products"], s["suppliers"], s["order_details"], s["order_headers"])
 
 
+def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly sales of each product, forecast for the next twelve weeks and tested on the last twelve."""
+    s = _src(spark, source_dir)
+    return forecasts.product_demand(s["order_details"], s["order_headers"], s["products"])
+
+
+def customer_reorder_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each customer is to order again within 91 days."""
+    s = _src(spark, source_dir)
+    return forecasts.customer_reorder_risk(s["order_headers"], s["customers"])
+
+
 def revenue_leakage(spark: SparkSession, source_dir: str) -> DataFrame:
     """What price cuts and discounts cost per month and employee."""
     return operations.revenue_leakage(_src(spark, source_dir))
