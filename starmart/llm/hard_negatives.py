@@ -203,7 +203,11 @@ def searched(anchors: Block, rows: Block, chosen: np.ndarray, least: np.ndarray)
 
 
 def compared(anchors: DataFrame, blocks: DataFrame, n_blocks: int, search) -> DataFrame:
-    """Every anchor block against every row block; ``search`` finds the rows to keep."""
+    """Every anchor block against every row block; ``search`` finds the rows to keep.
+
+    The pairs of blocks meet in a shuffle. Spark takes packed blocks for small rows, and would
+    otherwise send a copy of all anchors per row block through the driver to every executor.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,7 +225,7 @@ def compared(anchors: DataFrame, blocks: DataFrame, n_blocks: int, search) -> Da
 
     named = anchors.select(*[F.col(c).alias(f"a_{c}") for c in anchors.columns])
     spread = named.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    return spread.join(blocks, "block").mapInArrow(run, FOUND)
+    return spread.join(blocks.hint("shuffle_hash"), "block").mapInArrow(run, FOUND)
 
 
 def first_of(found: DataFrame, k: int) -> DataFrame:

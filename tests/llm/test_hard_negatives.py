@@ -70,3 +70,12 @@ def test_table_of_vectors(spark, small_dir):
         label = (r["label"] + 1) % 10 if r["vec_id"] % 7 == 0 else r["label"]
         rows.append((r["vec_id"], label, [int(np.floor(256 * x)) for x in r["embedding"]]))
     assert got == plain(rows, 50)
+
+
+def test_anchors_are_not_sent_through_the_driver(spark, capsys):
+    """Packed blocks are few rows but large ones, however small Spark takes their tables to be."""
+    rows = spark.createDataFrame(clustered(60, 3), SCHEMA).withColumn("place", F.col("id"))
+    blocks = hard_negatives.pack(rows.withColumn("targets", F.array().cast("array<double>")), 30)
+    hard_negatives.compared(blocks, blocks, 2, None).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
