@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starmart import specs
-from starmart.plans import checks
+from starmart.plans import checks, warehouse
 from starmart.plans.warehouse import (
     CUSTOMER_MART,
     PRODUCT_MART,
@@ -16,6 +16,7 @@ from starmart.plans.warehouse import (
     rebuild_marts,
     stage_all,
 )
+from starmart.session import StoredCopy
 from starmart.sources.tables import read_sources
 
 from .builders import day, frame, header, line
@@ -165,3 +166,19 @@ def test_snapshots_are_exact_copies(spark, odd_dir):
     for feed, df in sources.items():
         assert staged[feed].schema.simpleString() == df.schema.simpleString()
         assert rows(staged[feed].drop("picture")) == rows(df.drop("picture"))
+
+
+def test_computed_columns_are_not_stored_before_the_load(spark, monkeypatch):
+    """They follow from the other columns, so the batch goes to storage and through its numbering without them."""
+    stored = {}
+
+    def copy(df, purpose):
+        stored[purpose] = df.columns
+        return StoredCopy(df, purpose)
+
+    monkeypatch.setattr(warehouse, "StoredCopy", copy)
+    wh = Warehouse.fresh(spark, "test")
+    wh.load_all([*[d.name for d in specs.DIMENSIONS], "fact_sales"], feeds(spark))
+    loaded = wh.read("fact_sales")
+    assert loaded.count() and loaded.where("total_amount is null or tax_amount is null").isEmpty()
+    assert not {"total_amount", "tax_amount"} & set(stored["fact_sales"])
