@@ -6,6 +6,7 @@ import pytest
 
 from starmart import specs
 from starmart.plans import checks, warehouse
+from starmart.plans.facts import fact_raw
 from starmart.plans.warehouse import (
     CUSTOMER_MART,
     PRODUCT_MART,
@@ -191,3 +192,23 @@ def test_computed_columns_are_not_stored_before_the_load(spark, monkeypatch):
     loaded = wh.read("fact_sales")
     assert loaded.count() and loaded.where("total_amount is null or tax_amount is null").isEmpty()
     assert not {"total_amount", "tax_amount"} & set(stored["fact_sales"])
+
+
+def test_daily_facts_share_the_shuffle_of_the_lines(spark, capsys):
+    """A query that reads the supplier and the product fact shuffles lines and headers once each."""
+    sources = feeds(spark)
+    calendar = checks.calendar_rows(sources)
+    amounts = [("fact_supplier_purchases", "total_purchase_amount"), ("fact_product_sales", "total_sales")]
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        facts = [fact_raw(name, sources, calendar).select("date_id", amount) for name, amount in amounts]
+        facts[0].union(facts[1]).explain()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    plan = capsys.readouterr().out
+    reused = [line for line in plan.splitlines() if "ReusedExchange" in line]
+    assert any("unit_price" in line for line in reused), plan
