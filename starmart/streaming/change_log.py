@@ -1,8 +1,8 @@
 """Tables of groups whose values change, kept as a compacted table and a log of changes.
 
-A streaming aggregation in update mode emits, per micro-batch, the groups whose values
-changed, each with its full current value. The log appends them with the number of their
-batch, and a reader takes the latest value of each group.
+Each micro-batch brings the groups whose values changed, each with its full current value. The
+log appends them with the number of their batch, and a reader takes the latest value of each
+group. :func:`add` makes the current values of sums from the stored ones and a batch's own.
 
 Every ``COMPACT_AFTER`` batches the current rows are written to a table of their own, a new
 version, and later changes go to an empty log beside it. A reader takes the newest version
@@ -20,11 +20,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
+from .batch_table import read_or_empty
+
 BATCH = "batch"
 #: Batches in a log before its rows are compacted.
 COMPACT_AFTER = 50
@@ -33,26 +34,25 @@ COMPACT_AFTER = 50
 _VERSIONS = StructType().add("since", LongType()).add("rows", StringType())
 
 
-def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet table at ``path``, empty if nothing was written yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def _newest(spark: SparkSession, path: str) -> tuple[int, str | None]:
     """First batch and compacted folder of the newest version; (0, None) before the first compaction."""
-    found = _read(spark, f"{path}/versions", _VERSIONS).agg(F.max_by("rows", "since"), F.max("since")).first()
+    found = read_or_empty(spark, f"{path}/versions", _VERSIONS).agg(F.max_by("rows", "since"), F.max("since")).first()
     return (0, None) if found[1] is None else (found[1], found[0])
 
 
-def _current(spark: SparkSession, path: str, version: tuple[int, str | None], schema: StructType, keys: list[str]):
+def _current(
+    spark: SparkSession,
+    path: str,
+    version: tuple[int, str | None],
+    schema: StructType,
+    keys: list[str],
+    before: int | None = None,
+) -> DataFrame:
     since, compacted = version
     logged = StructType([*schema.fields]).add(BATCH, LongType())
-    rows = _read(spark, f"{path}/changes-{since}", logged)
+    rows = read_or_empty(spark, f"{path}/changes-{since}", logged)
+    if before is not None:
+        rows = rows.where(F.col(BATCH) < before)
     if compacted is not None:
         old = spark.read.schema(schema).parquet(f"{path}/{compacted}")
         rows = rows.unionByName(old.withColumn(BATCH, F.lit(-1).cast("long")))
@@ -85,6 +85,21 @@ def append(
     logged.write.mode("append").parquet(f"{path}/changes-{version[0]}")
 
 
+def add(sums: DataFrame, batch_id: int, path: str, schema: StructType, keys: list[str]) -> None:
+    """Adds one micro-batch's own sums per group to the stored ones.
+
+    Only groups in ``sums`` are written. What a stopped run of the same batch left in the log is
+    not counted.
+    """
+    spark = sums.sparkSession
+    stored = _current(spark, path, _newest(spark, path), schema, keys, before=batch_id)
+    both = sums.withColumn("changed", F.lit(True)).unionByName(stored.withColumn("changed", F.lit(False)))
+    values = [n for n in schema.fieldNames() if n not in keys]
+    totals = both.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values], F.bool_or("changed").alias("changed"))
+    changed = totals.where("changed").select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    append(changed, batch_id, path, schema, keys)
+
+
 def latest(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
     """The current row of each group (empty before the first batch).
 

@@ -8,10 +8,10 @@ The loads form a chain of queries, each reading the table that the one before wr
 
 * :func:`start_snapshot` appends every new line file to the line snapshot.
 * :func:`start_dated_lines` joins the line stream to the header stream on
-  ``order_id``. Neither side is bounded by a watermark, so a line that arrives before
-  its header waits in the join's state until the header comes, however late, and a
-  header waits for lines added to its order later. The join writes each matched line
-  once to the dated-lines table; its file sink commits a batch's files atomically.
+  ``order_id``. Every row that arrives is stored, and each micro-batch joins its new lines to all
+  headers so far and its new headers to all earlier lines. So a line that arrives before its
+  header is matched when the header comes, however late, and a header meets lines added to its
+  order later. Each matched line is written once to the dated-lines table.
 * :func:`start_fact_sales` resolves the dated lines against the static dimensions
   and appends the line-level sales fact.
 * :func:`start_product_totals` and :func:`start_order_totals` keep exact sums per day and
@@ -21,16 +21,16 @@ The loads form a chain of queries, each reading the table that the one before wr
   :func:`daily_customer_sales` read the daily facts from these sums. Products and customers
   are joined there, to groups instead of lines, so a best seller's lines never meet in one task.
 
-Spark allows a stream-stream join only in append mode, which is why the join writes
-a table that the aggregates read as a stream instead of aggregating in the same
-query. The join and aggregation state grow with the data, as keeping every day open
-requires; on a cluster the RocksDB state store provider keeps it on local disk with
-its changes checkpointed to shared storage.
+No day may be closed and no line dropped for being late, so what a later row may meet grows with
+the data. It is therefore kept in Parquet tables that joins and aggregations read in parts
+(:mod:`starmart.streaming.batch_table`), not in state stores, which would hold every line in the
+executors' memory or look it up row by row.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +39,15 @@ from pyspark.sql.types import StructType
 
 from ..functions.money import net_amount, tax_amount, to_money
 from ..operators.joins import dimension_filter, resolved_products
+from ..session import size_shuffles
 from ..sources.tables import source_schema
-from . import change_log
+from . import batch_table, change_log
 
+# Rows of both feeds as they are stored for later matches; ``feed`` names the one that a row is from.
+ARRIVALS_DDL = (
+    "feed string, order_id bigint, product_id bigint, unit_price decimal(10,2), quantity int, discount float, "
+    "customer_id string, employee_id bigint, ship_via bigint, order_date date"
+)
 # Columns and types of the streaming results.
 DATED_LINES_DDL = (
     "order_id bigint, product_id bigint, unit_price decimal(10,2), quantity int, discount float, "
@@ -73,6 +79,10 @@ class StreamFolder:
     def table(self) -> str:
         return f"{self.root}/table"
 
+    @property
+    def arrivals(self) -> str:
+        return f"{self.root}/arrivals"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
@@ -94,14 +104,6 @@ def read_feed(spark: SparkSession, path: str, feed: str, max_files: int | None =
     return reader.parquet(path)
 
 
-def read_table_stream(spark: SparkSession, path: str, ddl: str, max_files: int | None = None) -> DataFrame:
-    """A stream of the rows committed to a table written by another query."""
-    reader = spark.readStream.schema(schema(ddl))
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
-
-
 def run_to_end(query: StreamingQuery) -> None:
     """Waits for a query started with an ``availableNow`` trigger; raises its error."""
     query.awaitTermination()
@@ -147,6 +149,30 @@ def dated_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return joined.select(*schema(DATED_LINES_DDL).fieldNames())
 
 
+def _of(arrivals: DataFrame, feed: str) -> DataFrame:
+    return arrivals.where(F.col("feed") == feed)
+
+
+def _near(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored rows whose order lies between the first and last order of ``new``.
+
+    No other can match. Files of other orders are skipped by their statistics.
+    """
+    return stored.where(F.col("order_id").between(*new.agg(F.min("order_id"), F.max("order_id")).first()))
+
+
+def newly_matched(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """Matches of lines and headers of which at least one is new, each once.
+
+    Lines that no header can match yet are not shuffled.
+    """
+    lines, headers = _of(new, "lines"), _of(new, "headers")
+    known = _near(_of(earlier, "headers"), lines).unionByName(headers)
+    pairs = [(lines, known), (_near(_of(earlier, "lines"), headers), headers)]
+    matched = [dated_lines(x, h) for x, h in pairs if not (h.isEmpty() or x.isEmpty())]
+    return reduce(DataFrame.unionByName, matched, new.sparkSession.createDataFrame([], schema(DATED_LINES_DDL)))
+
+
 def start_dated_lines(
     spark: SparkSession,
     lines_path: str,
@@ -155,11 +181,41 @@ def start_dated_lines(
     trigger: dict | None = None,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Starts the stream-stream join of lines and headers into ``out.table``."""
-    lines = read_feed(spark, lines_path, "order_details", max_files)
-    headers = read_feed(spark, headers_path, "order_headers", max_files)
-    w = dated_lines(lines, headers).writeStream.format("parquet").option("checkpointLocation", out.checkpoint)
-    return _trigger(w, trigger).start(out.table)
+    """Starts the join of the line and header streams into ``out.table``."""
+    lines = read_feed(spark, lines_path, "order_details", max_files).withColumn("feed", F.lit("lines"))
+    headers = read_feed(spark, headers_path, "order_headers", max_files).withColumn("feed", F.lit("headers"))
+    names = schema(ARRIVALS_DDL).fieldNames()
+    both = lines.select(*[c for c in names if c in lines.columns]).unionByName(
+        headers.select(*[c for c in names if c in headers.columns]), allowMissingColumns=True
+    )
+    batch_table.create(spark, out.table)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch_table.append(batch.select(*names), batch_id, out.arrivals)
+        stored = batch_table.folders(spark, out.arrivals)
+        earlier, new = (
+            batch_table.read(spark, out.arrivals, schema(ARRIVALS_DDL), only)
+            for only in ([f for b, f in stored.items() if b < batch_id], [stored[batch_id]])
+        )
+        size_shuffles(spark, earlier.count() + new.count())
+        batch_table.append(newly_matched(earlier, new), batch_id, out.table)
+
+    w = both.writeStream.option("checkpointLocation", out.checkpoint).foreachBatch(write)
+    return _trigger(w, trigger).start()
+
+
+def _start_on_dated(
+    spark: SparkSession, dated_path: str, write, out: StreamFolder, trigger: dict | None, max_batches: int | None
+) -> StreamingQuery:
+    """Calls ``write(rows, batch_id)`` with the dated lines added since the last call."""
+
+    def write_rows(batch: DataFrame, batch_id: int) -> None:
+        added = [r["rows"] for r in batch.collect()]
+        write(batch_table.read(spark, dated_path, schema(DATED_LINES_DDL), added), batch_id)
+
+    batches = batch_table.follow(spark, dated_path, max_batches)
+    w = batches.writeStream.option("checkpointLocation", out.checkpoint).foreachBatch(write_rows)
+    return _trigger(w, trigger).start()
 
 
 # --- line-level sales fact ------------------------------------------------------------
@@ -200,12 +256,18 @@ def start_fact_sales(
     dims: dict[str, DataFrame],
     out: StreamFolder,
     trigger: dict | None = None,
-    max_files: int | None = None,
+    max_batches: int | None = None,
 ) -> StreamingQuery:
     """Appends the sales fact rows of every newly joined line to ``out.table``."""
-    dated = read_table_stream(spark, dated_path, DATED_LINES_DDL, max_files)
-    w = sales_fact_rows(dated, dims).writeStream.format("parquet").option("checkpointLocation", out.checkpoint)
-    return _trigger(w, trigger).start(out.table)
+
+    def write(dated: DataFrame, batch_id: int) -> None:
+        batch_table.append(sales_fact_rows(dated, dims), batch_id, out.table)
+
+    return _start_on_dated(spark, dated_path, write, out, trigger, max_batches)
+
+
+def read_fact_sales(spark: SparkSession, out: StreamFolder) -> DataFrame:
+    return batch_table.read(spark, out.table, schema(FACT_SALES_DDL))
 
 
 # --- daily aggregates -----------------------------------------------------------------
@@ -218,31 +280,29 @@ def _start_totals(
     keys: list[str],
     out: StreamFolder,
     trigger: dict | None,
-    max_files: int | None,
+    max_batches: int | None,
 ) -> StreamingQuery:
-    dated = read_table_stream(spark, dated_path, DATED_LINES_DDL, max_files)
     net = net_amount("quantity", "unit_price", "discount")
-    totals = dated.groupBy(*keys).agg(F.sum("quantity").alias("quantity"), F.sum(net).alias("net"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        change_log.append(batch, batch_id, out.table, schema(ddl), keys)
+    def write(dated: DataFrame, batch_id: int) -> None:
+        sums = dated.groupBy(*keys).agg(F.sum("quantity").alias("quantity"), F.sum(net).alias("net"))
+        change_log.add(sums, batch_id, out.table, schema(ddl), keys)
 
-    w = totals.writeStream.outputMode("update").option("checkpointLocation", out.checkpoint).foreachBatch(write)
-    return _trigger(w, trigger).start()
+    return _start_on_dated(spark, dated_path, write, out, trigger, max_batches)
 
 
 def start_product_totals(
-    spark: SparkSession, dated_path: str, out: StreamFolder, trigger: dict | None = None, max_files: int | None = None
+    spark: SparkSession, dated_path: str, out: StreamFolder, trigger: dict | None = None, max_batches: int | None = None
 ) -> StreamingQuery:
     """Keeps the exact quantity and revenue per order date and product."""
-    return _start_totals(spark, dated_path, PRODUCT_TOTALS_DDL, PRODUCT_TOTALS_KEYS, out, trigger, max_files)
+    return _start_totals(spark, dated_path, PRODUCT_TOTALS_DDL, PRODUCT_TOTALS_KEYS, out, trigger, max_batches)
 
 
 def start_order_totals(
-    spark: SparkSession, dated_path: str, out: StreamFolder, trigger: dict | None = None, max_files: int | None = None
+    spark: SparkSession, dated_path: str, out: StreamFolder, trigger: dict | None = None, max_batches: int | None = None
 ) -> StreamingQuery:
     """Keeps the exact quantity and revenue per order, with its date and customer."""
-    return _start_totals(spark, dated_path, ORDER_TOTALS_DDL, ORDER_TOTALS_KEYS, out, trigger, max_files)
+    return _start_totals(spark, dated_path, ORDER_TOTALS_DDL, ORDER_TOTALS_KEYS, out, trigger, max_batches)
 
 
 def daily_product_sales(spark: SparkSession, totals: StreamFolder, products: DataFrame) -> DataFrame:

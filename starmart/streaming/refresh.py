@@ -44,7 +44,7 @@ def refresh_fact_sales(
     dated = _dated(spark, lines_dir, headers_dir, root, max_files)
     out = loads.StreamFolder(f"{root}/fact_sales")
     loads.run_to_end(loads.start_fact_sales(spark, dated, dims, out))
-    return spark.read.schema(loads.schema(loads.FACT_SALES_DDL)).parquet(out.table)
+    return loads.read_fact_sales(spark, out)
 
 
 def refresh_product_sales(

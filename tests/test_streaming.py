@@ -79,6 +79,20 @@ def run_deliveries(spark, tmp_path, run):
     return Counter(tuple(r) for r in out.collect()), Counter(tuple(r) for r in again.collect())
 
 
+@pytest.fixture
+def stateful(monkeypatch):
+    """Operators of the streams run so far that keep rows in state stores, which grow with every line."""
+    found = []
+    run = loads.run_to_end
+
+    def watched(query):
+        run(query)
+        found.extend(s for p in query.recentProgress for s in p["stateOperators"])
+
+    monkeypatch.setattr(loads, "run_to_end", watched)
+    return found
+
+
 def test_snapshot_keeps_every_row_once(spark, tmp_path):
     got, again = run_deliveries(spark, tmp_path, lambda ld, hd, root: refresh.refresh_snapshot(spark, ld, root))
     want = Counter(tuple(ln.values()) for ln in all_lines())
@@ -204,7 +218,7 @@ def test_daily_supplier_purchases(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", ["fact_sales"])
-def test_sales_fact_stream(spark, tmp_path, name):
+def test_sales_fact_stream(spark, tmp_path, stateful, name):
     dims = {
         "customers": frame(spark, "customers", CUSTOMERS),
         "products": frame(spark, "products", PRODUCTS),
@@ -229,3 +243,4 @@ def test_sales_fact_stream(spark, tmp_path, name):
         ] += 1
     assert got == want
     assert again == want
+    assert not stateful
