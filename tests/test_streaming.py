@@ -100,7 +100,7 @@ def test_snapshot_keeps_every_row_once(spark, tmp_path):
     assert again == want
 
 
-def test_daily_product_sales(spark, tmp_path):
+def test_daily_product_sales(spark, tmp_path, stateful):
     products = frame(spark, "products", PRODUCTS)
     got, again = run_deliveries(
         spark, tmp_path, lambda ld, hd, root: refresh.refresh_product_sales(spark, ld, hd, products, root)
@@ -115,6 +115,7 @@ def test_daily_product_sales(spark, tmp_path):
     )
     assert got == want
     assert again == want
+    assert not stateful
 
 
 LOG_SCHEMA = StructType().add("day", IntegerType()).add("item", IntegerType()).add("n", LongType())
