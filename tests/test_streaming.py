@@ -177,7 +177,7 @@ def test_stop_during_compaction_loses_nothing(spark, tmp_path, monkeypatch, stop
     assert logged_rows(spark, path) == Counter([(1, 10, 3), (1, 11, 2)])
 
 
-def test_daily_customer_sales(spark, tmp_path):
+def test_daily_customer_sales(spark, tmp_path, stateful):
     customers = frame(spark, "customers", CUSTOMERS)
     got, again = run_deliveries(
         spark, tmp_path, lambda ld, hd, root: refresh.refresh_customer_sales(spark, ld, hd, customers, root)
@@ -199,6 +199,7 @@ def test_daily_customer_sales(spark, tmp_path):
     )
     assert got == want
     assert again == want
+    assert not stateful
 
 
 def test_daily_supplier_purchases(spark, tmp_path):
