@@ -202,7 +202,7 @@ def test_daily_customer_sales(spark, tmp_path, stateful):
     assert not stateful
 
 
-def test_daily_supplier_purchases(spark, tmp_path):
+def test_daily_supplier_purchases(spark, tmp_path, stateful):
     products = frame(spark, "products", PRODUCTS)
     got, again = run_deliveries(
         spark, tmp_path, lambda ld, hd, root: refresh.refresh_supplier_purchases(spark, ld, hd, products, root)
@@ -217,6 +217,7 @@ def test_daily_supplier_purchases(spark, tmp_path):
     )
     assert got == want
     assert again == want
+    assert not stateful
 
 
 @pytest.mark.parametrize("name", ["fact_sales"])
