@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import net_amount
 from ..operators.joins import LINE_COLUMNS, dimension_filter, mark_known
-from ..session import shared_dir
+from ..session import planned_partitions, shared_dir
 
 AMOUNT = "decimal(20,2)"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -269,10 +269,14 @@ def product_companions(details: DataFrame, headers: DataFrame, products: DataFra
     Ties go to the smaller id. Each pair of an order's distinct products is counted once, as
     (smaller, larger), and turned round after counting. Spark keeps each task's best ``k``
     per product before the shuffle of the ranking, so a product with many companions does
-    not fill one task.
+    not fill one task. An order makes more pairs than it has lines, so orders are dealt to
+    a fixed number of parts, which adaptive execution doesn't join by their small size. Which
+    of the two repartitions has effect depends on how lines and headers are joined.
     """
-    dated = headers.where(F.col("order_date").isNotNull())
+    parts = planned_partitions(details.sparkSession)
+    dated = headers.where(F.col("order_date").isNotNull()).select("order_id").repartition(parts, "order_id")
     lines = dimension_filter(details.select("order_id", "product_id"), products, "product_id")
+    lines = lines.repartition(parts, "order_id")
     baskets = dimension_filter(lines, dated, "order_id").distinct()
     larger = baskets.select("order_id", F.col("product_id").alias("companion_id"))
     counted = (

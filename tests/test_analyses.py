@@ -8,6 +8,7 @@ from starmart import jobs, specs
 from starmart.plans import analyses, daily_refresh
 from starmart.plans.dimensions import dimension_rows
 from starmart.plans.facts import fact_rows
+from starmart.session import planned_partitions
 from starmart.sources.tables import read_load_logs, read_sources
 
 from .builders import day, frame, header, line
@@ -87,3 +88,14 @@ def test_refresh_equals_a_full_load_and_repeats_without_change(spark):
 def test_load_logs_keep_times_as_stored(spark, small_dir):
     logs = read_load_logs(spark, small_dir)
     assert dict(logs["line_loads"].dtypes)["loaded_at"] == "timestamp_ntz"
+
+
+def test_orders_keep_their_parts_when_they_are_paired(spark):
+    """Pairs need more memory than the lines they come from, so small parts are not joined."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "37")
+    assert planned_partitions(session) == 37
+    details = frame(session, "order_details", [line(1, p, "1.00", 1, 0.0) for p in (1, 2)])
+    headers, products = frame(session, "order_headers", [header(1, "A", day(0))]), frame(session, "products", [])
+    plan = analyses.product_companions(details, headers, products)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [order_id" in plan and ", 37" in plan
