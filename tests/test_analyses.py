@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 
 from starmart import jobs, specs
+from starmart.operators import joins
 from starmart.plans import analyses, daily_refresh
 from starmart.plans.dimensions import dimension_rows
 from starmart.plans.facts import fact_rows
@@ -90,6 +91,22 @@ def test_load_logs_keep_times_as_stored(spark, small_dir):
     assert dict(logs["line_loads"].dtypes)["loaded_at"] == "timestamp_ntz"
 
 
+def test_best_seller_meets_its_supplier_once_a_day(spark, tmp_path, monkeypatch):
+    # Product 1 is on 50 lines of one day, product 2 on one line.
+    feeds = {
+        "order_details": [line(o, 1, "2.00", 1, 0.0) for o in range(50)] + [line(0, 2, "2.00", 1, 0.0)],
+        "order_headers": [header(o, "ABCDE", day(0)) for o in range(50)],
+        "products": [{"product_id": p, "supplier_id": 7} for p in (1, 2)],
+    }
+    for name in specs.SOURCES:
+        frame(spark, name, feeds.get(name, [])).write.parquet(f"{tmp_path}/{name}.parquet")
+    looked_up = []
+    lookup = joins.line_supplier_lookup
+    monkeypatch.setattr(joins, "line_supplier_lookup", lambda df, p: looked_up.append(df.count()) or lookup(df, p))
+    assert rows(jobs.grouped_count_distinct(spark, str(tmp_path))) == {(day(0), 7, 2, 51): 1}
+    assert looked_up == [2]
+
+
 def test_orders_keep_their_parts_when_they_are_paired(spark):
     """Pairs need more memory than the lines they come from, so small parts are not joined."""
     session = spark.newSession()
