@@ -2,7 +2,7 @@
 
 Each micro-batch brings the groups whose values changed, each with its full current value. The
 log appends them with the number of their batch, and a reader takes the latest value of each
-group. :func:`add` makes the current values of sums from the stored ones and a batch's own.
+group. :func:`add` makes the current values of sums from the stored ones and a batch's own rows.
 
 Every ``COMPACT_AFTER`` batches the current rows are written to a table of their own, a new
 version, and later changes go to an empty log beside it. A reader takes the newest version
@@ -40,14 +40,10 @@ def _newest(spark: SparkSession, path: str) -> tuple[int, str | None]:
     return (0, None) if found[1] is None else (found[1], found[0])
 
 
-def _current(
-    spark: SparkSession,
-    path: str,
-    version: tuple[int, str | None],
-    schema: StructType,
-    keys: list[str],
-    before: int | None = None,
+def _stored(
+    spark: SparkSession, path: str, version: tuple[int, str | None], schema: StructType, before: int | None = None
 ) -> DataFrame:
+    """All stored values of each group with the number of their batch, -1 for compacted ones."""
     since, compacted = version
     logged = StructType([*schema.fields]).add(BATCH, LongType())
     rows = read_or_empty(spark, f"{path}/changes-{since}", logged)
@@ -56,8 +52,18 @@ def _current(
     if compacted is not None:
         old = spark.read.schema(schema).parquet(f"{path}/{compacted}")
         rows = rows.unionByName(old.withColumn(BATCH, F.lit(-1).cast("long")))
-    values = [n for n in schema.fieldNames() if n not in keys]
-    latest_values = [F.max_by(v, BATCH).alias(v) for v in values]
+    return rows
+
+
+def _values(schema: StructType, keys: list[str]) -> list[str]:
+    return [n for n in schema.fieldNames() if n not in keys]
+
+
+def _current(
+    spark: SparkSession, path: str, version: tuple[int, str | None], schema: StructType, keys: list[str]
+) -> DataFrame:
+    latest_values = [F.max_by(v, BATCH).alias(v) for v in _values(schema, keys)]
+    rows = _stored(spark, path, version, schema)
     return rows.groupBy(*keys).agg(*latest_values).select(*schema.fieldNames())
 
 
@@ -85,18 +91,29 @@ def append(
     logged.write.mode("append").parquet(f"{path}/changes-{version[0]}")
 
 
-def add(sums: DataFrame, batch_id: int, path: str, schema: StructType, keys: list[str]) -> None:
-    """Adds one micro-batch's own sums per group to the stored ones.
+def add(rows: DataFrame, batch_id: int, path: str, schema: StructType, keys: list[str]) -> None:
+    """Adds the values in one micro-batch's rows to the stored sums of their groups.
 
-    Only groups in ``sums`` are written. What a stopped run of the same batch left in the log is
-    not counted.
+    Only groups in ``rows`` are written, and a batch without rows reads and writes nothing. New rows
+    and stored sums meet in a single aggregation. What a stopped run of the same batch left in the
+    log is not counted.
     """
-    spark = sums.sparkSession
-    stored = _current(spark, path, _newest(spark, path), schema, keys, before=batch_id)
-    both = sums.withColumn("changed", F.lit(True)).unionByName(stored.withColumn("changed", F.lit(False)))
-    values = [n for n in schema.fieldNames() if n not in keys]
-    totals = both.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values], F.bool_or("changed").alias("changed"))
-    changed = totals.where("changed").select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    if rows.isEmpty():
+        return
+    spark = rows.sparkSession
+    stored = _stored(spark, path, _newest(spark, path), schema, before=batch_id)
+    values = _values(schema, keys)
+    sums = [F.sum(v).alias(v) for v in values]
+    if stored.isEmpty():
+        totals = rows.groupBy(*keys).agg(*sums)
+    else:
+        before = stored.select(*keys, BATCH, *[F.col(v).alias(f"_{v}") for v in values])
+        both = rows.withColumn("_new", F.lit(True)).unionByName(before, allowMissingColumns=True)
+        latest_values = [F.max_by(f"_{v}", BATCH).alias(f"_{v}") for v in values]
+        grouped = both.groupBy(*keys).agg(*sums, *latest_values, F.bool_or("_new").alias("_new")).where("_new")
+        added = [F.coalesce(F.col(v) + F.col(f"_{v}"), v, f"_{v}").alias(v) for v in values]
+        totals = grouped.select(*keys, *added)
+    changed = totals.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     append(changed, batch_id, path, schema, keys)
 
 

@@ -285,8 +285,7 @@ def _start_totals(
     net = net_amount("quantity", "unit_price", "discount")
 
     def write(dated: DataFrame, batch_id: int) -> None:
-        sums = dated.groupBy(*keys).agg(F.sum("quantity").alias("quantity"), F.sum(net).alias("net"))
-        change_log.add(sums, batch_id, out.table, schema(ddl), keys)
+        change_log.add(dated.select(*keys, "quantity", net.alias("net")), batch_id, out.table, schema(ddl), keys)
 
     return _start_on_dated(spark, dated_path, write, out, trigger, max_batches)
 

@@ -247,3 +247,44 @@ def test_sales_fact_stream(spark, tmp_path, stateful, name):
     assert got == want
     assert again == want
     assert not stateful
+
+
+def test_sums_grow_by_each_batch_and_empty_batches_store_nothing(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "log")
+    batches = [[(1, 10, 5), (1, 10, 1), (1, None, None)], [(1, 10, 2), (1, None, 4), (2, 11, None)], [(1, 10, None)]]
+    for i, rows in enumerate(batches):
+        # the second time stands for a batch that runs again after a stop
+        for _ in range(2):
+            change_log.add(spark.createDataFrame(rows, LOG_SCHEMA), i, path, LOG_SCHEMA, LOG_KEYS)
+    want = Counter([(1, 10, 8), (1, None, 4), (2, 11, None)])
+    assert logged_rows(spark, path) == want
+
+    def touched(*args, **options):
+        raise AssertionError("a batch without rows read or wrote stored sums")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(change_log, "_newest", touched)
+        change_log.add(spark.createDataFrame([], LOG_SCHEMA), 3, path, LOG_SCHEMA, LOG_KEYS)
+    assert logged_rows(spark, path) == want
+
+
+def stored_after(spark, tmp_path, run, name):
+    """Files of the stored sums after a matched delivery, and after one whose lines wait for their header."""
+    lines_dir, headers_dir = str(tmp_path / "lines"), str(tmp_path / "headers")
+    root = tmp_path / "load"
+    found = []
+    for lines, heads in [DELIVERIES[0], ([line(77, 10, "1.00", 1, 0.0)], [])]:
+        frame(spark, "order_details", lines).coalesce(1).write.mode("append").parquet(lines_dir)
+        frame(spark, "order_headers", heads).coalesce(1).write.mode("append").parquet(headers_dir)
+        run(lines_dir, headers_dir, str(root))
+        found.append(sorted((root / name / "table").rglob("*.parquet")))
+    return found
+
+
+def test_lines_without_header_leave_product_totals_alone(spark, tmp_path):
+    products = frame(spark, "products", PRODUCTS)
+    before, after = stored_after(
+        spark, tmp_path, lambda ld, hd, root: refresh.refresh_product_sales(spark, ld, hd, products, root), "product_totals"
+    )
+    assert before
+    assert after == before
