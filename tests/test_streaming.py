@@ -288,3 +288,12 @@ def test_lines_without_header_leave_product_totals_alone(spark, tmp_path):
     )
     assert before
     assert after == before
+
+
+def test_lines_without_header_leave_order_totals_alone(spark, tmp_path):
+    customers = frame(spark, "customers", CUSTOMERS)
+    before, after = stored_after(
+        spark, tmp_path, lambda ld, hd, root: refresh.refresh_customer_sales(spark, ld, hd, customers, root), "order_totals"
+    )
+    assert before
+    assert after == before
