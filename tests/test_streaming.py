@@ -297,3 +297,12 @@ def test_lines_without_header_leave_order_totals_alone(spark, tmp_path):
     )
     assert before
     assert after == before
+
+
+def test_lines_without_header_leave_supplier_totals_alone(spark, tmp_path):
+    products = frame(spark, "products", PRODUCTS)
+    before, after = stored_after(
+        spark, tmp_path, lambda ld, hd, root: refresh.refresh_supplier_purchases(spark, ld, hd, products, root), "product_totals"
+    )
+    assert before
+    assert after == before
