@@ -6,6 +6,8 @@ result, or to their order, before they meet anything wider.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -206,9 +208,10 @@ def shipper_delivery_performance(headers: DataFrame, details: DataFrame, shipper
 def sales_cube(fact_sales: DataFrame, dim_date: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Sales by year, category and customer country, with all subtotals.
 
-    The fact is reduced to a row per year, category and customer before the cube makes
-    eight copies of each row. ``grouped_by`` names the columns of a total, which tells a
-    NULL country from a subtotal over all countries.
+    The fact is reduced to a row per year, category and customer. All rows of a customer, few by
+    then, are brought together, so that each total counts them once where they lie; what is
+    shuffled after that has a row per total and task. ``grouped_by`` names the columns of a total,
+    which tells a NULL country from a subtotal over all countries.
     """
     per_customer = (
         fact_sales.join(dim_date.select("date_id", "year"), "date_id")
@@ -218,17 +221,28 @@ def sales_cube(fact_sales: DataFrame, dim_date: DataFrame, dim_customer: DataFra
             F.sum("quantity_sold").alias("quantity"),
             F.count(F.lit(1)).alias("n_lines"),
         )
+        .repartition(planned_partitions(fact_sales.sparkSession), "customer_id")
     )
     dims = ["year", "category_id", "country"]
-    names = [F.when(F.grouping(c) == 0, F.lit(c)) for c in dims]
-    return (
+    totals = [
+        F.struct(F.lit(",".join(kept)).alias("grouped_by"), *[(F.col(c) if c in kept else F.lit(None)).alias(c) for c in dims])
+        for n in range(len(dims) + 1)
+        for kept in combinations(dims, n)
+    ]
+    measures = ["amount", "quantity", "n_lines"]
+    shares = (
         per_customer.join(dim_customer.select("customer_id", "country"), "customer_id")
-        .cube(*dims)
+        .select("customer_id", *measures, F.explode(F.array(*totals)).alias("total"))
+        .select("customer_id", *measures, "total.*")
+        .groupBy("customer_id", "grouped_by", *dims)
+        .agg(*[F.sum(m).alias(m) for m in measures])
+    )
+    return (
+        shares.groupBy("grouped_by", *dims)
         .agg(
-            F.concat_ws(",", *names).alias("grouped_by"),
             F.sum("amount").cast(AMOUNT).alias("amount"),
             F.sum("quantity").alias("quantity"),
-            F.count_distinct("customer_id").alias("n_customers"),
+            F.count(F.lit(1)).alias("n_customers"),
             F.sum("n_lines").alias("n_lines"),
         )
         .select("grouped_by", *dims, "amount", "quantity", "n_customers", "n_lines")

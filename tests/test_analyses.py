@@ -116,3 +116,21 @@ def test_orders_keep_their_parts_when_they_are_paired(spark):
     headers, products = frame(session, "order_headers", [header(1, "A", day(0))]), frame(session, "products", [])
     plan = analyses.product_companions(details, headers, products)._jdf.queryExecution().optimizedPlan().toString()
     assert "RepartitionByExpression [order_id" in plan and ", 37" in plan
+
+
+def test_sales_cube_shuffles_totals_not_copies_of_customers(spark, capsys):
+    """Rows are copied for the eight kinds of total only after a customer's rows have met."""
+    fact = spark.range(1000).selectExpr(
+        "1 AS date_id", "CAST(id % 7 AS int) AS category_id", "CAST(id % 100 AS string) AS customer_id",
+        "CAST(1 AS decimal(10,2)) AS total_amount", "1 AS quantity_sold",
+    )
+    days = spark.createDataFrame([(1, 2024)], "date_id int, year int")
+    customers = spark.range(100).selectExpr("CAST(id AS string) AS customer_id", "IF(id < 50, 'A', NULL) AS country")
+    cube = analyses.sales_cube(fact, days, customers)
+    got = {(r.grouped_by, r.country): (r.n_customers, r.n_lines) for r in cube.where("category_id IS NULL").collect()}
+    assert got[("", None)] == (100, 1000)
+    assert got[("country", "A")] == got[("country", None)] == (50, 500)
+    cube.explain()
+    plan = capsys.readouterr().out
+    # An upper line is a later step: the copies are followed by one shuffle, that of the totals.
+    assert plan[: plan.index("Generate explode")].count("Exchange") == 1
