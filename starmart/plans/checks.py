@@ -9,13 +9,15 @@ lazily from the feeds, so a report can run before anything is written.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import specs
 from ..operators.conform import conform
-from ..operators.joins import mark_known
+from ..operators.joins import dimension_filter, mark_known
 from ..operators.keys import surrogate_key
 from ..operators.quality import (
     BatchProfile,
@@ -33,6 +35,8 @@ from .facts import fact_raw, with_wide_generated
 
 SOURCE_COLUMNS_ISSUES = "table_name string, column_name string, issue string, n_rows bigint"
 LINE_COLUMNS = ("order_id", "product_id", "unit_price", "quantity", "discount")
+#: Share of a column's range that a supplier's lines may use up without being looked at one by one.
+SAFE_SHARE = 0.99
 
 
 def wide_rows(name: str, sources: dict[str, DataFrame], dim_date: DataFrame) -> DataFrame:
@@ -48,6 +52,71 @@ def wide_tables(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: wide_rows(name, sources, cal) for name in specs.REPORT_ORDER}
 
 
+def _beyond_int(column: str) -> Column:
+    return ~F.col(column).between(specs.INT_MIN, specs.INT_MAX)
+
+
+def _most_repeats(df: DataFrame, key: str) -> int:
+    """How often the most frequent value of ``key`` occurs, at least 1."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return counts.agg(F.max("n")).first()[0] or 1
+
+
+def _range_share() -> Column:
+    """The largest share of an ``int`` or money column's range that an order line can add to a sum or count.
+
+    Doubles suffice to tell sums that stay clear of the limits. A discount that no load can
+    read counts as infinite, so that its line is looked at.
+    """
+    quantity, price, discount = (F.abs(F.col(c).cast("double")) for c in ("quantity", "unit_price", "discount"))
+    amount = F.when(discount >= 10, F.lit(float("inf"))).otherwise(quantity * price * (1 + discount))
+    return F.greatest(amount / float(specs.MONEY_MAX), quantity / specs.INT_MAX, F.lit(1 / specs.INT_MAX))
+
+
+def _whole_facts(sources: dict[str, DataFrame], repeats: int, lengths: bool) -> bool:
+    """Whether any line may violate a check: by an id beyond ``int``, the number of keys or a long customer code."""
+    ids = {"products": ("product_id", "category_id", "supplier_id"), "employees": ("employee_id",), "shippers": ("shipper_id",)}
+    odd = [sources[name].where(reduce(or_, map(_beyond_int, columns))) for name, columns in ids.items()]
+    if lengths:
+        odd.append(sources["customers"].where(F.char_length("customer_id") > specs.FACT_SALES.column("customer_id").length))
+    return sources["order_details"].count() * repeats > specs.INT_MAX or not all(df.isEmpty() for df in odd)
+
+
+def _lines_in_doubt(sources: dict[str, DataFrame], repeats: int) -> DataFrame:
+    """The order lines of all suppliers that are unknown or whose sums may come near a limit.
+
+    A day's sum can leave its column's range only if the absolute values of all the supplier's
+    lines, whatever their day, add up to as much. Those are summed per product, without a join and
+    mostly before any shuffle, and then per supplier.
+    """
+    details = sources["order_details"]
+    share = details.groupBy("product_id").agg(F.sum(_range_share()).alias("share"))
+    supplied = sources["products"].select("product_id", "supplier_id").join(share, "product_id")
+    supplied = mark_known(supplied, "supplier_id", sources["suppliers"], "supplier_id", "known")
+    of_supplier = F.sum("share").over(Window.partitionBy("supplier_id")) * repeats
+    unknown = F.col("supplier_id").isNotNull() & F.col("known").isNull()
+    found = supplied.withColumn("of_supplier", of_supplier).where((F.col("of_supplier") >= SAFE_SHARE) | unknown)
+    # Stored, these few products have a known size, and are sent to the lines instead of shuffling both.
+    return dimension_filter(details, StoredCopy(found.select("product_id"), "products-in-doubt").rows, "product_id")
+
+
+def doubtful_tables(sources: dict[str, DataFrame], lengths: bool = False) -> dict[str, DataFrame]:
+    """The rows of all eleven loads at full width, but of the facts only what can violate a check.
+
+    Every group that can hold a violation keeps all its lines; what is left of other groups can't
+    hold one. The sales fact has no sums, so each of its lines is judged by itself. The customer fact
+    is whole: it reduces lines to orders first. With ``lengths`` the rows also serve checks of text.
+    """
+    repeats = _most_repeats(sources["order_headers"], "order_id") * _most_repeats(sources["products"], "product_id")
+    if _whole_facts(sources, repeats, lengths):
+        return wide_tables(sources)
+    groups = {**sources, "order_details": _lines_in_doubt(sources, repeats)}
+    single = {**sources, "order_details": sources["order_details"].where(_range_share() >= SAFE_SHARE)}
+    read = {"fact_supplier_purchases": groups, "fact_product_sales": groups, "fact_sales": single}
+    cal = calendar_rows(sources)
+    return {name: wide_rows(name, read.get(name, sources), cal) for name in specs.REPORT_ORDER}
+
+
 def numbered_tables(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The same rows, but of the facts only their keys, numbered over all their rows.
 
@@ -92,7 +161,7 @@ def length_report(sources: dict[str, DataFrame]) -> DataFrame:
 
 def range_report(sources: dict[str, DataFrame], tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Integer and money values of all loads that do not fit their declared type."""
-    tables = tables or wide_tables(sources)
+    tables = tables or doubtful_tables(sources)
     return union_all([check_range(tables[n], specs.TABLES[n]) for n in specs.REPORT_ORDER])
 
 

@@ -104,6 +104,42 @@ def test_one_defect_per_rule(spark, feed, rows, report, want):
     assert {short(r) for r in found(checks.quality_report(sources))} >= want
 
 
+def test_sums_near_a_limit_are_found_among_lines_left_out(spark):
+    """Only suppliers whose lines could break a limit are summed by day, with all their lines."""
+    half = "60000000.00"
+    suppliers = [{"supplier_id": n, "company_name": "s"} for n in (1, 2, 3)]
+    products = [{"product_id": n, "product_name": "p", "supplier_id": s, "category_id": 1} for n, s in enumerate((1, 1, 2, 3, None, None))]
+    lines = [
+        *(line(1, n, half, 1, 0.0) for n in (0, 1)),  # together beyond the limit on one day
+        *(line(o, 2, half, 1, 0.0) for o in (1, 3)),  # beyond it only over two days
+        line(1, 3, "10.00", 1, 0.5),
+        *(line(3, n, half, -1, 0.0) for n in (4, 5)),  # products without a supplier, as one group
+    ]
+    sources = feeds(spark, suppliers=suppliers, products=products, order_details=lines)
+    narrowed = checks.doubtful_tables(sources)
+    assert {r["product_id"] for r in narrowed["fact_product_sales"].collect()} == {0, 1, 2, 4, 5}
+    assert narrowed["fact_sales"].count() == 0
+    want = found(checks.range_report(sources, checks.wide_tables(sources)))
+    assert {r[0] for r in want} == {"fact_supplier_purchases", "fact_customer_sales"}
+    assert found(checks.range_report(sources)) == want
+
+
+def test_repeated_headers_count_towards_a_limit(spark):
+    headers = [header(1, "AAAAA", day(0)), header(1, "AAAAA", day(0))]
+    sources = feeds(spark, order_headers=headers, order_details=[line(1, 1, "60000000.00", 1, 0.0)])
+    want = found(checks.range_report(sources, checks.wide_tables(sources)))
+    assert "fact_product_sales" in {r[0] for r in want}
+    assert found(checks.range_report(sources)) == want
+
+
+def test_ids_beyond_int_are_found_in_every_fact(spark):
+    big = 2**31
+    products = [{"product_id": big, "product_name": "p", "supplier_id": 1, "category_id": 1}]
+    sources = feeds(spark, products=products, order_details=[line(1, big, "1.00", 1, 0.0)])
+    want = {(t, "range", "product_id", str(big), 1) for t in ("dim_product", "fact_product_sales", "fact_sales")}
+    assert found(checks.range_report(sources)) == want
+
+
 def test_unknown_supplier_of_a_product(spark):
     """The supplier fact takes suppliers from products, so it can name one that doesn't exist."""
     products = [{"product_id": 1, "product_name": "p", "supplier_id": 9, "category_id": 1}]
