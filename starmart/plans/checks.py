@@ -168,12 +168,12 @@ def range_report(sources: dict[str, DataFrame], tables: dict[str, DataFrame] | N
 def quality_report(sources: dict[str, DataFrame]) -> DataFrame:
     """Every load check of the eleven tables in one report, before any write.
 
-    Keys, NOT NULL, lengths, ranges and the facts' foreign keys. Each table's rows are scanned
-    once, and keys that come with the rows once more. Keys that the load will number can't
+    Keys, NOT NULL, lengths, ranges and the facts' foreign keys. Each table's rows, of the facts
+    those that can violate a check, are scanned once, and keys that come with the rows once more. Keys that the load will number can't
     repeat, so only their range is checked. A table may be written only when its only rows, if
     any, have rule ``cut``.
     """
-    tables = wide_tables(sources)
+    tables = doubtful_tables(sources, lengths=True)
     dims = {s.name: _declared(tables, s) for s in specs.DIMENSIONS}
 
     def check(name: str) -> tuple[DataFrame, StoredCopy]:

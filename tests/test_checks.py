@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starmart import specs
+from starmart.operators import quality
 from starmart.plans import checks, warehouse
 from starmart.plans.facts import fact_raw
 from starmart.plans.warehouse import (
@@ -148,6 +149,22 @@ def test_unknown_supplier_of_a_product(spark):
     assert ("products", "foreign_key", "supplier_id", "9", 1) in found(checks.source_foreign_keys(sources))
 
 
+def test_quality_report_joins_only_lines_that_can_violate_a_check(spark, monkeypatch):
+    """Lines of known suppliers far from a limit are left out, unless a customer's code is too long."""
+    read = []
+
+    def profile(rows, spec, part):
+        read.append((spec.name, rows.count()))
+        return quality.BatchProfile(rows, spec, part)
+
+    monkeypatch.setattr(checks, "BatchProfile", profile)
+    assert found(checks.quality_report(feeds(spark))) == set()
+    assert {n for name, n in read if name in ("fact_supplier_purchases", "fact_product_sales", "fact_sales")} == {0}
+    long_code = feeds(spark, customers=[{"customer_id": "AAAAAA", "company_name": "a"}], order_headers=[header(1, "AAAAAA", day(0))])
+    want = {(t, "too_long", "customer_id", "AAAAAA") for t in ("dim_customer", "fact_customer_sales", "fact_sales")}
+    assert {r[:4] for r in found(checks.quality_report(long_code))} == want
+
+
 def test_first_reason_that_drops_a_line(spark):
     products = [
         {"product_id": 1, "product_name": "p", "supplier_id": 1, "category_id": 1},
